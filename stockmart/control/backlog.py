@@ -21,7 +21,7 @@ def batch_ranges(ledger: DataFrame) -> DataFrame:
 
 
 def marks(ledger: DataFrame, dependencies: DataFrame) -> DataFrame:
-    """Each table's ``mark``: its last batch or, at a cold start, just below its upstream's first."""
+    """Each table's ``mark``: its last batch or, if it never ran, its upstream's first less 1."""
     ranges = batch_ranges(ledger)
     return (
         primary_upstreams(dependencies)

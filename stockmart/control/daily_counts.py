@@ -1,8 +1,11 @@
 """Row counts per table and day: keeping the fact's current, and watching all of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockmart.plans.feed import FeedFile, file_table
 from stockmart.schemas import FACT_NAME
 from stockmart.sources.tables import DatedTable
 
@@ -10,21 +13,23 @@ DATASET = "supply"
 TABLE = ["dataset", "table_name"]
 
 
-def count_fact_rows(fact: DataFrame, files: DataFrame, dataset: str = DATASET) -> DataFrame:
-    """For the date of each file, the number of fact rows last updated on it; 0 if there are none."""
-    days = files.select(F.col("source_filedate").cast("date").alias("count_day")).distinct()
-    counts = fact.groupBy(F.col("source_updated_date").cast("date").alias("count_day")).count()
-    return days.join(counts, "count_day", "left").select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(FACT_NAME).alias("table_name"),
-        "count_day",
-        F.coalesce("count", F.lit(0)).alias("row_count"),
+def refresh(
+    tracker: DatedTable, fact: DataFrame, files: Sequence[FeedFile], dataset: str = DATASET
+) -> None:
+    """For the date of each file, upsert the number of fact rows last updated on it, 0 included."""
+    days = (
+        file_table(tracker.spark, files)
+        .select(
+            F.lit(dataset).alias("dataset"),
+            F.lit(FACT_NAME).alias("table_name"),
+            F.col("source_filedate").cast("date").alias("count_day"),
+        )
+        .distinct()
     )
-
-
-def refresh(tracker: DatedTable, fact: DataFrame, files: DataFrame) -> None:
-    """Upsert the fact's counts for the dates of the files."""
-    tracker.upsert(count_fact_rows(fact, files), [*TABLE, "count_day"])
+    counts = fact.groupBy(F.col("source_updated_date").cast("date").alias("count_day")).agg(
+        F.count("*").alias("row_count")
+    )
+    tracker.replace_keys(days, days.join(counts, "count_day", "left").fillna(0, ["row_count"]))
 
 
 def alerts(tracker: DataFrame, baseline_days: int = 7, factor: float = 2.0) -> DataFrame:

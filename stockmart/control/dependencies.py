@@ -28,7 +28,7 @@ def resolve(dependencies: DataFrame) -> DataFrame:
 
 
 def primary_upstreams(dependencies: DataFrame) -> DataFrame:
-    """The ``upstream`` whose deliveries trigger each table: the first entry of its smallest list."""
+    """The ``upstream`` that triggers each table: the first entry of its smallest list."""
     return dependencies.groupBy("table_name").agg(
         F.substring_index(F.min("dependent_table_name"), ",", 1).alias("upstream")
     )

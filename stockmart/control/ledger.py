@@ -4,26 +4,24 @@ A row of the upstream process announces a file, and a row of the fact's process
 The ledger has a few rows per delivery, however much data is delivered.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart.functions.times import time_literal
-from stockmart.plans.feed import FeedFile
+from stockmart.plans.feed import FeedFile, file_table
 from stockmart.schemas import FACT_NAME, FEED_NAME, FILE
 from stockmart.sources.tables import PlainTable
 
 LOADED, PENDING, SKIPPED = "loaded", "pending", "skipped"
 
 
-def files_of(ledger: DataFrame, process: str) -> DataFrame:
-    """The distinct files that a process has recorded."""
-    return (
-        ledger.where(F.col("process") == process)
-        .select("batch_id", F.col("data_datetime").alias("source_filedate"))
-        .distinct()
-    )
+def files_of(ledger: DataFrame, process: str) -> list[FeedFile]:
+    """The files that a process has recorded, in load order."""
+    recorded = ledger.where(F.col("process") == process).select("batch_id", "data_datetime")
+    return _in_load_order(recorded.distinct())
 
 
 def file_states(ledger: DataFrame, upstream: str = FEED_NAME) -> DataFrame:
@@ -43,19 +41,17 @@ def file_states(ledger: DataFrame, upstream: str = FEED_NAME) -> DataFrame:
     )
 
 
-def files_in_state(ledger: DataFrame, *states: str, upstream: str = FEED_NAME) -> DataFrame:
-    """The files whose state is one of those given."""
-    return file_states(ledger, upstream).where(F.col("state").isin(*states)).select(FILE)
-
-
-def in_load_order(files: DataFrame) -> list[FeedFile]:
-    """The files as a list, by batch and then time."""
-    return sorted(FeedFile(*row) for row in files.select(FILE).collect())
+def files_in_state(ledger: DataFrame, *states: str, upstream: str = FEED_NAME) -> list[FeedFile]:
+    """The files whose state is one of those given, in load order."""
+    chosen = file_states(ledger, upstream).where(F.col("state").isin(*states))
+    return _in_load_order(chosen.select(FILE))
 
 
-def audit_rows(files: DataFrame, started: datetime, ended: datetime) -> DataFrame:
+def audit_rows(
+    spark: SparkSession, files: Sequence[FeedFile], started: datetime, ended: datetime
+) -> DataFrame:
     """Ledger rows that log the files as loaded into the fact."""
-    return files.select(
+    return file_table(spark, files).select(
         F.lit(FACT_NAME).alias("process"),
         F.col("source_filedate").alias("data_datetime"),
         "batch_id",
@@ -65,6 +61,15 @@ def audit_rows(files: DataFrame, started: datetime, ended: datetime) -> DataFram
     )
 
 
-def append_audit(ledger: PlainTable, files: DataFrame, started: datetime, ended: datetime) -> None:
-    """Log the files as loaded."""
-    ledger.append(audit_rows(files, started, ended))
+def append_audit(
+    ledger: PlainTable, files: Sequence[FeedFile], started: datetime, ended: datetime
+) -> None:
+    """Log the files as loaded.
+
+    The rows go into one Parquet file. If only some of them appeared, the mark could pass the rest.
+    """
+    ledger.append(audit_rows(ledger.spark, files, started, ended).coalesce(1))
+
+
+def _in_load_order(files: DataFrame) -> list[FeedFile]:
+    return sorted(FeedFile(*row) for row in files.collect())

@@ -36,7 +36,8 @@ def predict_weights(fact: DataFrame, may_train: Column) -> DataFrame:
         median_density.alias("density"), F.count("*").alias("cases")
     )
 
-    log_weight = F.col("log_volume") + shrink(F.col("density"), F.col("cases"), overall, PRIOR_CASES)
+    density = shrink(F.col("density"), F.col("cases"), overall, PRIOR_CASES)
+    log_weight = F.col("log_volume") + density
     return splittable_join(cases, groups, ["merchandise_group"], "left").select(
         *STOCK_KEY,
         "known_weight",

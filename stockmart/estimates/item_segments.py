@@ -18,15 +18,19 @@ def cluster_items(fact: DataFrame, segments: int = 4, seed: int = 0) -> DataFram
     figures enter the fit once, with their number as weight.
     """
     items = checkpoint(item_activity(fact))
-    if items.isEmpty():
-        return items.withColumn("segment", F.lit(None).cast("bigint"))
-
     point = [F.log1p(name) for name in MEASURES]
-    points = items.groupBy(*MEASURES).count().withColumn("features", array_to_vector(F.array(point)))
-    fitted = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(points)
-
-    centers = sorted((center.tolist() for center in fitted.clusterCenters()), key=sum)
+    points = items.groupBy(*MEASURES).count().withColumn("point", F.array(point))
+    centers = sorted(_fit_centers(points, segments, seed), key=sum)
     distances = F.array(
         [sum((value - middle) ** 2 for value, middle in zip(point, center)) for center in centers]
-    )
+    ).cast("array<double>")
     return items.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
+
+
+def _fit_centers(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    few = points.take(segments + 1)
+    if len(few) <= segments:
+        return [row.point for row in few]
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01)
+    fitted = kmeans.fit(points.withColumn("features", array_to_vector("point")))
+    return [center.tolist() for center in fitted.clusterCenters()]

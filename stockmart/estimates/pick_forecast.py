@@ -33,19 +33,20 @@ def daily_picks(accepted: DataFrame, before: date) -> DataFrame:
 
 
 def week_ahead(accepted: DataFrame, first_day: date, history_weeks: int = 3) -> DataFrame:
-    """Forecast and actual picks for seven days from ``first_day``, learnt from earlier days only."""
+    """Forecast and actual picks for seven days from ``first_day``, learnt from earlier days."""
     offset = F.datediff("day", date_literal(first_day))
     weeks_back = F.floor((-offset - 1) / DAYS_PER_WEEK)
     weighted_picks = F.col("picks") * F.pow(F.lit(WEEKLY_DECAY), weeks_back)
     in_history = weeks_back.between(0, history_weeks - 1)
     ahead = F.col("ahead")
+    same_weekday = F.pmod(offset, DAYS_PER_WEEK) == ahead
 
     days = (
         daily_picks(accepted, before=first_day + timedelta(days=DAYS_PER_WEEK))
         .withColumn("ahead", F.explode(F.lit(list(range(DAYS_PER_WEEK)))))
         .groupBy(CENTER, "ahead")
         .agg(
-            total(weighted_picks, in_history & (F.pmod(offset, DAYS_PER_WEEK) == ahead)).alias("on_day"),
+            total(weighted_picks, in_history & same_weekday).alias("on_day"),
             total(weighted_picks, in_history).alias("in_week"),
             total("picks", offset == ahead).alias("actual_picks"),
             F.bool_or(offset < 0).alias("has_history"),

@@ -71,12 +71,14 @@ class RejectModel:
             .count()
             .where(F.col("label").isNotNull())
         )
-        passed, failed = patterns.agg(*[total("count", F.col("label") == y) for y in (0, 1)]).first()
+        class_sizes = [total("count", where=F.col("label") == value) for value in (0, 1)]
+        passed, failed = patterns.agg(*class_sizes).first()
         if not (passed and failed):
             return cls(math.log((failed + 1) / (passed + 1)), {})
 
-        examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns)
-        fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+        fitted = regression.fit(assembler.transform(patterns))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     def score(self) -> Column:

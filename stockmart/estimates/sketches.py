@@ -40,7 +40,8 @@ def distinct_per_period(summaries: DataFrame) -> DataFrame:
 
 def quantity_quantiles(accepted: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Approximate percentiles of the reported quantities per centre and status."""
-    quantiles = F.percentile_approx("qty", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    ranks = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("qty", ranks, QUANTILE_ACCURACY)
     return (
         accepted.where(F.col("qty").isNotNull())
         .groupBy(CENTER, "stock_status")

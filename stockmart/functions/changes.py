@@ -15,10 +15,11 @@ def row_hash(columns: Sequence[str], separator: str = "") -> Column:
     Stored hashes have no separator, so neighbours such as (1, 23) and (12, 3) collide.
     Pass one for a new table that need not agree with them.
     """
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_TOKEN)) for name in columns]
-    return F.unhex(F.sha2(F.concat_ws(separator, *texts), 256))
+    texts = F.array([F.expr(f"CAST({name} AS string)") for name in columns])
+    return F.unhex(F.sha2(F.array_join(texts, separator, NULL_TOKEN), 256))
 
 
-def changed_columns(old: Column, new: Column, names: Sequence[str]) -> Column:
+def changed_columns(old: str, new: str, names: Sequence[str]) -> Column:
     """Comma-separated names of the fields in which two structs differ; null equals only null."""
-    return F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in names])
+    differing = [f"CASE WHEN NOT {old}.{name} <=> {new}.{name} THEN '{name}' END" for name in names]
+    return F.concat_ws(",", *map(F.expr, differing))

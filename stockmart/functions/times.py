@@ -22,12 +22,12 @@ _TWELVE_HOUR_TIME = r"\A(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
 
 def time_literal(value: date | datetime) -> Column:
     """A zoneless literal. ``F.lit`` would attach a zone and move early years by days."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def date_literal(value: date) -> Column:
     """A date literal that is also right for year 1."""
-    return F.lit(value.isoformat()).cast("date")
+    return F.expr(f"DATE '{value.isoformat()}'")
 
 
 def microsecond() -> Column:

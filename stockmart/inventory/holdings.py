@@ -32,7 +32,10 @@ def totals_by_status(fact: DataFrame) -> DataFrame:
 
 
 def merchandise_totals(fact: DataFrame) -> DataFrame:
-    """Totals for every subset of group, type and status. ``rolled_up`` has a bit per one left out."""
+    """Totals for every subset of group, type and status.
+
+    ``rolled_up`` tells a column that was left out from a real null: 4, 2 and 1 stand for the three.
+    """
     axes = ["merchandise_group", "merchandise_type", "stock_status"]
     return (
         fact.groupBy(*axes, "item_id")
@@ -77,9 +80,9 @@ def top_items(fact: DataFrame, limit: int = 10) -> DataFrame:
     )
     per_center = per_item.groupBy(CENTER).agg(F.sum("stock_qty").alias("center_qty"))
     # Spark applies the limit in each task before the shuffle, so a centre never meets in full.
-    ordinal = F.row_number().over(Window.partitionBy(CENTER).orderBy(F.desc("stock_qty"), "item_id"))
+    largest_first = Window.partitionBy(CENTER).orderBy(F.desc("stock_qty"), "item_id")
     return (
-        per_item.withColumn("ordinal", ordinal)
+        per_item.withColumn("ordinal", F.row_number().over(largest_first))
         .where(F.col("ordinal") <= limit)
         .join(per_center, CENTER)
         .select(

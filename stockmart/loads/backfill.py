@@ -21,15 +21,15 @@ def backfill(warehouse: Warehouse, inputs: Inputs, run: Run) -> DataFrame:
     stored rows that are older than it.
     """
     started = run.clock()
+    skipped = ledger.files_in_state(warehouse.ledger.read(), ledger.SKIPPED)
+    rows = feed.in_files(feed.accepted(inputs.read(FEED_NAME), run.today), skipped)
+    newest = keep_greatest(feed.versions(rows), STOCK_KEY, ["updatetime", *FILE])
+    dimensions = Dimensions.read(inputs).unambiguous()
+
     with Staging(warehouse.spark) as staging:
-        skipped = staging.stage(ledger.files_in_state(warehouse.ledger.read(), ledger.SKIPPED))
-        rows = feed.in_files(feed.accepted(inputs.read(FEED_NAME), run.today), skipped)
-        newest = keep_greatest(feed.versions(rows), STOCK_KEY, ["updatetime", *FILE])
-        dimensions = Dimensions.read(inputs).unambiguous()
         incoming = staging.stage(fact_rows.from_feed(newest, dimensions, run))
-
         upsert = plan_upsert(warehouse.fact, incoming, staging, WHEN_NEWER)
         changed = checkpoint(upsert.changed_rows())
         upsert.write()
-        ledger.append_audit(warehouse.ledger, skipped, started, run.clock())
+    ledger.append_audit(warehouse.ledger, skipped, started, run.clock())
     return changed

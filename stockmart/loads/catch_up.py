@@ -55,8 +55,7 @@ def find_backlog(warehouse: Warehouse, include_skipped: bool = False) -> list[Fe
         logger.warning("%s has no registered upstream, so nothing is pending", FACT_NAME)
         return []
     states = [ledger.PENDING, ledger.SKIPPED] if include_skipped else [ledger.PENDING]
-    files = ledger.files_in_state(warehouse.ledger.read(), *states, upstream=upstream)
-    return ledger.in_load_order(files)
+    return ledger.files_in_state(warehouse.ledger.read(), *states, upstream=upstream)
 
 
 def catch_up(
@@ -93,9 +92,8 @@ def catch_up(
             if after_merge:
                 after_merge(merged)
 
-            loaded = feed.file_table(warehouse.spark, files)
-            ledger.append_audit(warehouse.ledger, loaded, started, run.clock())
-            daily_counts.refresh(warehouse.daily_counts, warehouse.fact.read(), loaded)
+            ledger.append_audit(warehouse.ledger, files, started, run.clock())
+            daily_counts.refresh(warehouse.daily_counts, warehouse.fact.read(), files)
             logger.info("loaded up to %s: %d inserted, %d updated", files[-1], *merged[1:])
             done.append(merged)
     return done
@@ -104,11 +102,9 @@ def catch_up(
 def _merge_files(
     warehouse: Warehouse, prepared: DataFrame, files: Sequence[FeedFile], staging: Staging
 ) -> Merged:
-    if len(files) == 1:
-        incoming = feed.filter_batch(prepared, files[0])
-    else:
-        versions = feed.in_files(prepared, feed.file_table(warehouse.spark, files))
-        incoming = staging.stage(collapse_versions(versions, FILE, WHEN_CHANGED))
+    incoming = feed.in_files(prepared, files)
+    if len(files) > 1:
+        incoming = staging.stage(collapse_versions(incoming, FILE, WHEN_CHANGED))
     upsert = plan_upsert(warehouse.fact, incoming, staging)
     upsert.write()
     return Merged(files, upsert.inserted, upsert.updated)

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockmart.loads.upsert import plan_upsert
 from stockmart.plans import fact_rows, feed
 from stockmart.plans.dimensions import Dimensions
 from stockmart.plans.feed import FeedFile
 from stockmart.run import Run
+from stockmart.schemas import FEED_NAME
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.shared import Staging
 from stockmart.sources.warehouse import Warehouse
@@ -22,10 +22,7 @@ def prepare_files(
 
     ``deduplicate`` leaves one row per stock key and file, so that no merge can be refused.
     """
-    # The range reaches the scan, where it skips the partitions and row groups of other batches.
-    in_range = F.col("batch_id").between(min(files).batch_id, max(files).batch_id)
-    accepted = feed.accepted(inputs.read("raw_stock").where(in_range), run.today)
-    rows = feed.in_files(accepted, feed.file_table(inputs.spark, files))
+    rows = feed.in_files(feed.accepted(inputs.read(FEED_NAME), run.today), files)
     build = fact_rows.from_versions if deduplicate else fact_rows.from_feed
     return build(rows, Dimensions.read(inputs), run)
 

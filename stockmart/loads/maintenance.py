@@ -46,13 +46,14 @@ def restate_keys(fact: DatedTable, dimensions: Dimensions) -> DataFrame:
     )
     days = fact.partitions_of(changed)
     if days:
-        fact.rewrite(days, add_row_hash(_with_current_keys(fact.read_partitions(days), dimensions)))
+        fact.rewrite(add_row_hash(_with_current_keys(fact.read_partitions(days), dimensions)))
     return changed.drop(fact.dated_by)
 
 
 def _with_current_keys(stored: DataFrame, dimensions: Dimensions) -> DataFrame:
+    old_names = {"distribution_center_sk": "old_site_sk", "item_sk": "old_item_sk"}
     return (
-        stored.withColumnsRenamed({"distribution_center_sk": "old_site_sk", "item_sk": "old_item_sk"})
+        stored.withColumnsRenamed(old_names)
         .transform(dimensions.lookup_site_key)
         .transform(dimensions.lookup_item_key)
     )
@@ -91,5 +92,5 @@ def remove_duplicates(warehouse: Warehouse) -> DataFrame:
             removed_duplicates(warehouse).append(removed)
             unique = splittable_join(fact.read_partitions(days), survivors, STOCK_KEY, "left_anti")
             staying = survivors.where(fact.belongs_in(days)).select(FACT.names)
-            fact.rewrite(days, unique.unionByName(staying))
+            fact.rewrite(unique.unionByName(staying), vacate=days)
     return survivors.select(*PUBLISHED_FACT.names, (F.col("rivals") - 1).alias("removed_rows"))

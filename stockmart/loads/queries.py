@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.control import ledger
 from stockmart.errors import LoadRefused
 from stockmart.functions.numbers import total
 from stockmart.loads import deploy, history, maintenance
@@ -168,7 +167,7 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_first_pending(warehouse: Warehouse, data: Snapshot) -> None:
-    pending = ledger.in_load_order(ledger.files_in_state(data.ledger, ledger.PENDING))
+    pending = data.pending_files()
     if pending:
         with _refusal_logged():
             load_file(warehouse, data, pending[0], data.run)

@@ -46,8 +46,7 @@ class Upsert:
         """Rewrite the days that have an insert or an update. All others keep their files."""
         if self.days:
             stored = self.table.read_partitions(self.days)
-            merged = merge.scd1_merge(stored, self.incoming, self.matches, self.spec)
-            self.table.rewrite(self.days, merged)
+            self.table.rewrite(merge.scd1_merge(stored, self.incoming, self.matches, self.spec))
 
 
 def plan_upsert(

@@ -15,7 +15,7 @@ def keep_greatest(
     the input is ordered or partitioned. ``count_as`` names an extra column for the key's number
     of rows. This is an aggregate, so each task sends on one row per key however many it reads.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     counted = [F.count("*").alias(count_as)] if count_as else []
     # Spark sorts to aggregate structs. A leading hash settles nearly every comparison at once.
     best = rows.groupBy(F.xxhash64(*keys), *keys).agg(

@@ -1,24 +1,32 @@
 """Surrogate-key lookups: in versioned dimensions, and in calendars and clocks."""
 
 from collections.abc import Mapping
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockmart.functions.numbers import clamp
-from stockmart.functions.times import elapsed_seconds, microsecond, second_of_day
+from stockmart.functions.times import microsecond, second_of_day
 from stockmart.operators.runs import collapse_runs
+from stockmart.operators.skew import broadcast_limit
 
 VERSIONS_PER_SLICE = 16
 MAX_SLICES_PER_ID = 4096
 # Bounds the broadcast of slice grids. Further ids are joined unsliced, with the same result.
 MAX_SLICED_IDS = 100_000
+# What a version takes in memory apart from the text of its id.
+_BYTES_PER_VERSION = 40
 
 
 def is_usable_version() -> Column:
     """True for a version that can match something: it has an id and a period."""
-    has_period = F.coalesce(F.col("valid_from") <= F.col("valid_to"), F.lit(False))
-    return F.col("natural_id").isNotNull() & has_period
+    return F.expr("natural_id IS NOT NULL AND coalesce(valid_from <= valid_to, false)")
+
+
+class _JoinPlan(NamedTuple):
+    broadcast: bool
+    grids: DataFrame | None
 
 
 class VersionedDimension:
@@ -26,39 +34,36 @@ class VersionedDimension:
 
     A version is valid at both ends of its period, and never if an end is null. Versions of one id
     may overlap or leave gaps.
+
+    The first lookup measures the table. It is broadcast only if it fits the session's limit.
+    The history of an id with many versions is cut into time slices that become part of the join
+    key, which spreads the id's rows over many tasks and compares each with a few versions only.
     """
 
-    def __init__(self, versions: DataFrame, grids: DataFrame | None = None):
+    def __init__(self, versions: DataFrame):
         self.versions = versions
-        self._usable = versions.where(is_usable_version())
-        self._grids = _slice_grids(self._usable) if grids is None else grids
 
     def lookup(self, rows: DataFrame, natural_id: str, time: str, **fields: str) -> DataFrame:
         """Add fields of the versions that are valid at ``time``, each under its keyword.
 
-        A row is repeated for each valid version, and gets nulls if there is none. The history of an
-        id with many versions is cut into time slices that become part of the join key. Its rows are
-        then spread over many tasks and compared only with the versions around their own time.
+        A row is repeated for each valid version, and gets nulls if there is none.
         """
-        first, last = _slice(F.col("valid_from")), _slice(F.col("valid_to"))
-        sliced = self._with_grid(self._usable, "natural_id").select(
-            F.col("natural_id").alias("_id"),
-            F.explode(F.sequence(first, last)).alias("_slice"),
-            F.col("valid_from").alias("_from"),
-            F.col("valid_to").alias("_to"),
-            *[F.col(field).alias(name) for name, field in fields.items()],
-        )
-        matches = [
-            F.col(natural_id) == F.col("_id"),
-            F.col("_row_slice") == F.col("_slice"),
-            F.col(time).between(F.col("_from"), F.col("_to")),
-        ]
-        return (
-            self._with_grid(rows, natural_id)
-            .withColumn("_row_slice", _slice(F.col(time)))
-            .join(sliced, matches, "left")
-            .selectExpr(*rows.columns, *fields)
+        columns = [*rows.columns, *fields]
+        versions = self.versions.where(is_usable_version()).selectExpr(
+            "natural_id AS _id",
+            "valid_from AS _from",
+            "valid_to AS _to",
+            *[f"{field} AS {name}" for name, field in fields.items()],
         )
+        is_valid = f"{natural_id} = _id AND {time} BETWEEN _from AND _to"
+        if self._plan.grids is not None:
+            slices = f"explode(sequence({_slice('_from')}, {_slice('_to')})) AS _slice"
+            versions = self._with_grid(versions, "_id").selectExpr(*versions.columns, slices)
+            rows = self._with_grid(rows, natural_id)
+            is_valid += f" AND {_slice(time)} = _slice"
+        if self._plan.broadcast:
+            versions = F.broadcast(versions)
+        return rows.join(versions, F.expr(is_valid), "left").selectExpr(columns)
 
     def flattened(self) -> "VersionedDimension":
         """The same history as periods that never overlap, so that a lookup repeats no row.
@@ -67,9 +72,14 @@ class VersionedDimension:
         ``valid_versions``.
         """
         turns = F.array("valid_from", F.col("valid_to") + microsecond())
-        points = self._usable.select("natural_id", F.explode(turns).alias("turn")).distinct()
+        points = self.versions.where(is_usable_version()).select(
+            "natural_id", F.explode(turns).alias("turn")
+        )
+        if self._plan.grids is None:
+            # No id has a long history, so one shuffle by id can serve all the steps below.
+            points = points.repartition("natural_id")
         valid_at_points = (
-            self.lookup(points, "natural_id", "turn", candidate="surrogate_key")
+            self.lookup(points.distinct(), "natural_id", "turn", candidate="surrogate_key")
             .groupBy("natural_id", "turn")
             .agg(
                 F.max("candidate").alias("surrogate_key"),
@@ -84,38 +94,40 @@ class VersionedDimension:
             F.col("start").alias("valid_from"),
             (F.col("next.start") - microsecond()).alias("valid_to"),
         )
-        return VersionedDimension(periods.where(F.col("valid_versions") > 0), self._grids)
-
-    def _with_grid(self, rows: DataFrame, natural_id: str) -> DataFrame:
-        return rows.join(F.broadcast(self._grids), F.col(natural_id) == F.col("_sliced_id"), "left")
-
-
-def _slice_grids(versions: DataFrame) -> DataFrame:
-    """For ids with long histories: equal slices of the time in which their versions change."""
-    slices = F.least(F.floor(F.col("versions") / VERSIONS_PER_SLICE), F.lit(MAX_SLICES_PER_ID))
-    span = elapsed_seconds(F.col("last_change")) - elapsed_seconds(F.col("first_change"))
-    return (
-        versions.groupBy("natural_id")
-        .agg(
-            F.count("*").alias("versions"),
-            F.min("valid_to").alias("first_change"),
-            F.max("valid_from").alias("last_change"),
+        flat = VersionedDimension(periods.where("valid_versions > 0"))
+        flat._plan = self._plan
+        return flat
+
+    @cached_property
+    def _plan(self) -> _JoinPlan:
+        histories = (
+            self.versions.where(is_usable_version())
+            .groupBy(F.col("natural_id").alias("_sliced_id"))
+            .agg(
+                F.expr(f"least(count(*) DIV {VERSIONS_PER_SLICE}, {MAX_SLICES_PER_ID}) AS _slices"),
+                F.expr("min(valid_to) AS _origin"),
+                F.expr("greatest(max(valid_from) - min(valid_to), INTERVAL 1 SECOND) AS _span"),
+                F.expr(f"sum(octet_length(natural_id) + {_BYTES_PER_VERSION}) AS _bytes"),
+            )
         )
-        .where((slices > 1) & (span > 0))
-        .orderBy(F.desc("versions"), "natural_id")
-        .limit(MAX_SLICED_IDS)
-        .select(
-            F.col("natural_id").alias("_sliced_id"),
-            elapsed_seconds(F.col("first_change")).alias("_origin"),
-            (span / slices).alias("_width"),
-            slices.alias("_slices"),
+        # An upper bound: a version may reach into every slice, and flattening may cut it in two.
+        size, most_slices = histories.selectExpr(
+            "coalesce(sum(_bytes * (_slices + 2)), 0)", "coalesce(max(_slices), 0)"
+        ).first()
+        grids = histories.where("_slices > 1").orderBy(F.desc("_slices"), "_sliced_id")
+        return _JoinPlan(
+            broadcast=size <= broadcast_limit(self.versions.sparkSession),
+            grids=grids.limit(MAX_SLICED_IDS) if most_slices > 1 else None,
         )
-    )
+
+    def _with_grid(self, rows: DataFrame, natural_id: str) -> DataFrame:
+        grids = F.broadcast(self._plan.grids)
+        return rows.join(grids, F.expr(f"{natural_id} = _sliced_id"), "left")
 
 
-def _slice(time: Column) -> Column:
-    position = F.floor((elapsed_seconds(time) - F.col("_origin")) / F.col("_width"))
-    return F.when(F.col("_sliced_id").isNull(), 0).otherwise(clamp(position, 0, F.col("_slices")))
+def _slice(time: str) -> str:
+    bucket = f"width_bucket({time} - _origin, INTERVAL 0 SECONDS, _span, _slices)"
+    return f"if(_sliced_id IS NULL, 0, {bucket})"
 
 
 def lookup_dates(rows: DataFrame, calendar: DataFrame, roles: Mapping[str, str]) -> DataFrame:
@@ -141,8 +153,7 @@ def _lookup_roles(
 ) -> DataFrame:
     # One row per day or per second of a day, whatever the table holds: that bounds the broadcast,
     # which all roles share.
-    keys = dimension.groupBy(F.col(grain).alias("_grain")).agg(F.max("surrogate_key"))
+    keys = F.broadcast(dimension.groupBy(grain).agg(F.max("surrogate_key")))
     for name, value in roles.items():
-        role = F.broadcast(keys.toDF("_grain", name))
-        rows = rows.join(role, value == F.col("_grain"), "left").drop("_grain")
-    return rows
+        rows = rows.join(keys.toDF(f"_{name}", name), value == F.col(f"_{name}"), "left")
+    return rows.drop(*[f"_{name}" for name in roles])

@@ -39,29 +39,29 @@ def collapse_runs(
 
 def _join_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
     """Join each piece to the one before it, if that has the same state and no known successor."""
-    in_order = Window.partitionBy(*group).orderBy("start")
-    continues = F.lag("next").over(in_order).isNull() & F.col("state").eqNullSafe(
-        F.lag("state").over(in_order)
-    )
-    following = F.coalesce("next", F.lead(F.struct("start", "state")).over(in_order))
-    marked = pieces.withColumns({"_opens": ~continues, "next": following})
-
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closing = marked.withColumns(
-        {
-            "_run_start": F.max(F.when(F.col("_opens"), F.col("start"))).over(so_far),
-            "_rows": F.sum("length").over(so_far),
-        }
-    ).where(~F.col("next.state").eqNullSafe(F.col("state")))
-
-    rows_before = F.lag("_rows", default=0).over(in_order)
-    return closing.select(
-        *group,
-        F.col("_run_start").alias("start"),
-        "state",
-        (F.col("_rows") - rows_before).alias("length"),
-        "next",
-        ((rows_before == 0) | F.col("next").isNull()).alias("_at_edge"),
+    ordering = f"PARTITION BY {', '.join(group)} ORDER BY start"
+    in_order, so_far = f"OVER ({ordering})", f"OVER ({ordering} ROWS UNBOUNDED PRECEDING)"
+    return (
+        pieces.selectExpr(
+            "*",
+            f"lag(next) {in_order} IS NULL AND lag(state) {in_order} <=> state AS continues",
+            f"coalesce(next, lead(struct(start, state)) {in_order}) AS successor",
+        )
+        .selectExpr(
+            "*",
+            f"max(if(continues, NULL, start)) {so_far} AS run_start",
+            f"sum(length) {so_far} AS rows_so_far",
+        )
+        .where("NOT successor.state <=> state")
+        .selectExpr("*", f"lag(rows_so_far, 1, 0) {in_order} AS rows_before")
+        .selectExpr(
+            *group,
+            "run_start AS start",
+            "state",
+            "rows_so_far - rows_before AS length",
+            "successor AS next",
+            "rows_before = 0 OR successor IS NULL AS _at_edge",
+        )
     )
 
 

@@ -1,13 +1,21 @@
 """Joins that stay parallel when one key holds much of the data."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALTS = 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows in a broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equal values, null included, so that adaptive execution can split a hot key.
 
@@ -17,9 +25,10 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how:
     a partitioning of its own.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
-    same_hash = F.xxhash64(*renamed) == F.xxhash64(*renamed.values())
-    same_values = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), [same_hash, *same_values], how)
+    same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
+    same_values = [f"{name} <=> {other}" for name, other in renamed.items()]
+    condition = F.expr(" AND ".join([same_hash, *same_values]))
+    joined = rows.join(lookup.withColumnsRenamed(renamed), condition, how)
     return joined.drop(*renamed.values())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockmart.functions.keys import or_unknown
 from stockmart.functions.times import time_literal
 from stockmart.operators.dedup import keep_greatest
+from stockmart.operators.skew import splittable_join
 from stockmart.plans.stock_key import with_stock_key
 from stockmart.schemas import FEED, FILE, RECORD, STOCK_KEY, column_span
 
@@ -90,11 +91,19 @@ def keyed(feed: DataFrame) -> DataFrame:
     )
 
 
+def filter_quality(feed: DataFrame) -> DataFrame:
+    """The rows that passed the upstream check, with or without a warning."""
+    return feed.where(passes_quality())
+
+
+def filter_lookback(feed: DataFrame, today: date) -> DataFrame:
+    """The rows that were updated recently enough. Those without an update time fall out."""
+    return feed.where(within_lookback(F.col("updatetime"), today))
+
+
 def accepted(feed: DataFrame, today: date) -> DataFrame:
     """The rows that the loads take, with their stock key. All conditions reach the scan."""
-    return keyed(
-        feed.where(has_file() & passes_quality() & within_lookback(F.col("updatetime"), today))
-    )
+    return keyed(filter_lookback(filter_quality(feed.where(has_file())), today))
 
 
 def rejected(feed: DataFrame, today: date) -> DataFrame:
@@ -114,15 +123,16 @@ def file_sizes(feed: DataFrame, today: date) -> DataFrame:
     )
 
 
-def filter_batch(rows: DataFrame, file: FeedFile) -> DataFrame:
-    """The rows of one file. The file time must agree to the microsecond."""
-    same_time = F.col("source_filedate") == time_literal(file.file_time)
-    return rows.where((F.col("batch_id") == file.batch_id) & same_time)
-
-
-def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+def in_files(rows: DataFrame, files: Sequence[FeedFile]) -> DataFrame:
     """The rows of the listed files."""
-    return rows.join(files.select(FILE), FILE, "left_semi").selectExpr(rows.columns)
+    if not files:
+        return rows.where(F.lit(False))
+    # The range reaches the scan, where it skips the partitions and row groups of other batches.
+    in_range = rows.where(F.col("batch_id").between(min(files).batch_id, max(files).batch_id))
+    if len(files) == 1:
+        return in_range.where(F.col("source_filedate") == time_literal(files[0].file_time))
+    listed = file_table(rows.sparkSession, files)
+    return splittable_join(in_range, listed, FILE, "left_semi")
 
 
 def up_to_quantity(rows: DataFrame) -> DataFrame:
@@ -140,9 +150,14 @@ def versions(rows: DataFrame) -> DataFrame:
     return keep_greatest(rows, [*STOCK_KEY, *FILE], ["ingest_date"])
 
 
-def readings(rows: DataFrame) -> DataFrame:
-    """One accepted row per record and update time: the one delivered last."""
-    return keep_greatest(rows, [*RECORD, "updatetime"], [*FILE, "ingest_date"])
+def readings(rows: DataFrame, per: str = "updatetime") -> DataFrame:
+    """One accepted row per record and update time: the one delivered last.
+
+    Given a coarser column as ``per``, only the latest reading for each of its values.
+    """
+    # Ties are settled on the status as it was sent, not on the cleaned one.
+    as_sent = [name for name in FEED.names if name in rows.columns]
+    return keep_greatest(rows, [*RECORD, per], ["updatetime", *FILE, "ingest_date", *as_sent])
 
 
 def latest_delivered(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockmart.control import ledger
+from stockmart.loads.incremental import prepare_files
 from stockmart.loads.upsert import WHEN_CHANGED
 from stockmart.operators import merge
 from stockmart.plans import fact_rows, feed, legacy
 from stockmart.plans.dimensions import TIME_ROLES
 from stockmart.plans.fact_rows import for_export
-from stockmart.schemas import FILE, ROW_HASH, STOCK_KEY
+from stockmart.schemas import FACT, FILE, ROW_HASH, STOCK_KEY
 from stockmart.snapshot import Snapshot
+from stockmart.sources.shared import checkpoint
+
+
+def filter_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows whose upstream verdict lets them in."""
+    return feed.filter_quality(Snapshot(spark, data_dir).feed)
+
+
+def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows that were updated in this year or the seven before."""
+    data = Snapshot(spark, data_dir)
+    return feed.filter_lookback(data.feed, data.today)
+
+
+def filter_legacy_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy rows with a readable update date in this year or the seven before."""
+    data = Snapshot(spark, data_dir)
+    return legacy.filter_lookback(data.legacy, data.today)
+
+
+def join_status_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy rows whose status is listed, each with that status's priority."""
+    data = Snapshot(spark, data_dir)
+    return legacy.join_status_priority(data.legacy, data.statuses).drop("status")
 
 
 def conform_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +80,46 @@ def dedup_latest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.latest_ingested(_keyable_candidates(Snapshot(spark, data_dir)))
 
 
+def prepare_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that the pending files will offer to the merge, each with its file time."""
+    data = Snapshot(spark, data_dir)
+    incoming = prepare_files(data, data.pending_files(), data.run)
+    return for_export(incoming.select(*FACT.names, "source_filedate"))
+
+
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: what each pending file on its own would do to each of its stock keys."""
     data = Snapshot(spark, data_dir)
-    rows = feed.in_files(data.accepted, ledger.files_in_state(data.ledger, ledger.PENDING))
-    incoming = fact_rows.from_feed(rows, data.dimensions, data.run)
+    incoming = prepare_files(data, data.pending_files(), data.run)
     return merge.classify_changes(fact_rows.add_row_hash(data.fact), incoming, FILE, WHEN_CHANGED)
 
 
+def merge_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run: the rows that the deduplicated backlog would add to the fact."""
+    _, incoming, matches = _backlog_merge(Snapshot(spark, data_dir))
+    return for_export(merge.merge_inserts(incoming, matches, WHEN_CHANGED).select(FACT.names))
+
+
+def merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run: the stored rows that the deduplicated backlog would overwrite, as they would be."""
+    _, incoming, matches = _backlog_merge(Snapshot(spark, data_dir))
+    return for_export(merge.merge_updates(incoming, matches, WHEN_CHANGED).select(FACT.names))
+
+
+def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run: the whole fact as the deduplicated backlog would leave it."""
+    merged = merge.scd1_merge(*_backlog_merge(Snapshot(spark, data_dir)), WHEN_CHANGED)
+    return for_export(merged.select(FACT.names))
+
+
+def _backlog_merge(data: Snapshot) -> tuple[DataFrame, DataFrame, DataFrame]:
+    versions = prepare_files(data, data.pending_files(), data.run, deduplicate=True)
+    collapsed = merge.collapse_versions(versions, FILE, WHEN_CHANGED)
+    stored = fact_rows.add_row_hash(data.fact)
+    incoming = checkpoint(collapsed.drop("source_filedate"))
+    return stored, incoming, checkpoint(merge.match_stored(stored, incoming, WHEN_CHANGED))
+
+
 def _keyable_candidates(data: Snapshot) -> DataFrame:
     candidates = legacy.candidates(data.legacy, data.statuses, data.today)
     return candidates.where(~legacy.has_malformed_index())

@@ -25,7 +25,7 @@ from stockmart.schemas import (
 
 
 def integrity(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Per centre, the rows with a repeated key, an undocumented value or a dangling surrogate key."""
+    """Per centre, the rows with a repeated key, an undocumented value or a dangling key."""
     rows = (
         fact.transform(_flag_orphans, "site", ["distribution_center_sk"], dimensions.sites.versions)
         .transform(_flag_orphans, "item", ["item_sk"], dimensions.items.versions)
@@ -44,7 +44,10 @@ def integrity(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     }
     return (
         rows.groupBy(*STOCK_KEY)
-        .agg(F.count("*").alias("rows"), *[F.count_if(is_fault).alias(name) for name, is_fault in faults.items()])
+        .agg(
+            F.count("*").alias("rows"),
+            *[F.count_if(is_fault).alias(name) for name, is_fault in faults.items()],
+        )
         .groupBy(CENTER)
         .agg(
             total("rows").alias("row_count"),
@@ -54,7 +57,9 @@ def integrity(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _flag_orphans(rows: DataFrame, kind: str, keys: Iterable[str], dimension: DataFrame) -> DataFrame:
+def _flag_orphans(
+    rows: DataFrame, kind: str, keys: Iterable[str], dimension: DataFrame
+) -> DataFrame:
     """Add ``orphan_<kind>``: whether any of the keys is set but absent from the dimension."""
     dangling = []
     for key in keys:
@@ -97,6 +102,6 @@ def changes_with_equal_hash(incoming: DataFrame, stored: DataFrame) -> DataFrame
             *STOCK_KEY,
             F.col("old.stock_qty").alias("stored_qty"),
             F.col("new.stock_qty").alias("new_qty"),
-            changed_columns(F.col("old"), F.col("new"), TRACKED).alias("changed_columns"),
+            changed_columns("old", "new", TRACKED).alias("changed_columns"),
         )
     )

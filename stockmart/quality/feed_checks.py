@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from stockmart.functions.keys import normalize_code, pad_identifier
 from stockmart.functions.numbers import total
@@ -55,22 +54,22 @@ def column_profile(rows: DataFrame, per: Column) -> DataFrame:
     One scan serves all columns. Cells keep their own types instead of being cast to text, and equal
     cells are counted before the shuffle.
     """
-    fields = rows.schema.fields
-    slots = {f"{kind.typeName()}_value": kind for kind in [StringType(), *(f.dataType for f in fields)]}
+    kinds = [kind for _, kind in rows.dtypes]
+    slots = {kind: f"value_{number}" for number, kind in enumerate(sorted({"string", *kinds}))}
 
     def cell(position: int) -> Column:
-        field = fields[position]
+        name, own_kind = rows.dtypes[position]
         values = [
-            (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-            for slot, kind in slots.items()
+            f"CAST({name if kind == own_kind else 'NULL'} AS {kind}) AS {slot}"
+            for kind, slot in slots.items()
         ]
-        return F.struct(F.lit(position).alias("position"), *values)
+        return F.expr(f"struct({position} AS position, {', '.join(values)})")
 
-    cells = rows.select(per, F.inline(F.array(*map(cell, range(len(fields))))))
+    cells = rows.select(per, F.inline(F.array(*map(cell, range(len(kinds))))))
     group = cells.columns[0]
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-    is_text = F.col("position").isin([i for i, f in enumerate(fields) if f.dataType == StringType()])
-    text = F.col("string_value")
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
+    is_text = F.get(F.lit(kinds), "position") == "string"
+    text = F.col(slots["string"])
     return (
         cells.groupBy(*cells.columns)
         .count()

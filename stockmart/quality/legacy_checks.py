@@ -26,9 +26,8 @@ def preflight(extract: DataFrame, statuses: DataFrame, today: date) -> DataFrame
         .when(legacy.has_malformed_index(), "malformed_index")
     )
     rows = legacy.join_status_priority(legacy.keyed(extract), statuses, "left")
-    winners = keep_greatest(
-        rows.withColumn("dropped_as", dropped_as), [*STOCK_KEY, "dropped_as"], legacy.PRIORITY, "rows"
-    )
+    rows = rows.withColumn("dropped_as", dropped_as)
+    winners = keep_greatest(rows, [*STOCK_KEY, "dropped_as"], legacy.PRIORITY, count_as="rows")
 
     winner_is = F.when(legacy.has_malformed_value(), "malformed_value").otherwise("loadable")
     winner = [F.coalesce("dropped_as", winner_is), F.lit(1).cast("bigint")]

@@ -21,7 +21,7 @@ def feed_with_ledger(feed: DataFrame, ledger: DataFrame, today: date) -> DataFra
 
 
 def fact_with_feed(fact: DataFrame, accepted: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Stock keys whose last version in a logged file is missing, repeated or different in the fact."""
+    """Stock keys whose last logged version is missing, repeated or different in the fact."""
     loaded = in_files(accepted, files_of(ledger, FACT_NAME))
     expected = keep_greatest(loaded, STOCK_KEY, [*FILE, "ingest_date"]).selectExpr(
         *STOCK_KEY, "qty AS feed_qty", "updatetime AS feed_time"

@@ -178,7 +178,11 @@ FILE = ["batch_id", "source_filedate"]
 # What the feed reports about a stock key.
 FEED_PAYLOAD = column_span(FEED, "parentname", "updatetime")
 # A change in any of these makes a merge overwrite the stored row.
-TRACKED = ["distribution_center_sk", "item_sk", *column_span(FACT, "parent_name", "updated_datetime")]
+TRACKED = [
+    "distribution_center_sk",
+    "item_sk",
+    *column_span(FACT, "parent_name", "updated_datetime"),
+]
 # Written on insert and never overwritten, so that a row stays in its stored day.
 INSERT_ONLY = ["source_system_name", "source_created_date", "pz_created_date"]
 

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from stockmart.control.ledger import PENDING, files_in_state
 from stockmart.loads.deploy import move_in
-from stockmart.plans import feed
 from stockmart.plans.dimensions import Dimensions
+from stockmart.plans.feed import FeedFile, accepted
 from stockmart.run import Run
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ class Snapshot(Inputs):
 
     @property
     def accepted(self) -> DataFrame:
-        return feed.accepted(self.feed, self.today)
+        return accepted(self.feed, self.today)
 
     @property
     def legacy(self) -> DataFrame:
@@ -59,6 +60,10 @@ class Snapshot(Inputs):
     def daily_counts(self) -> DataFrame:
         return self.read("daily_tracker")
 
+    def pending_files(self) -> list[FeedFile]:
+        """The announced files above the fact's mark, in load order."""
+        return files_in_state(self.ledger, PENDING)
+
     def restore_fact(self) -> Warehouse:
         """A fresh warehouse that holds the exported fact."""
         warehouse = Warehouse.fresh(self.spark)

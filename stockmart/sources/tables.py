@@ -6,7 +6,7 @@ Each table expects one writer at a time.
 
 import re
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,6 +23,7 @@ from stockmart.sources.shared import Staging
 # Left in the folder of a dropped partition. Spark skips files that start with an underscore.
 RETIRED_MARKER = "_RETIRED"
 
+_EPOCH = date(1970, 1, 1)
 _NULL_MESSAGE = "null in required column"
 
 
@@ -37,9 +38,8 @@ def _date_list(days: Collection[date]) -> str:
 
 def enforce_not_null(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Make any job that meets a null in a required column fail. Parquet itself would store it."""
-    return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"{_NULL_MESSAGE} {name}")) for name in required}
-    )
+    guards = {name: f"coalesce({name}, raise_error('{_NULL_MESSAGE} {name}'))" for name in required}
+    return rows.withColumns({name: F.expr(guard) for name, guard in guards.items()})
 
 
 class Table:
@@ -159,34 +159,46 @@ class DatedTable(Table):
         bounds = date_literal(first or date.min), date_literal(last or date.max)
         return self._read_where(F.col(self.partition).between(*bounds))
 
-    def rewrite(self, partitions: Collection[date], rows: DataFrame) -> None:
-        """Overwrite the partitions that the rows belong in, and drop the rest of ``partitions``."""
-        written = Observation()
+    def rewrite(self, rows: DataFrame, vacate: Collection[date] = ()) -> None:
+        """Overwrite the partitions that the rows belong in.
+
+        Partitions in ``vacate`` are dropped if they get no rows. All others stay as they are.
+        """
         placed = (
             self._checked(rows)
             .withColumn(self.partition, self.partition_value())
             .transform(enforce_not_null, [self.partition])
             # Gathers each small partition into one file and spreads a large one over many tasks.
             .hint("rebalance", self.partition)
-            .observe(written, F.collect_set(F.col(self.partition).cast("string")).alias("values"))
         )
-        self._insert(placed, overwrite=True)
-        self.drop_partitions(set(partitions) - set(map(date.fromisoformat, written.get["values"])))
+        if not vacate:
+            self._insert(placed, overwrite=True)
+            return
+        written = Observation()
+        days = F.collect_set(F.unix_date(self.partition)).alias("days")
+        self._insert(placed.observe(written, days), overwrite=True)
+        filled = {_EPOCH + timedelta(days=number) for number in written.get["days"]}
+        self.drop_partitions(set(vacate) - filled)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self.rewrite(self.partitions(), rows)
+        self.rewrite(rows, vacate=self.partitions())
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Store the rows in place of all that agree with a row of ``keys``.
+
+        ``keys`` must have the date column, and cover the partitions of all the new rows.
+        """
+        touched = self.partitions_of(keys)
+        if touched:
+            others = splittable_join(self.read_partitions(touched), keys, keys.columns, "left_anti")
+            self.rewrite(others.unionByName(rows), vacate=touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store the rows in place of all rows with the same keys, which must include the date."""
-        if self.dated_by not in keys:
-            raise ValueError(f"the keys of an upsert into {self.name} must include {self.dated_by}")
+        """Store the rows in place of those with the same keys, which must include the date."""
         with Staging(self.spark) as staging:
-            rows = staging.stage(rows)
-            touched = self.partitions_of(rows)
-            if touched:
-                others = splittable_join(self.read_partitions(touched), rows, keys, "left_anti")
-                self.rewrite(touched, others.unionByName(rows))
+            staged = staging.stage(rows)
+            self.replace_keys(staged.select(*keys), staged)
 
     def drop_partitions(self, partitions: Collection[date]) -> None:
         """Take partitions out of the table. Their folders are marked as retired, not deleted."""

@@ -47,9 +47,12 @@ class FactUpsert(StreamJob):
         """Remove the rows that these versions inserted; an earlier one may have to insert them."""
         fact = self.warehouse.fact
         origins = versions.selectExpr(
-            *STOCK_KEY, "updatetime AS source_created_date", "source_systemname AS source_system_name"
+            *STOCK_KEY,
+            "updatetime AS source_created_date",
+            "source_systemname AS source_system_name",
         ).distinct()
-        days = fact.partitions_of(splittable_join(fact.read(), origins, origins.columns, "left_semi"))
+        on = origins.columns
+        days = fact.partitions_of(splittable_join(fact.read(), origins, on, "left_semi"))
         if days:
-            others = splittable_join(fact.read_partitions(days), origins, origins.columns, "left_anti")
-            fact.rewrite(days, others)
+            others = splittable_join(fact.read_partitions(days), origins, on, "left_anti")
+            fact.rewrite(others, vacate=days)

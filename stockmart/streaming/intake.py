@@ -65,7 +65,10 @@ class DropResends(StreamJob):
         return self.warehouse.table(BatchLog, self.name, stock_schema(*STOCK_KEY, *FEED_PAYLOAD))
 
     def stream(self) -> DataFrame:
-        return self.accepted_stream().select(*STOCK_KEY, *FEED_PAYLOAD).dropDuplicates()
+        # The state store compares bytes, in which zero has two forms and NaN has many.
+        one_form = {name: F.nanvl(name, F.lit(float("nan"))) + 0.0 for name in feed.MEASUREMENTS}
+        states = self.accepted_stream().select(*STOCK_KEY, *FEED_PAYLOAD)
+        return states.withColumns(one_form).dropDuplicates()
 
     def write(self, rows: DataFrame, micro_batch: int) -> None:
         self.output.append(rows, micro_batch)

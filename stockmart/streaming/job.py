@@ -20,6 +20,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A run that stops by itself may end before Spark's background task snapshots and closes the state.
+SINGLE_RUN_SETTINGS = {**STATE_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 class StreamJob(ABC):
@@ -51,7 +53,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job. Without an interval such as '1 minute' it stops once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(self.warehouse.spark, STATE_SETTINGS):
+        with _defaults(self.warehouse.spark, STATE_SETTINGS if every else SINGLE_RUN_SETTINGS):
             return (
                 self.stream()
                 .writeStream.outputMode(self.output_mode)

@@ -23,11 +23,12 @@ class BatchLog(Table):
 
     def append(self, rows: DataFrame, micro_batch: int) -> DataFrame:
         """Store a micro-batch's rows and return them as read back."""
-        self._insert(self._checked(rows).withColumn(MICRO_BATCH, F.lit(micro_batch)), overwrite=True)
+        numbered = self._checked(rows).withColumn(MICRO_BATCH, F.lit(micro_batch))
+        self._insert(numbered, overwrite=True)
         return self._read_where(F.col(MICRO_BATCH) == micro_batch)
 
     def before(self, micro_batch: int) -> DataFrame:
-        """The rows of earlier micro-batches, without those that a failed attempt at this one left."""
+        """The rows of earlier micro-batches, without any from a failed attempt at this one."""
         return self._read_where(F.col(MICRO_BATCH) < micro_batch)
 
 
@@ -72,10 +73,11 @@ class RevisionLog(BatchLog):
     def standing_for(self, groups: DataFrame, micro_batch: int) -> DataFrame:
         """The rows that were current before the micro-batch and agree with a row of ``groups``."""
         earlier = self.spark.table(self.name).where(F.col(MICRO_BATCH) < micro_batch)
-        return self._standing(splittable_join(earlier, groups.distinct(), groups.columns, "left_semi"))
+        entries = splittable_join(earlier, groups.distinct(), groups.columns, "left_semi")
+        return self._standing(entries)
 
     def revise(self, standing: DataFrame, revised: DataFrame, micro_batch: int) -> None:
-        """Log the rows that are new or different in ``revised``, and withdraw those that it lacks."""
+        """Log what is new or different in ``revised``, and withdraw the rows that it lacks."""
         old = standing.select(*self.keys, F.struct(*self.columns).alias("old"))
         new = revised.select(*self.keys, F.struct(*self.columns).alias("new"))
         changes = (

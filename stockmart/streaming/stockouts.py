@@ -30,7 +30,7 @@ def stockout_alerts(levels: DataFrame) -> DataFrame:
 
 
 class StockoutAlerts(StreamJob):
-    """Appends each alert once. A record's earlier alerts are its state: the last says if it is empty.
+    """Appends each alert once. The alerts are also the state: the last says if a record is empty.
 
     If a file lands out of order, the records in it are judged anew from their logged versions, and
     alerts that it disproves are withdrawn.

@@ -14,6 +14,7 @@ from stockmart.schemas import FEED_PAYLOAD, FILE, STOCK_KEY
 def change_log(accepted: DataFrame) -> DataFrame:
     """Each key's first version, and every later one that changes a reported value."""
     old, new = F.col("old"), F.col("new")
+    changes = changed_columns("old", "new", FEED_PAYLOAD)
     return (
         versions(accepted)
         .select(*STOCK_KEY, *FILE, F.struct(*FEED_PAYLOAD).alias("new"))
@@ -22,7 +23,7 @@ def change_log(accepted: DataFrame) -> DataFrame:
             *STOCK_KEY,
             *FILE,
             F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
-            F.when(old.isNotNull(), changed_columns(old, new, FEED_PAYLOAD)).alias("changed_columns"),
+            F.when(old.isNotNull(), changes).alias("changed_columns"),
             old["qty"].alias("old_qty"),
             new["qty"].alias("new_qty"),
         )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from stockmart.functions.numbers import total
 from stockmart.functions.times import date_literal, microsecond, time_literal
-from stockmart.operators.dedup import keep_greatest
 from stockmart.operators.runs import collapse_runs
 from stockmart.plans.feed import readings, up_to_quantity
-from stockmart.schemas import CENTER, FILE, RECORD
+from stockmart.schemas import CENTER, RECORD
 
 
 def validity_periods(accepted: DataFrame) -> DataFrame:
@@ -56,12 +55,11 @@ def closing_stock(accepted: DataFrame, first: date, last: date) -> DataFrame:
         .where(F.col("updatetime") < time_literal(last + timedelta(days=1)))
         .withColumn("from_day", day)
     )
-    closing = keep_greatest(rows, [*RECORD, "from_day"], ["updatetime", *FILE, "ingest_date"])
-
     by_day = Window.partitionBy(F.xxhash64(*RECORD), *RECORD).orderBy("from_day")
     to_day = F.coalesce(F.date_sub(F.lead("from_day").over(by_day), 1), date_literal(last))
     return (
-        closing.withColumn("to_day", to_day)
+        readings(rows, per="from_day")
+        .withColumn("to_day", to_day)
         .groupBy(CENTER, "stock_status", "from_day", "to_day")
         .agg(F.count("*").alias("records"), total("qty").alias("stock_qty"))
         .withColumn("snapshot_day", F.explode(F.sequence("from_day", "to_day")))

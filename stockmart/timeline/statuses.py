@@ -34,7 +34,7 @@ def transitions(accepted: DataFrame) -> DataFrame:
 
 
 def lead_times(accepted: DataFrame) -> DataFrame:
-    """Per inbound record, the ``hours`` from first being in transit to next being on hand, if ever."""
+    """Each inbound record's ``hours`` from first being in transit to being on hand, if ever."""
     rows = accepted.where(F.col("status").isin(IN_TRANSIT, *ON_HAND_STATUSES)).select(
         *RECORD, "updatetime", (F.col("status") == IN_TRANSIT).alias("in_transit")
     )
