@@ -10,7 +10,6 @@ from stockmart.functions.times import date_literal, known_time, time_literal
 from stockmart.operators.graph import connected_components
 from stockmart.operators.skew import with_group_summary
 from stockmart.schemas import CENTER, ON_HAND_STATUSES
-from stockmart.sources.shared import checkpoint
 
 CONTAINER_TYPES = ["RC", "TT"]
 
@@ -86,7 +85,7 @@ def shipments_in_contact(fact: DataFrame) -> DataFrame:
     smallest_and_size = [F.min("node").alias("smallest"), F.count("*").alias("size")]
     links = with_group_summary(contents, container, smallest_and_size, having=F.col("size") > 1)
     components = connected_components(links.selectExpr("node AS source", "smallest AS target"))
-    groups = with_group_summary(checkpoint(components), ["component"], smallest_and_size)
+    groups = with_group_summary(components, ["component"], smallest_and_size)
     return (
         rows.select("node")
         .distinct()

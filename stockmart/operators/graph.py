@@ -1,38 +1,41 @@
 """Graph questions as repeated joins. Edges are rows of ``source`` and ``target``.
 
-The number of passes grows with the logarithm of the longest chain. Each pass ends in a
-checkpoint, so plans stay small and a lost executor repeats one pass at most.
+The number of passes grows with the logarithm of the longest chain. Each pass is staged, so plans
+stay small and a lost executor repeats one pass at most. Checkpoints would not do: they hand on
+Spark's size estimate, which every join multiplies until planning itself stalls on the number.
 """
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockmart.operators.skew import splittable_join
-from stockmart.sources.shared import checkpoint
+from stockmart.sources.shared import Staging, checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` with an edge to another, with one node of its ``component`` as label.
 
-    Each pass moves every node to the neighbour that a fresh hash ranks first and merges nodes
-    that end up together. The graph shrinks by a constant factor on average, whatever its shape,
-    and finished components drop out (randomised contraction, Bögeholz et al., ICDE 2020).
+    Each pass moves every node to the one within two steps that a fresh hash ranks first, and merges
+    nodes that end up together. A hub collapses at once and a chain shrinks to about a third, while
+    finished components drop out (after randomised contraction, Bögeholz et al., ICDE 2020).
     """
-    contractions = []
-    for seed in count():
-        edges = checkpoint(_simplified(edges))
-        if edges.isEmpty():
-            break
-        moves = checkpoint(_contraction(edges, seed))
-        contractions.append(moves)
-        edges = _follow(_follow(edges, "source", moves), "target", moves)
-
-    labels = edges.toDF("node", "component")
-    for moves in reversed(contractions):
-        labels = _follow(moves, "component", labels)
-    return labels
+    with Staging(edges.sparkSession) as staging:
+        contractions = []
+        for seed in count():
+            edges = staging.stage(_simplified(edges))
+            if edges.isEmpty():
+                break
+            moves = staging.stage(_contraction(edges, seed))
+            contractions.append(moves)
+            edges = _follow(_follow(edges, "source", moves), "target", moves)
+
+        labels = edges.toDF("node", "component")
+        for moves in reversed(contractions):
+            labels = _follow(moves, "component", labels)
+        return checkpoint(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -47,20 +50,17 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    source, target = (
+    arcs = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    node, neighbour = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("source", "target")
+        for end in arcs.columns
     )
-    moves = (
-        edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.least(source, target).alias("choice"),
-        )
+    within_one_step = arcs.groupBy("neighbour").agg(F.min(F.least(node, neighbour)).alias("first"))
+    return (
+        splittable_join(arcs, within_one_step, ["neighbour"], "inner")
         .groupBy("node")
-        .agg(F.min("choice")["node"].alias("component"))
+        .agg(F.min("first")["node"].alias("component"))
     )
-    # Moving on to where the neighbour itself goes saves about half of the passes.
-    return _follow(moves, "component", moves)
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -79,18 +79,19 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     return _all_paths(edges, F.max)
 
 
-def _all_paths(edges: DataFrame, best) -> DataFrame:
+def _all_paths(edges: DataFrame, best: Callable[[str], Column]) -> DataFrame:
     """Double the known path length by extending the paths that have reached it."""
-    paths = checkpoint(edges.distinct().withColumn("hops", F.lit(1).cast("bigint")))
-    for doublings in count():
-        frontier = paths.where(F.col("hops") == 2**doublings)
-        if frontier.isEmpty():
-            return paths
-        extended = (
-            frontier.toDF("source", "via", "first_leg")
-            .join(paths.toDF("via", "target", "second_leg"), "via")
-            .select("source", "target", (F.col("first_leg") + F.col("second_leg")).alias("hops"))
-        )
-        paths = checkpoint(
-            paths.union(extended).groupBy("source", "target").agg(best("hops").alias("hops"))
-        )
+    with Staging(edges.sparkSession) as staging:
+        paths = staging.stage(edges.distinct().withColumn("hops", F.lit(1).cast("bigint")))
+        for doublings in count():
+            frontier = paths.where(F.col("hops") == 2**doublings)
+            if frontier.isEmpty():
+                return checkpoint(paths)
+            extended = (
+                frontier.toDF("source", "via", "first_leg")
+                .join(paths.toDF("via", "target", "second_leg"), "via")
+                .selectExpr("source", "target", "first_leg + second_leg AS hops")
+            )
+            paths = staging.stage(
+                paths.union(extended).groupBy("source", "target").agg(best("hops").alias("hops"))
+            )

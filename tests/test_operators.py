@@ -150,7 +150,7 @@ def test_a_date_listed_twice_repeats_no_row(spark):
 
 
 def test_components_cover_long_chains_and_hubs(spark):
-    groups = [list(range(600)), list(range(1000, 1200)), [2000, 2001]]
+    groups = [list(range(-30_000, 0)), list(range(1000, 1200)), [2000, 2001]]
     edges = [*pairwise(groups[0]), *((1199, spoke) for spoke in groups[1])]
     edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
     labels = records(graph.connected_components(frame(spark, "source int, target int", edges)))
