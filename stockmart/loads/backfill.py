@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stockmart.control import ledger
-from stockmart.loads.upsert import WHEN_NEWER, plan_upsert
+from stockmart.loads.upsert import plan_upsert
 from stockmart.operators.dedup import keep_greatest
 from stockmart.plans import fact_rows, feed
 from stockmart.plans.dimensions import Dimensions
@@ -28,7 +28,7 @@ def backfill(warehouse: Warehouse, inputs: Inputs, run: Run) -> DataFrame:
 
     with Staging(warehouse.spark) as staging:
         incoming = staging.stage(fact_rows.from_feed(newest, dimensions, run))
-        upsert = plan_upsert(warehouse.fact, incoming, staging, WHEN_NEWER)
+        upsert = plan_upsert(warehouse.fact, incoming, staging, fact_rows.WHEN_NEWER)
         changed = checkpoint(upsert.changed_rows())
         upsert.write()
     ledger.append_audit(warehouse.ledger, skipped, started, run.clock())

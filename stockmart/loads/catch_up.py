@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame
 
 from stockmart.control import daily_counts, dependencies, ledger
 from stockmart.errors import LoadRefused
-from stockmart.loads.incremental import prepare_files
-from stockmart.loads.upsert import WHEN_CHANGED, plan_upsert
-from stockmart.operators.merge import collapse_versions
-from stockmart.plans import feed
+from stockmart.loads.upsert import plan_upsert
+from stockmart.plans import fact_rows, feed
 from stockmart.plans.feed import FeedFile
 from stockmart.run import Run
-from stockmart.schemas import FACT_NAME, FILE
+from stockmart.schemas import FACT_NAME
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.shared import Staging
 from stockmart.sources.warehouse import Warehouse
@@ -82,7 +80,7 @@ def catch_up(
         return done
 
     with Staging(warehouse.spark) as staging:
-        prepared = staging.stage(prepare_files(inputs, backlog, run, deduplicate))
+        prepared = staging.stage(fact_rows.from_files(inputs, backlog, run, deduplicate))
         for files in batched(backlog, files_per_merge):
             started = run.clock()
             try:
@@ -104,7 +102,7 @@ def _merge_files(
 ) -> Merged:
     incoming = feed.in_files(prepared, files)
     if len(files) > 1:
-        incoming = staging.stage(collapse_versions(incoming, FILE, WHEN_CHANGED))
+        incoming = staging.stage(fact_rows.net_changes(incoming))
     upsert = plan_upsert(warehouse.fact, incoming, staging)
     upsert.write()
     return Merged(files, upsert.inserted, upsert.updated)

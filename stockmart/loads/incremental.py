@@ -1,32 +1,14 @@
 """The hourly load of one feed file."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
 from stockmart.loads.upsert import plan_upsert
-from stockmart.plans import fact_rows, feed
-from stockmart.plans.dimensions import Dimensions
+from stockmart.plans import fact_rows
 from stockmart.plans.feed import FeedFile
 from stockmart.run import Run
-from stockmart.schemas import FEED_NAME
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.shared import Staging
 from stockmart.sources.warehouse import Warehouse
 
 
-def prepare_files(
-    inputs: Inputs, files: Sequence[FeedFile], run: Run, deduplicate: bool = False
-) -> DataFrame:
-    """The fact rows of the files' accepted rows, each with its ``source_filedate``.
-
-    ``deduplicate`` leaves one row per stock key and file, so that no merge can be refused.
-    """
-    rows = feed.in_files(feed.accepted(inputs.read(FEED_NAME), run.today), files)
-    build = fact_rows.from_versions if deduplicate else fact_rows.from_feed
-    return build(rows, Dimensions.read(inputs), run)
-
-
 def load_file(
     warehouse: Warehouse, inputs: Inputs, file: FeedFile, run: Run, deduplicate: bool = False
 ) -> tuple[int, int]:
@@ -36,7 +18,7 @@ def load_file(
     is missing. The ledger is left to the caller.
     """
     with Staging(warehouse.spark) as staging:
-        incoming = staging.stage(prepare_files(inputs, [file], run, deduplicate))
+        incoming = staging.stage(fact_rows.from_files(inputs, [file], run, deduplicate))
         upsert = plan_upsert(warehouse.fact, incoming, staging)
         upsert.write()
     return upsert.inserted, upsert.updated

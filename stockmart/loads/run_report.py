@@ -1,24 +1,19 @@
 """A file-by-file account of a catch-up run."""
 
-import pyarrow as pa
+from itertools import chain, count, repeat
+
 from pyspark.sql import DataFrame
 
 from stockmart.loads.catch_up import CatchUpStopped, catch_up, find_backlog
 from stockmart.plans import feed
 from stockmart.run import Run
-from stockmart.schemas import FILE
-from stockmart.sources.inputs import Inputs
+from stockmart.schemas import BIGINT, FEED_NAME, FILE, STRING, stock_schema
+from stockmart.sources.inputs import Inputs, small_table
 from stockmart.sources.warehouse import Warehouse
 
-_ACCOUNT = {
-    "batch_id": "bigint",
-    "source_filedate": "timestamp_ntz",
-    "ordinal": "bigint",
-    "outcome": "string",
-    "inserted_rows": "bigint",
-    "updated_rows": "bigint",
-    "fact_rows": "bigint",
-}
+_CHANGES = ["inserted_rows", "updated_rows", "fact_rows"]
+_SIZES = ["feed_rows", "accepted_rows"]
+_ACCOUNT = stock_schema(*FILE, ordinal=BIGINT, outcome=STRING, **dict.fromkeys(_CHANGES, BIGINT))
 
 
 def catch_up_with_report(warehouse: Warehouse, inputs: Inputs, run: Run) -> DataFrame:
@@ -30,25 +25,21 @@ def catch_up_with_report(warehouse: Warehouse, inputs: Inputs, run: Run) -> Data
     backlog = find_backlog(warehouse)
     fact_rows = warehouse.fact.read().count()
     try:
-        done, refused = catch_up(warehouse, inputs, run), None
+        done = catch_up(warehouse, inputs, run)
     except CatchUpStopped as stop:
-        done, refused = stop.done, stop.file
+        done = stop.done
 
-    changes = {merged.files[0]: (merged.inserted, merged.updated) for merged in done}
-    rows = []
-    for ordinal, file in enumerate(backlog, start=1):
-        outcome = "loaded" if file in changes else "refused" if file == refused else "not_reached"
-        inserted, updated = changes.get(file, (0, 0))
+    loaded = [("loaded", merged.inserted, merged.updated) for merged in done]
+    outcomes = chain(loaded, [("refused", 0, 0)], repeat(("not_reached", 0, 0)))
+    account = []
+    for ordinal, file, (outcome, inserted, updated) in zip(count(1), backlog, outcomes):
         fact_rows += inserted
-        rows.append((*file, ordinal, outcome, inserted, updated, fact_rows))
+        account.append((*file, ordinal, outcome, inserted, updated, fact_rows))
 
-    account = warehouse.spark.createDataFrame(
-        pa.table({name: [row[index] for row in rows] for index, name in enumerate(_ACCOUNT)}),
-        ", ".join(f"{name} {kind}" for name, kind in _ACCOUNT.items()),
-    )
-    sizes = ["feed_rows", "accepted_rows"]
+    sizes = feed.file_sizes(feed.in_files(inputs.read(FEED_NAME), backlog), run.today)
     return (
-        account.join(feed.file_sizes(inputs.read("raw_stock"), run.today), FILE, "left")
-        .fillna(0, sizes)
-        .select(*FILE, "ordinal", "outcome", *sizes, "inserted_rows", "updated_rows", "fact_rows")
+        small_table(warehouse.spark, _ACCOUNT, account)
+        .join(sizes, FILE, "left")
+        .fillna(0, _SIZES)
+        .select(*FILE, "ordinal", "outcome", *_SIZES, *_CHANGES)
     )

@@ -1,7 +1,7 @@
 """Merging fact rows into the stored table."""
 
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from stockmart.errors import LoadRefused
 from stockmart.operators import merge
 from stockmart.operators.merge import ACTION, CONFLICT, INSERT, UNCHANGED, UPDATE, MergeSpec
-from stockmart.schemas import INSERT_ONLY, ROW_HASH, STOCK_KEY
+from stockmart.plans.fact_rows import WHEN_CHANGED
 from stockmart.sources.shared import Staging
 from stockmart.sources.tables import DatedTable
 
-# The regular merge: any change of the hash overwrites, even with older values.
-WHEN_CHANGED = MergeSpec(STOCK_KEY, INSERT_ONLY, ROW_HASH)
-# For files that are loaded out of order: only newer values overwrite.
-WHEN_NEWER = replace(WHEN_CHANGED, watched="updated_datetime", overwrites=merge.is_newer)
-
 
 @dataclass(frozen=True)
 class Upsert:

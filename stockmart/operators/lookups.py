@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockmart.functions.times import microsecond, second_of_day
 from stockmart.operators.runs import collapse_runs
-from stockmart.operators.skew import broadcast_limit
+from stockmart.operators.skew import broadcast_limit, same_hash
 
 VERSIONS_PER_SLICE = 16
 MAX_SLICES_PER_ID = 4096
@@ -40,8 +40,9 @@ class VersionedDimension:
     key, which spreads the id's rows over many tasks and compares each with a few versions only.
     """
 
-    def __init__(self, versions: DataFrame):
+    def __init__(self, versions: DataFrame, plan: _JoinPlan | None = None):
         self.versions = versions
+        self._inherited_plan = plan
 
     def lookup(self, rows: DataFrame, natural_id: str, time: str, **fields: str) -> DataFrame:
         """Add fields of the versions that are valid at ``time``, each under its keyword.
@@ -63,6 +64,8 @@ class VersionedDimension:
             is_valid += f" AND {_slice(time)} = _slice"
         if self._plan.broadcast:
             versions = F.broadcast(versions)
+        else:
+            is_valid = f"{same_hash([natural_id], ['_id'])} AND {is_valid}"
         return rows.join(versions, F.expr(is_valid), "left").selectExpr(columns)
 
     def flattened(self) -> "VersionedDimension":
@@ -94,12 +97,13 @@ class VersionedDimension:
             F.col("start").alias("valid_from"),
             (F.col("next.start") - microsecond()).alias("valid_to"),
         )
-        flat = VersionedDimension(periods.where("valid_versions > 0"))
-        flat._plan = self._plan
-        return flat
+        return VersionedDimension(periods.where("valid_versions > 0"), self._plan)
 
     @cached_property
     def _plan(self) -> _JoinPlan:
+        return self._inherited_plan or self._measure()
+
+    def _measure(self) -> _JoinPlan:
         histories = (
             self.versions.where(is_usable_version())
             .groupBy(F.col("natural_id").alias("_sliced_id"))

@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds much of the data."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +16,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on equal values, null included, so that adaptive execution can split a hot key.
+def same_hash(left: Iterable[str], right: Iterable[str]) -> str:
+    """An extra join condition that lets adaptive execution split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
-    later relies on the join's partitioning. A lookup that was just aggregated by the same keys, or
+    later relies on the join's partitioning. A side that was just aggregated by the same keys, or
     an aggregate that follows, rules that out. Joining on a hash of the keys as well gives the join
     a partitioning of its own.
     """
+    return f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"
+
+
+def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on columns of equal name and type, null matching null, so that hot keys can be split."""
     renamed = {name: f"_lookup_{name}" for name in on}
-    same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
     same_values = [f"{name} <=> {other}" for name, other in renamed.items()]
-    condition = F.expr(" AND ".join([same_hash, *same_values]))
+    condition = F.expr(" AND ".join([same_hash(renamed, renamed.values()), *same_values]))
     joined = rows.join(lookup.withColumnsRenamed(renamed), condition, how)
     return joined.drop(*renamed.values())
 

@@ -1,14 +1,23 @@
-"""The last steps from a conformed row to a fact row: keys, audit columns and the change hash."""
+"""Fact rows: how conformed rows get their keys, audit columns and hash, and how they merge."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockmart.functions.changes import row_hash
 from stockmart.functions.times import NO_DATE, time_literal, time_text
+from stockmart.operators.merge import MergeSpec, collapse_versions, is_newer
 from stockmart.plans import feed
 from stockmart.plans.dimensions import Dimensions
 from stockmart.run import Run
-from stockmart.schemas import ROW_HASH, TRACKED
+from stockmart.schemas import FEED_NAME, FILE, INSERT_ONLY, ROW_HASH, STOCK_KEY, TRACKED
+from stockmart.sources.inputs import Inputs
+
+# The regular merge: any change of the hash overwrites, even with older values.
+WHEN_CHANGED = MergeSpec(STOCK_KEY, INSERT_ONLY, watched=ROW_HASH)
+# For files that are loaded out of order: only newer values overwrite.
+WHEN_NEWER = MergeSpec(STOCK_KEY, INSERT_ONLY, watched="updated_datetime", overwrites=is_newer)
 
 
 def add_row_hash(rows: DataFrame) -> DataFrame:
@@ -49,9 +58,23 @@ def from_feed(rows: DataFrame, dimensions: Dimensions, run: Run) -> DataFrame:
     return complete(feed.conform(rows), dimensions, run)
 
 
-def from_versions(rows: DataFrame, dimensions: Dimensions, run: Run) -> DataFrame:
-    """As ``from_feed``, but with exactly one fact row per stock key and file."""
-    return from_feed(feed.versions(rows), dimensions.unambiguous(), run)
+def from_files(
+    inputs: Inputs, files: Sequence[feed.FeedFile], run: Run, deduplicate: bool = False
+) -> DataFrame:
+    """The fact rows of the files' accepted rows.
+
+    ``deduplicate`` leaves one row per stock key and file, so that no merge can be refused.
+    """
+    rows = feed.in_files(feed.accepted(inputs.read(FEED_NAME), run.today), files)
+    dimensions = Dimensions.read(inputs)
+    if deduplicate:
+        return from_feed(feed.versions(rows), dimensions.unambiguous(), run)
+    return from_feed(rows, dimensions, run)
+
+
+def net_changes(versions: DataFrame) -> DataFrame:
+    """Deduplicated fact rows of any number of files, as one row per key for a single merge."""
+    return collapse_versions(versions, FILE, WHEN_CHANGED).drop("source_filedate")
 
 
 def for_export(rows: DataFrame, *more_times: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,8 @@ from stockmart.functions.times import time_literal
 from stockmart.operators.dedup import keep_greatest
 from stockmart.operators.skew import splittable_join
 from stockmart.plans.stock_key import with_stock_key
-from stockmart.schemas import FEED, FILE, RECORD, STOCK_KEY, column_span
+from stockmart.schemas import FEED, FILE, RECORD, STOCK_KEY, column_span, stock_schema
+from stockmart.sources.inputs import small_table
 
 # Upstream quality verdicts that let a row in, and how many full years back the loads reach.
 PASSING_VERDICTS = ["Yes", "Warn"]
@@ -54,11 +54,7 @@ class FeedFile(NamedTuple):
 
 def file_table(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     """The files as rows of ``batch_id`` and ``source_filedate``."""
-    batches = pa.array([file.batch_id for file in files], pa.int64())
-    times = pa.array([file.file_time for file in files], pa.timestamp("us"))
-    return spark.createDataFrame(
-        pa.table([batches, times], names=FILE), "batch_id bigint, source_filedate timestamp_ntz"
-    )
+    return small_table(spark, stock_schema(*FILE), files)
 
 
 def has_file() -> Column:

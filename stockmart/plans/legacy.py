@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockmart.functions.keys import UNKNOWN
 from stockmart.functions.parsing import parse_compact_date, parse_integer, whole_units
 from stockmart.operators.dedup import keep_greatest
+from stockmart.operators.skew import splittable_join
 from stockmart.plans.feed import within_lookback
 from stockmart.plans.stock_key import with_stock_key
 from stockmart.schemas import STOCK_KEY
@@ -44,8 +45,12 @@ def filter_lookback(legacy: DataFrame, today: date) -> DataFrame:
 
 def join_status_priority(legacy: DataFrame, statuses: DataFrame, how: str = "inner") -> DataFrame:
     """Add the listed ``status`` and its highest ``status_code``. No row is repeated."""
-    priorities = statuses.groupBy("status").agg(F.max("status_code").alias("status_code"))
-    return legacy.join(priorities, F.col("zstatus") == F.col("status"), how)
+    priorities = (
+        statuses.where(F.col("status").isNotNull())
+        .groupBy("status")
+        .agg(F.max("status_code").alias("status_code"), F.col("status").alias("zstatus"))
+    )
+    return splittable_join(legacy, priorities, ["zstatus"], how)
 
 
 def candidates(legacy: DataFrame, statuses: DataFrame, today: date) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockmart.loads.incremental import prepare_files
-from stockmart.loads.upsert import WHEN_CHANGED
 from stockmart.operators import merge
 from stockmart.plans import fact_rows, feed, legacy
 from stockmart.plans.dimensions import TIME_ROLES
-from stockmart.plans.fact_rows import for_export
+from stockmart.plans.fact_rows import WHEN_CHANGED, for_export
 from stockmart.schemas import FACT, FILE, ROW_HASH, STOCK_KEY
 from stockmart.snapshot import Snapshot
 from stockmart.sources.shared import checkpoint
@@ -83,14 +81,14 @@ def dedup_latest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the pending files will offer to the merge, each with its file time."""
     data = Snapshot(spark, data_dir)
-    incoming = prepare_files(data, data.pending_files(), data.run)
+    incoming = fact_rows.from_files(data, data.pending_files(), data.run)
     return for_export(incoming.select(*FACT.names, "source_filedate"))
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: what each pending file on its own would do to each of its stock keys."""
     data = Snapshot(spark, data_dir)
-    incoming = prepare_files(data, data.pending_files(), data.run)
+    incoming = fact_rows.from_files(data, data.pending_files(), data.run)
     return merge.classify_changes(fact_rows.add_row_hash(data.fact), incoming, FILE, WHEN_CHANGED)
 
 
@@ -113,10 +111,9 @@ def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backlog_merge(data: Snapshot) -> tuple[DataFrame, DataFrame, DataFrame]:
-    versions = prepare_files(data, data.pending_files(), data.run, deduplicate=True)
-    collapsed = merge.collapse_versions(versions, FILE, WHEN_CHANGED)
+    versions = fact_rows.from_files(data, data.pending_files(), data.run, deduplicate=True)
     stored = fact_rows.add_row_hash(data.fact)
-    incoming = checkpoint(collapsed.drop("source_filedate"))
+    incoming = checkpoint(fact_rows.net_changes(versions))
     return stored, incoming, checkpoint(merge.match_stored(stored, incoming, WHEN_CHANGED))
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.loads.incremental import prepare_files
 from stockmart.plans import fact_rows, feed, legacy
 from stockmart.quality import dimension_checks, fact_checks, feed_checks, legacy_checks, reconcile
 from stockmart.snapshot import Snapshot
@@ -75,7 +74,7 @@ def superseded_status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_blind_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending changes that the merge will miss, because its hash has no separator."""
     data = Snapshot(spark, data_dir)
-    incoming = prepare_files(data, data.pending_files(), data.run, deduplicate=True)
+    incoming = fact_rows.from_files(data, data.pending_files(), data.run, deduplicate=True)
     return fact_checks.changes_with_equal_hash(incoming, fact_rows.add_row_hash(data.fact))
 
 

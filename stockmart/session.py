@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A merge compiles more classes than the default cache holds, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +35,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             # A small table still has many days, and each file costs time: keep all cores writing.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            # The default grows with the heap, and every sort and broadcast takes at least one page.
+            "spark.buffer.pageSize": "2m",
             **(settings or {}),
         }
     )

@@ -1,8 +1,12 @@
 """Input tables, always read with their declared schemas."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stockmart import schemas
 
@@ -21,6 +25,12 @@ INPUT_SCHEMAS = {
 }
 
 
+def small_table(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows from Python. Sent through Arrow, they have a known size and start no workers."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, a single file or a folder of files."""

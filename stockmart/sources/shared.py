@@ -56,5 +56,6 @@ class Staging:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as read back."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # Dictionaries cost time to build, and make a copy look far smaller than its broadcast.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from stockmart.loads.upsert import WHEN_CHANGED, plan_upsert
-from stockmart.operators.merge import collapse_versions
+from stockmart.loads.upsert import plan_upsert
 from stockmart.operators.skew import splittable_join
 from stockmart.plans import fact_rows, feed
 from stockmart.plans.dimensions import Dimensions
-from stockmart.schemas import FILE, STOCK_KEY
+from stockmart.schemas import STOCK_KEY
 from stockmart.sources.shared import Staging
 from stockmart.streaming.job import StreamJob
 from stockmart.streaming.logs import VersionLog
@@ -37,7 +36,7 @@ class FactUpsert(StreamJob):
 
             dimensions = Dimensions.read(self.inputs).unambiguous()
             facts = fact_rows.from_feed(versions, dimensions, self.run)
-            incoming = staging.stage(collapse_versions(facts, FILE, WHEN_CHANGED))
+            incoming = staging.stage(fact_rows.net_changes(facts))
             plan_upsert(self.warehouse.fact, incoming, staging).write()
 
     def result(self) -> DataFrame:

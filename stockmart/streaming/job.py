@@ -1,5 +1,6 @@
 """What all streaming jobs share: where they checkpoint, and how they start and stop."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
 # A run that stops by itself may end before Spark's background task snapshots and closes the state.
 SINGLE_RUN_SETTINGS = {**STATE_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream into tables of a warehouse. A new instance resumes where the last one stopped."""
@@ -78,11 +81,12 @@ class StreamJob(ABC):
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in settings that the session lacks, for as long as a query needs to copy them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     session = local_session(
         cores=8,
         settings={
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # A zone with daylight saving, which must not show in any result.

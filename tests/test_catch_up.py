@@ -5,8 +5,8 @@ import pytest
 
 from stockmart.loads import queries
 from stockmart.loads.catch_up import CatchUpStopped, catch_up, find_backlog
-from stockmart.loads.upsert import WHEN_CHANGED
 from stockmart.plans import sql
+from stockmart.plans.fact_rows import WHEN_CHANGED
 from stockmart.quality.sql import RECONCILE_FEED_WITH_LEDGER
 from stockmart.run import Run
 from tests.merge_model import merge_rows

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockmart.inventory.queries import top_items_per_center
-from stockmart.loads.upsert import WHEN_CHANGED
 from stockmart.operators import merge
+from stockmart.operators.lookups import VersionedDimension
 from stockmart.operators.skew import with_group_summary
+from stockmart.plans.fact_rows import WHEN_CHANGED
 from stockmart.plans.queries import lookup_surrogate_keys, prepare_batch
 from stockmart.snapshot import Snapshot
 from stockmart.timeline.queries import stock_movements
@@ -74,6 +75,20 @@ def test_a_hot_stored_key_is_split_across_tasks(spark):
         assert "skew=true" in executed_plan(merge.match_stored(stored, incoming, spec))
 
 
+def test_a_hot_item_is_split_across_tasks(spark):
+    time = "TIMESTAMP_NTZ '2024-01-01'"
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "string(if(id < 200, id, 0)) AS item", f"{time} AS time", "hash(id) AS payload"
+    )
+    versions = spark.range(200).selectExpr(
+        "string(id) natural_id", "id surrogate_key", f"{time} valid_from", f"{time} valid_to"
+    )
+    with settings(spark, SMALL_SKEW_LIMITS):
+        for dimension in (VersionedDimension(versions), VersionedDimension(versions).flattened()):
+            found = dimension.lookup(rows, "item", "time", key="surrogate_key")
+            assert "skew=true" in executed_plan(found)
+
+
 def test_a_flood_of_identical_rows_is_split_across_tasks(spark):
     rows = spark.range(0, 400_000, 1, 8).selectExpr("if(id < 50, id, 0) AS key")
     with settings(spark, SMALL_SKEW_LIMITS):

@@ -1,5 +1,6 @@
 """Every named query that has a DuckDB statement beside it must return the same rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -18,10 +19,23 @@ def statement_for(query) -> str | None:
 STATED = {name: query for name, query in named_queries().items() if statement_for(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side: on small tables one leaves most cores idle."""
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, STATED[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_the_rows_of_its_statement(spark, data_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
+def test_query_returns_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_and_the_strict_catch_up_lack_a_statement():
