@@ -212,7 +212,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "files_per_merge", 1) > 1 and not options.deduplicate:
+        parser.error("--files-per-merge needs --deduplicate")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stockmart").setLevel(logging.INFO)
     try:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockmart.functions.keys import is_blank
 from stockmart.functions.numbers import all_measured, total
-from stockmart.plans.feed import MEASUREMENTS, passes_quality
+from stockmart.plans.feed import LOOKBACK_YEARS, MEASUREMENTS, passes_quality
 from stockmart.schemas import KNOWN_PARENT_TYPES, KNOWN_STATUSES
 from stockmart.sources.shared import checkpoint
 
@@ -26,12 +26,15 @@ def label() -> Column:
 
 def symptoms() -> dict[str, Column]:
     """What can be wrong with a feed row, as 0 or 1. None of it looks at the verdict."""
-    qty, updated, delivered = F.col("qty"), F.col("updatetime"), F.col("source_filedate")
+    qty, received = F.col("qty"), F.col("origqty")
+    updated, delivered = F.col("updatetime"), F.col("source_filedate")
     checks = {
         "no_quantity": qty.isNull(),
         "negative_quantity": qty < 0,
-        "more_than_received": qty > F.col("origqty"),
-        "far_more_than_received": qty / 10 > F.nullif(F.col("origqty"), F.lit(0)),
+        "no_receipt": received.isNull() | (received == 0),
+        "more_than_received": qty > received,
+        "far_more_than_received": qty / 10 > received,
+        "more_than_picks_leave": qty > F.try_subtract(received, "pickqty"),
         "thousands_of_units": qty >= 2000,
         "over_allocated": F.col("allocqty") > qty,
         "no_center": is_blank(F.col("dc_identifier")),
@@ -45,6 +48,7 @@ def symptoms() -> dict[str, Column]:
         "updated_after_delivery": updated > delivered,
         "a_day_late": updated < delivered - F.lit(timedelta(days=1)),
         "a_week_late": updated < delivered - F.lit(timedelta(weeks=1)),
+        "before_the_lookback": F.year(updated) < F.year(delivered) - LOOKBACK_YEARS,
         "picked_after_update": F.col("lastpicktime") > updated,
         "expired": F.col("expirationdate") < updated,
     }

@@ -37,7 +37,7 @@ class CatchUpStopped(LoadRefused):
     """A file was refused. The merges before it are ``done`` and logged; no later file was tried."""
 
     def __init__(self, file: FeedFile, done: Sequence[Merged], reason: LoadRefused):
-        super().__init__(f"batch {file.batch_id} of {file.file_time} was refused: {reason}")
+        super().__init__(f"{file} was refused: {reason}")
         self.file = file
         self.done = done
 

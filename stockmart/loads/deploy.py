@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stockmart.control.dependencies import register
+from stockmart.errors import LoadRefused
 from stockmart.plans.fact_rows import add_row_hash
 from stockmart.schemas import FACT_NAME, FEED_NAME
 from stockmart.sources.warehouse import Warehouse
@@ -14,6 +15,12 @@ def set_up(warehouse: Warehouse) -> str:
     return warehouse.publish_view()
 
 
+def require_unused(warehouse: Warehouse) -> None:
+    """Refuse a warehouse whose ledger has rows, which would not describe a fact from elsewhere."""
+    if not warehouse.ledger.read().isEmpty():
+        raise LoadRefused(f"{warehouse.root} is in use; choose a new warehouse")
+
+
 def move_in(
     warehouse: Warehouse,
     fact: DataFrame,
@@ -24,12 +31,14 @@ def move_in(
     """Store tables that were exported elsewhere.
 
     Engines print numbers and times differently, so the fact's hashes are computed anew. Otherwise
-    the next load would take every row that it meets for changed.
+    the next load would take every row that it meets for changed. The ledger is written last, so a
+    move that fails can be repeated.
     """
+    require_unused(warehouse)
     warehouse.fact.replace(add_row_hash(fact))
-    if ledger is not None:
-        warehouse.ledger.append(ledger)
     if dependencies is not None:
         warehouse.dependencies.append(dependencies)
     if daily_counts is not None:
         warehouse.daily_counts.replace(daily_counts)
+    if ledger is not None:
+        warehouse.ledger.append(ledger)

@@ -51,6 +51,9 @@ class FeedFile(NamedTuple):
     batch_id: int
     file_time: datetime
 
+    def __str__(self) -> str:
+        return f"batch {self.batch_id} of {self.file_time}"
+
 
 def file_table(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     """The files as rows of ``batch_id`` and ``source_filedate``."""

@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    target, system = hadoop_path(spark, path)
+    system.mkdirs(target)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     target, system = hadoop_path(spark, path)

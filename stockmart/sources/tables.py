@@ -64,6 +64,7 @@ class Table:
 
     def _declare(self, partition_ddl: str) -> None:
         was_stored = files.exists(self.spark, self.path)
+        files.make_folder(self.spark, self.path)
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_ddl})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "

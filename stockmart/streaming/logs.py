@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -15,6 +15,11 @@ MICRO_BATCH = "micro_batch"
 WITHDRAWN = "withdrawn"
 
 
+def _written_before(micro_batch: int) -> Column:
+    # A constant lets Spark drop all joins with the log from the first, and largest, micro-batch.
+    return F.col(MICRO_BATCH) < micro_batch if micro_batch else F.lit(False)
+
+
 class BatchLog(Table):
     """Rows by the micro-batch that wrote them."""
 
@@ -29,7 +34,7 @@ class BatchLog(Table):
 
     def before(self, micro_batch: int) -> DataFrame:
         """The rows of earlier micro-batches, without any from a failed attempt at this one."""
-        return self._read_where(F.col(MICRO_BATCH) < micro_batch)
+        return self._read_where(_written_before(micro_batch))
 
 
 class VersionLog(BatchLog):
@@ -72,7 +77,7 @@ class RevisionLog(BatchLog):
 
     def standing_for(self, groups: DataFrame, micro_batch: int) -> DataFrame:
         """The rows that were current before the micro-batch and agree with a row of ``groups``."""
-        earlier = self.spark.table(self.name).where(F.col(MICRO_BATCH) < micro_batch)
+        earlier = self.spark.table(self.name).where(_written_before(micro_batch))
         entries = splittable_join(earlier, groups.distinct(), groups.columns, "left_semi")
         return self._standing(entries)
 

@@ -30,6 +30,7 @@ def load(data, target) -> list[str]:
 def test_a_migrated_warehouse_can_be_run_by_commands(data, warehouse, target, load, caplog):
     assert main(["setup", *target]) == 0
     assert main(["move-in", *target, "--inputs", data.folder]) == 0
+    assert main(["move-in", *target, "--inputs", data.folder]) == 1
     assert main(["catch-up", *load]) == 1
     assert "batch 4 of 2024-01-31 04:00:00 was refused" in caplog.text
 
@@ -49,6 +50,12 @@ def test_history_and_a_single_file_can_be_loaded_on_demand(warehouse, load):
     assert tuples(warehouse.fact.read(), "source_system_name", "batch_id") == {("HANA", 3): 1}
 
 
+def test_sharing_merges_without_deduplication_is_a_usage_error(load, capsys):
+    with pytest.raises(SystemExit):
+        main(["catch-up", *load, "--files-per-merge", "5"])
+    assert "needs --deduplicate" in capsys.readouterr().err
+
+
 def test_a_stream_stops_once_it_has_caught_up(spark, warehouse, load):
     assert main(["stream", "distinct_states", *load]) == 0
     assert spark.table(f"{warehouse.database}.distinct_states").count() == 4
