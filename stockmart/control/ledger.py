@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart.functions.times import time_literal
-from stockmart.plans.feed import FeedFile, file_table
+from stockmart.plans.feed import FeedFile, file_table, list_files
 from stockmart.schemas import FACT_NAME, FEED_NAME, FILE
 from stockmart.sources.tables import PlainTable
 
@@ -21,7 +21,7 @@ LOADED, PENDING, SKIPPED = "loaded", "pending", "skipped"
 def files_of(ledger: DataFrame, process: str) -> list[FeedFile]:
     """The files that a process has recorded, in load order."""
     recorded = ledger.where(F.col("process") == process).select("batch_id", "data_datetime")
-    return _in_load_order(recorded.distinct())
+    return list_files(recorded)
 
 
 def file_states(ledger: DataFrame, upstream: str = FEED_NAME) -> DataFrame:
@@ -44,7 +44,7 @@ def file_states(ledger: DataFrame, upstream: str = FEED_NAME) -> DataFrame:
 def files_in_state(ledger: DataFrame, *states: str, upstream: str = FEED_NAME) -> list[FeedFile]:
     """The files whose state is one of those given, in load order."""
     chosen = file_states(ledger, upstream).where(F.col("state").isin(*states))
-    return _in_load_order(chosen.select(FILE))
+    return list_files(chosen.select(FILE))
 
 
 def audit_rows(
@@ -69,7 +69,3 @@ def append_audit(
     The rows go into one Parquet file. If only some of them appeared, the mark could pass the rest.
     """
     ledger.append(audit_rows(ledger.spark, files, started, ended).coalesce(1))
-
-
-def _in_load_order(files: DataFrame) -> list[FeedFile]:
-    return sorted(FeedFile(*row) for row in files.collect())

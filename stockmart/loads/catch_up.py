@@ -1,12 +1,13 @@
 """The hourly job: find the files that the ledger has announced, load them and log them.
 
 A merge and its ledger row are separate writes, in that order. A run that stops between the two
-leaves the file pending, and the next run merges it again, which changes nothing.
+leaves the file pending, and the next run merges it again. That changes nothing if the file is
+deduplicated or has one row per key. A file that inserted differing rows for a key is then refused.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from stockmart.loads.upsert import plan_upsert
 from stockmart.plans import fact_rows, feed
 from stockmart.plans.feed import FeedFile
 from stockmart.run import Run
-from stockmart.schemas import FACT_NAME
+from stockmart.schemas import FACT_NAME, FILE
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.shared import Staging
 from stockmart.sources.warehouse import Warehouse
@@ -81,10 +82,13 @@ def catch_up(
 
     with Staging(warehouse.spark) as staging:
         prepared = staging.stage(fact_rows.from_files(inputs, backlog, run, deduplicate))
-        for files in batched(backlog, files_per_merge):
+        with_rows = set(feed.list_files(prepared.select(FILE)))
+        for files in _groups(backlog, with_rows, files_per_merge):
             started = run.clock()
+            merged = Merged(files, inserted=0, updated=0)
             try:
-                merged = _merge_files(warehouse, prepared, files, staging)
+                if files[0] in with_rows:
+                    merged = _merge_files(warehouse, prepared, files, staging)
             except LoadRefused as refusal:
                 raise CatchUpStopped(files[0], done, refusal) from refusal
             if after_merge:
@@ -97,6 +101,14 @@ def catch_up(
     return done
 
 
+def _groups(
+    backlog: Sequence[FeedFile], with_rows: set[FeedFile], size: int
+) -> Iterator[Sequence[FeedFile]]:
+    """The backlog in order. A stretch of files without rows needs no merge and stays whole."""
+    for has_rows, stretch in groupby(backlog, key=lambda file: file in with_rows):
+        yield from batched(stretch, size if has_rows else len(backlog))
+
+
 def _merge_files(
     warehouse: Warehouse, prepared: DataFrame, files: Sequence[FeedFile], staging: Staging
 ) -> Merged:

@@ -29,7 +29,7 @@ def catch_up_with_report(warehouse: Warehouse, inputs: Inputs, run: Run) -> Data
     except CatchUpStopped as stop:
         done = stop.done
 
-    loaded = [("loaded", merged.inserted, merged.updated) for merged in done]
+    loaded = [("loaded", merged.inserted, merged.updated) for merged in done for _ in merged.files]
     outcomes = chain(loaded, [("refused", 0, 0)], repeat(("not_reached", 0, 0)))
     account = []
     for ordinal, file, (outcome, inserted, updated) in zip(count(1), backlog, outcomes):

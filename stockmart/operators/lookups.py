@@ -1,6 +1,7 @@
 """Surrogate-key lookups: in versioned dimensions, and in calendars and clocks."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
@@ -11,8 +12,8 @@ from stockmart.functions.times import microsecond, second_of_day
 from stockmart.operators.runs import collapse_runs
 from stockmart.operators.skew import broadcast_limit, same_hash
 
-VERSIONS_PER_SLICE = 16
-MAX_SLICES_PER_ID = 4096
+# More slices mean fewer comparisons for each row, but more pieces of each long version.
+_SLICES = "least(count(*) DIV 16, floor(4 * sqrt(count(*))))"
 # Bounds the broadcast of slice grids. Further ids are joined unsliced, with the same result.
 MAX_SLICED_IDS = 100_000
 # What a version takes in memory apart from the text of its id.
@@ -49,24 +50,8 @@ class VersionedDimension:
 
         A row is repeated for each valid version, and gets nulls if there is none.
         """
-        columns = [*rows.columns, *fields]
-        versions = self.versions.where(is_usable_version()).selectExpr(
-            "natural_id AS _id",
-            "valid_from AS _from",
-            "valid_to AS _to",
-            *[f"{field} AS {name}" for name, field in fields.items()],
-        )
-        is_valid = f"{natural_id} = _id AND {time} BETWEEN _from AND _to"
-        if self._plan.grids is not None:
-            slices = f"explode(sequence({_slice('_from')}, {_slice('_to')})) AS _slice"
-            versions = self._with_grid(versions, "_id").selectExpr(*versions.columns, slices)
-            rows = self._with_grid(rows, natural_id)
-            is_valid += f" AND {_slice(time)} = _slice"
-        if self._plan.broadcast:
-            versions = F.broadcast(versions)
-        else:
-            is_valid = f"{same_hash([natural_id], ['_id'])} AND {is_valid}"
-        return rows.join(versions, F.expr(is_valid), "left").selectExpr(columns)
+        joined = self._join(rows, natural_id, time, self._pieces(**fields))
+        return joined.selectExpr(*rows.columns, *fields)
 
     def flattened(self) -> "VersionedDimension":
         """The same history as periods that never overlap, so that a lookup repeats no row.
@@ -78,16 +63,21 @@ class VersionedDimension:
         points = self.versions.where(is_usable_version()).select(
             "natural_id", F.explode(turns).alias("turn")
         )
+        pieces = self._pieces(surrogate_key="surrogate_key", valid_versions="1")
+        combined = [
+            F.max("surrogate_key").alias("surrogate_key"),
+            F.sum("valid_versions").alias("valid_versions"),
+        ]
         if self._plan.grids is None:
             # No id has a long history, so one shuffle by id can serve all the steps below.
             points = points.repartition("natural_id")
+        else:
+            # All versions that span a whole slice become one row, however many never close.
+            pieces = pieces.groupBy("_id", "_slice", "_from", "_to").agg(*combined)
         valid_at_points = (
-            self.lookup(points.distinct(), "natural_id", "turn", candidate="surrogate_key")
+            self._join(points.distinct(), "natural_id", "turn", pieces)
             .groupBy("natural_id", "turn")
-            .agg(
-                F.max("candidate").alias("surrogate_key"),
-                F.count("candidate").alias("valid_versions"),
-            )
+            .agg(*combined)
         )
         periods = collapse_runs(
             valid_at_points, ["natural_id"], "turn", ["surrogate_key", "valid_versions"]
@@ -99,6 +89,40 @@ class VersionedDimension:
         )
         return VersionedDimension(periods.where("valid_versions > 0"), self._plan)
 
+    def _pieces(self, **fields: str) -> DataFrame:
+        """The usable versions, cut into slices if need be. A piece is open where it was cut."""
+        pieces = self.versions.where(is_usable_version()).selectExpr(
+            "natural_id AS _id",
+            "valid_from AS _from",
+            "valid_to AS _to",
+            *[f"{field} AS {name}" for name, field in fields.items()],
+        )
+        if self._plan.grids is None:
+            return pieces
+        return (
+            self._with_grid(pieces, "_id")
+            .selectExpr("*", f"{_slice('_from')} AS _first", f"{_slice('_to')} AS _last")
+            .withColumn("_slice", F.explode(F.sequence("_first", "_last")))
+            .selectExpr(
+                "_id",
+                "_slice",
+                f"if(_slice = _first, _from, TIMESTAMP_NTZ '{datetime.min}') AS _from",
+                f"if(_slice = _last, _to, TIMESTAMP_NTZ '{datetime.max}') AS _to",
+                *fields,
+            )
+        )
+
+    def _join(self, rows: DataFrame, natural_id: str, time: str, pieces: DataFrame) -> DataFrame:
+        is_valid = f"{natural_id} = _id AND {time} BETWEEN _from AND _to"
+        if self._plan.grids is not None:
+            rows = self._with_grid(rows, natural_id)
+            is_valid += f" AND {_slice(time)} = _slice"
+        if self._plan.broadcast:
+            pieces = F.broadcast(pieces)
+        else:
+            is_valid = f"{same_hash([natural_id], ['_id'])} AND {is_valid}"
+        return rows.join(pieces, F.expr(is_valid), "left")
+
     @cached_property
     def _plan(self) -> _JoinPlan:
         return self._inherited_plan or self._measure()
@@ -108,7 +132,7 @@ class VersionedDimension:
             self.versions.where(is_usable_version())
             .groupBy(F.col("natural_id").alias("_sliced_id"))
             .agg(
-                F.expr(f"least(count(*) DIV {VERSIONS_PER_SLICE}, {MAX_SLICES_PER_ID}) AS _slices"),
+                F.expr(f"{_SLICES} AS _slices"),
                 F.expr("min(valid_to) AS _origin"),
                 F.expr("greatest(max(valid_from) - min(valid_to), INTERVAL 1 SECOND) AS _span"),
                 F.expr(f"sum(octet_length(natural_id) + {_BYTES_PER_VERSION}) AS _bytes"),

@@ -29,6 +29,9 @@ def same_hash(left: Iterable[str], right: Iterable[str]) -> str:
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of equal name and type, null matching null, so that hot keys can be split."""
+    left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(left_types[name] != right_types[name] for name in on):
+        raise TypeError(f"equal values of different types hash differently; cast {list(on)} first")
     renamed = {name: f"_lookup_{name}" for name in on}
     same_values = [f"{name} <=> {other}" for name, other in renamed.items()]
     condition = F.expr(" AND ".join([same_hash(renamed, renamed.values()), *same_values]))

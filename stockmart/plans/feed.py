@@ -60,6 +60,11 @@ def file_table(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     return small_table(spark, stock_schema(*FILE), files)
 
 
+def list_files(pairs: DataFrame) -> list[FeedFile]:
+    """The distinct files among rows of a batch id and a file time, in load order."""
+    return sorted(FeedFile(*row) for row in pairs.distinct().collect())
+
+
 def has_file() -> Column:
     return F.col("batch_id").isNotNull() & F.col("source_filedate").isNotNull()
 

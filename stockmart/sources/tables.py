@@ -52,8 +52,12 @@ class Table:
         self.name = name
         self.path = path
         self.schema = schema
+        self._description = f"Kept by stockmart in {path}"
         if not spark.catalog.tableExists(name):
             self._declare(partition_ddl)
+        elif spark.catalog.getTable(name).description != self._description:
+            # Overwriting some partitions of a table that was declared otherwise would empty it.
+            raise ValueError(f"{name} exists, but is not the table in {path}")
 
     def read(self) -> DataFrame:
         """All rows, without the column that the table is stored by."""
@@ -68,7 +72,8 @@ class Table:
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_ddl})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"{layout if partition_ddl else ''} LOCATION {sql_text(self.path)}"
+            f"{layout if partition_ddl else ''} LOCATION {sql_text(self.path)} "
+            f"COMMENT {sql_text(self._description)}"
         )
         if was_stored and partition_ddl:
             self._recover_partitions()
@@ -93,15 +98,16 @@ class Table:
 
 
 class PlainTable(Table):
-    """A table without partitions."""
+    """An append-only table without partitions."""
+
+    def read(self) -> DataFrame:
+        """All rows, including those that other applications have appended since the last read."""
+        self.spark.catalog.refreshTable(self.name)
+        return super().read()
 
     def append(self, rows: DataFrame) -> None:
         self._insert(self._checked(rows), overwrite=False)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the table. A failure leaves it empty, so use this for derived data only."""
-        self._insert(self._checked(rows), overwrite=True)
-
 
 class DatedTable(Table):
     """A table stored by the day, month or year of one of its columns.

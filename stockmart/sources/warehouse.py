@@ -2,6 +2,7 @@
 
 import hashlib
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from stockmart.sources.tables import DatedTable, PlainTable, Table, sql_text
 
 FACT_VIEW = "v_fact_stock"
 
+AnyTable = TypeVar("AnyTable", bound=Table)
+
 
 class Warehouse:
     """The fact, its control tables and derived tables, each in a folder under ``root``.
@@ -33,7 +36,7 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, fresh_folder(spark, "warehouse"))
 
-    def table[T: Table](self, kind: type[T], name: str, schema: StructType, **layout) -> T:
+    def table(self, kind: type[AnyTable], name: str, schema: StructType, **layout) -> AnyTable:
         """Open a table of this warehouse, declaring it on first use."""
         return kind(self.spark, f"{self.database}.{name}", f"{self.root}/{name}", schema, **layout)
 
@@ -57,11 +60,17 @@ class Warehouse:
             DatedTable, "daily_tracker", schemas.DAILY_COUNTS, dated_by="count_day", period="month"
         )
 
-    def save(self, name: str, rows: DataFrame, **layout) -> DataFrame:
-        """Store derived rows as a table, dated if a layout is given, and return them as stored."""
-        kind = DatedTable if layout else PlainTable
-        table = self.table(kind, name, rows.schema.toNullable(), **layout)
-        table.replace(rows)
+    def save(self, name: str, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
+        """Store derived rows as a new table, by day if they are dated, and read them back."""
+        if files.exists(self.spark, f"{self.root}/{name}"):
+            raise ValueError(f"{self.root} already has a table {name}")
+        schema = rows.schema.toNullable()
+        if dated_by:
+            table = self.table(DatedTable, name, schema, dated_by=dated_by)
+            table.rewrite(rows)
+        else:
+            table = self.table(PlainTable, name, schema)
+            table.append(rows)
         return table.read()
 
     def publish_view(self) -> str:

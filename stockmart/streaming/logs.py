@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from stockmart.operators.dedup import keep_greatest
 from stockmart.operators.skew import splittable_join
 from stockmart.schemas import FILE, STOCK_KEY
 from stockmart.sources.tables import Table
@@ -61,7 +60,10 @@ class VersionLog(BatchLog):
 
 
 class RevisionLog(BatchLog):
-    """A keyed result that late rows can revise. A micro-batch writes only what it changes."""
+    """A keyed result that late rows can revise. A micro-batch writes only what it changes.
+
+    Consumers read the view ``<name>_current``: the latest row of each key, unless it was withdrawn.
+    """
 
     def __init__(
         self, spark: SparkSession, name: str, path: str, schema: StructType, keys: Sequence[str]
@@ -70,16 +72,16 @@ class RevisionLog(BatchLog):
         self.columns = schema.names
         with_flag = StructType([*schema, StructField(WITHDRAWN, BooleanType())])
         super().__init__(spark, name, path, with_flag)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name}_current AS {self._standing_in(name)}")
 
     def current(self) -> DataFrame:
-        """The latest row of each key, unless it was withdrawn."""
-        return self._standing(self.spark.table(self.name))
+        return self.spark.table(f"{self.name}_current")
 
     def standing_for(self, groups: DataFrame, micro_batch: int) -> DataFrame:
         """The rows that were current before the micro-batch and agree with a row of ``groups``."""
         earlier = self.spark.table(self.name).where(_written_before(micro_batch))
         entries = splittable_join(earlier, groups.distinct(), groups.columns, "left_semi")
-        return self._standing(entries)
+        return self.spark.sql(self._standing_in("{entries}"), entries=entries)
 
     def revise(self, standing: DataFrame, revised: DataFrame, micro_batch: int) -> None:
         """Log what is new or different in ``revised``, and withdraw the rows that it lacks."""
@@ -92,6 +94,10 @@ class RevisionLog(BatchLog):
         )
         self.append(changes.select("row.*", WITHDRAWN), micro_batch)
 
-    def _standing(self, entries: DataFrame) -> DataFrame:
-        latest = keep_greatest(entries, self.keys, [MICRO_BATCH])
-        return latest.where(~F.col(WITHDRAWN)).select(self.columns)
+    def _standing_in(self, entries: str) -> str:
+        newest_first = f"PARTITION BY {', '.join(self.keys)} ORDER BY {MICRO_BATCH} DESC"
+        return f"""
+            SELECT {", ".join(self.columns)}
+            FROM (SELECT *, row_number() OVER ({newest_first}) AS place FROM {entries})
+            WHERE place = 1 AND NOT {WITHDRAWN}
+        """

@@ -16,6 +16,7 @@ from tests.support import (
     fact_row,
     feed_row,
     file_time,
+    frame,
     ledger_row,
     records,
     reopened,
@@ -128,6 +129,25 @@ def test_a_stop_before_the_ledger_row_is_repaired_by_the_next_run(snapshot_of):
     assert catch_up(warehouse, data, RUN) == []
 
 
+def test_files_whose_rows_were_purged_are_logged_together(snapshot_of):
+    data = snapshot_of(
+        raw_stock=[feed_row(4)],
+        process_tracker=announced(1, 2, 3, 4),
+        process_dependencies=UPSTREAM,
+    )
+    warehouse = data.restore()
+    merges = catch_up(warehouse, data, RUN)
+    assert [(len(merged.files), merged.inserted) for merged in merges] == [(3, 0), (1, 1)]
+    assert [entry["batch_id"] for entry in logged(warehouse)] == [1, 2, 3, 4]
+
+
+def test_a_long_lived_session_sees_what_other_applications_announce(spark, snapshot_of):
+    warehouse = snapshot_of(process_dependencies=UPSTREAM).restore()
+    assert find_backlog(warehouse) == []
+    reopened(warehouse).ledger.append(frame(spark, warehouse.ledger.schema, announced(1)))
+    assert find_backlog(warehouse) == [(1, file_time(1))]
+
+
 @pytest.mark.parametrize(
     "lists, loaded, include_skipped, backlog",
     [

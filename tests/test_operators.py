@@ -47,6 +47,11 @@ def test_splittable_join_matches_null_with_null(spark):
     assert tuples(joined) == Counter([("x", None, 1), (None, "x", None), ("x", "", None)])
 
 
+def test_splittable_join_rejects_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="cast"):
+        splittable_join(spark.range(1), frame(spark, "id int", [(0,)]), ["id"], "inner")
+
+
 def test_group_summary_reaches_every_row_once(spark):
     rows = [("hot", n % 700) for n in range(3000)] + [(None, 1), (None, 1), ("single", 5)]
     table = frame(spark, "key string, value bigint", rows)

@@ -115,6 +115,13 @@ def test_a_root_with_quotes_and_spaces_works(spark, tmp_path):
     assert reopened(warehouse).fact.read().count() == 1
 
 
+def test_tables_of_others_are_never_written_over(spark, warehouse, fact, tmp_path):
+    with pytest.raises(ValueError, match="is not the table in"):
+        deploy.set_up(Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database))
+    with pytest.raises(ValueError, match="already has a table"):
+        warehouse.save("fact_stock", spark.range(1))
+
+
 def test_staging_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
