@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockmart.functions.times import microsecond, second_of_day
@@ -18,6 +18,7 @@ _SLICES = "least(count(*) DIV 16, floor(4 * sqrt(count(*))))"
 MAX_SLICED_IDS = 100_000
 # What a version takes in memory apart from the text of its id.
 _BYTES_PER_VERSION = 40
+_STATE = ["surrogate_key", "valid_versions"]
 
 
 def is_usable_version() -> Column:
@@ -64,30 +65,27 @@ class VersionedDimension:
             "natural_id", F.explode(turns).alias("turn")
         )
         pieces = self._pieces(surrogate_key="surrogate_key", valid_versions="1")
-        combined = [
-            F.max("surrogate_key").alias("surrogate_key"),
-            F.sum("valid_versions").alias("valid_versions"),
-        ]
         if self._plan.grids is None:
-            # No id has a long history, so one shuffle by id can serve all the steps below.
-            points = points.repartition("natural_id")
+            # No id has a long history, so one shuffle by id serves all steps.
+            states = self._states_at(points.repartition("natural_id"), pieces)
+            next_turn = F.lead("turn").over(Window.partitionBy("natural_id").orderBy("turn"))
+            periods = states.withColumn("next_turn", next_turn)
         else:
             # All versions that span a whole slice become one row, however many never close.
-            pieces = pieces.groupBy("_id", "_slice", "_from", "_to").agg(*combined)
-        valid_at_points = (
-            self._join(points.distinct(), "natural_id", "turn", pieces)
-            .groupBy("natural_id", "turn")
-            .agg(*combined)
-        )
-        periods = collapse_runs(
-            valid_at_points, ["natural_id"], "turn", ["surrogate_key", "valid_versions"]
-        ).select(
+            pieces = _combine(pieces, "_id", "_slice", "_from", "_to")
+            runs = collapse_runs(self._states_at(points, pieces), ["natural_id"], "turn", _STATE)
+            periods = runs.selectExpr("natural_id", "state.*", "start turn", "next.start next_turn")
+        flat = periods.where("valid_versions > 0").select(
             "natural_id",
-            "state.*",
-            F.col("start").alias("valid_from"),
-            (F.col("next.start") - microsecond()).alias("valid_to"),
+            *_STATE,
+            F.col("turn").alias("valid_from"),
+            (F.col("next_turn") - microsecond()).alias("valid_to"),
         )
-        return VersionedDimension(periods.where("valid_versions > 0"), self._plan)
+        return VersionedDimension(flat, self._plan)
+
+    def _states_at(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
+        valid = self._join(points.distinct(), "natural_id", "turn", pieces)
+        return _combine(valid, "natural_id", "turn")
 
     def _pieces(self, **fields: str) -> DataFrame:
         """The usable versions, cut into slices if need be. A piece is open where it was cut."""
@@ -138,7 +136,7 @@ class VersionedDimension:
                 F.expr(f"sum(octet_length(natural_id) + {_BYTES_PER_VERSION}) AS _bytes"),
             )
         )
-        # An upper bound: a version may reach into every slice, and flattening may cut it in two.
+        # An upper bound: a version may reach into every slice, and flattening may double the rows.
         size, most_slices = histories.selectExpr(
             "coalesce(sum(_bytes * (_slices + 2)), 0)", "coalesce(max(_slices), 0)"
         ).first()
@@ -153,6 +151,13 @@ class VersionedDimension:
         return rows.join(grids, F.expr(f"{natural_id} = _sliced_id"), "left")
 
 
+def _combine(pieces: DataFrame, *keys: str) -> DataFrame:
+    return pieces.groupBy(*keys).agg(
+        F.max("surrogate_key").alias("surrogate_key"),
+        F.sum("valid_versions").alias("valid_versions"),
+    )
+
+
 def _slice(time: str) -> str:
     bucket = f"width_bucket({time} - _origin, INTERVAL 0 SECONDS, _span, _slices)"
     return f"if(_sliced_id IS NULL, 0, {bucket})"

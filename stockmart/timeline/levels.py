@@ -43,6 +43,23 @@ def movements(accepted: DataFrame) -> DataFrame:
     )
 
 
+def cover(available: DataFrame, moves: DataFrame, today: date, days: int = 28) -> DataFrame:
+    """How many days each centre's available units of an item last at their recent rate of outflow.
+
+    ``days_of_cover`` is null for an item that has not moved out, and 0 if nothing is available.
+    """
+    recent = F.datediff(date_literal(today), "movement_day").between(1, days)
+    outflow = moves.where(recent).groupBy(CENTER, "item_id").agg(total("units_out").alias("out"))
+    daily_outflow = F.coalesce("out", F.lit(0)) / days
+    return available.join(outflow, [CENTER, "item_id"], "left").select(
+        CENTER,
+        "item_id",
+        "available_qty",
+        daily_outflow.alias("daily_outflow"),
+        F.try_divide(F.greatest("available_qty", F.lit(0)), daily_outflow).alias("days_of_cover"),
+    )
+
+
 def closing_stock(accepted: DataFrame, first: date, last: date) -> DataFrame:
     """Records and units per centre and status at the end of each day from ``first`` to ``last``.
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockmart.inventory.holdings import availability
 from stockmart.snapshot import Snapshot
 from stockmart.sources.warehouse import Warehouse
 from stockmart.timeline import deliveries, levels, statuses
@@ -39,6 +40,12 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.movements(Snapshot(spark, data_dir).accepted)
 
 
+def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each centre's available stock of an item lasts, at the last four weeks' outflow."""
+    data = Snapshot(spark, data_dir)
+    return levels.cover(availability(data.fact), levels.movements(data.accepted), data.today)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stock moves between statuses in each centre, and how long it stays before moving."""
     return statuses.transitions(Snapshot(spark, data_dir).accepted)

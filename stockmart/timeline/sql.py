@@ -1,5 +1,6 @@
 """The feed's history in plain DuckDB SQL, for the tests to compare with."""
 
+from stockmart.inventory.sql import ITEM_AVAILABILITY
 from stockmart.plans.sql import ACCEPTED, KEY, READINGS, RECORD, VERSIONS
 from stockmart.schemas import FEED_PAYLOAD
 
@@ -67,6 +68,17 @@ SELECT distribution_center_id, item_id, updatetime::DATE AS movement_day, count(
 FROM steps WHERE step != 0 GROUP BY 1, 2, 3
 """
 
+DAYS_OF_COVER = f"""
+WITH recent AS (
+    FROM ({STOCK_MOVEMENTS}) WHERE movement_day BETWEEN DATE '2024-01-04' AND DATE '2024-01-31'
+)
+SELECT distribution_center_id, item_id, available_qty,
+    coalesce(sum(units_out), 0) / 28 AS daily_outflow,
+    greatest(available_qty, 0) / nullif(daily_outflow, 0) AS days_of_cover
+FROM ({ITEM_AVAILABILITY}) LEFT JOIN recent USING (distribution_center_id, item_id)
+GROUP BY 1, 2, 3
+"""
+
 STATUS_TRANSITIONS = f"""
 WITH {READINGS}, stays AS (
     SELECT * FROM readings {_IN_TIME_ORDER}
