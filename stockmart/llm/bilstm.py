@@ -116,7 +116,8 @@ def train(
     model = BiLSTM.initial(sequences[0][0].shape[1], random)
     mean, square = dict.fromkeys(model.weights, 0.0), dict.fromkeys(model.weights, 0.0)
     for step in range(1, steps + 1):
-        features, labels = zip(*(sequences[at] for at in random.integers(len(sequences), size=batch)))
+        drawn = random.integers(len(sequences), size=batch)
+        features, labels = zip(*(sequences[index] for index in drawn))
         found = model.gradients(np.vstack(features), [*map(len, labels)], np.concatenate(labels))
         rate = 0.02 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for name, gradient in found.items():

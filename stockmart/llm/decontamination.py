@@ -34,7 +34,7 @@ def find_contamination(
     text: str = "text",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_words``, the positions of its ``hit_words`` and their ``items``.
+    """For every row: ``doc_id``, ``n_words``, the positions of ``hit_words`` and the ``items``.
 
     ``benchmark`` has ``item_id`` and ``text``. Its windows are measured and broadcast if they fit
     ``broadcast_bytes``, so that only hits are shuffled. A larger one is joined by shuffle.
@@ -84,8 +84,8 @@ def remove_contaminated_spans(
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:

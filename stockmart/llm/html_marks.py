@@ -47,7 +47,8 @@ def _attribute_marks(attributes: str) -> list[str]:
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            marks += [f".{word.lower()}" for word in _NAME_PART.findall(_LAYOUT_CLASS.sub("", value))]
+            words = _NAME_PART.findall(_LAYOUT_CLASS.sub("", value))
+            marks += [f".{word.lower()}" for word in words]
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             marks.append(".hidden")
     return marks

@@ -49,7 +49,7 @@ def similarity_classes(
     text: str = "text",
     tile: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles`` and the least id that links reach, ``component_id``.
+    """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id linked to it.
 
     Two rows link if their shingle sets have a Jaccard similarity of at least ``similarity``. Texts
     count whole; null, empty and blank ones have no shingles and link with nothing. Repeated rows
@@ -130,7 +130,7 @@ class _Join:
         nodes = self._nodes.join(components, "node", "left")
         nodes = nodes.withColumn("component", F.coalesce("component", "node"))
         firsts = nodes.groupBy("component").agg(_least_key().alias("first"))
-        by_set = splittable_join(nodes.select("digest", "component"), firsts, ["component"], "inner")
+        by_set = splittable_join(nodes["digest", "component"], firsts, ["component"], "inner")
         rows = splittable_join(self._rows.drop("sample"), by_set, ["digest"], "left")
         return rows.select("key", "size", F.coalesce("first", "key").alias("first"))
 
@@ -306,7 +306,7 @@ class _Join:
                 *_, nodes, sets = zip(*sorted(group))
                 yield from visit(block, nodes, SignatureTree([np.array(s) for s in sets]))
 
-        loaded = tasks.join(self._sets, "node").select("block", "task", "follows", "node", "shingles")
+        loaded = tasks.join(self._sets, "node")["block", "task", "follows", "node", "shingles"]
         return map_partitions(in_sorted_groups(loaded, "block", "task"), traverse, schema)
 
 

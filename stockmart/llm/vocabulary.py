@@ -14,7 +14,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 600_000
 
 # Unicode's White_Space characters. No word reaches from another character into one of them.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUNS = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 

@@ -72,7 +72,8 @@ def http_response(payload: bytes | None, content_type: str) -> bytes:
     if payload is None:
         return head.encode()
     chunks = [payload[at : at + CHUNK_BYTES] for at in range(0, len(payload), CHUNK_BYTES)]
-    return head.encode() + b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
+    framed = [b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""]]
+    return b"".join([head.encode(), *framed])
 
 
 def http_payload(message: bytes) -> bytes:
