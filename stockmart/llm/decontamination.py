@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockmart.llm.tasks import keyed_rows, row_key
+from stockmart.operators.key_filter import may_match
 from stockmart.sources.shared import checkpoint
 
 WINDOW_WORDS = 10
@@ -52,9 +53,8 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which no benchmark window occurs, unchanged."""
-    hits = _hits(docs, benchmark, width, id_column, text).where("size(hit_words) > 0")
-    rows = keyed_rows(docs, id_column, text)
-    return rows.join(hits.select("key"), "key", "left_anti").select("row.*")
+    marked = _with_hit_words(docs, benchmark, width, id_column, text)
+    return marked.where(F.col("hit_words").isNull()).select("row.*")
 
 
 def remove_contaminated_spans(
@@ -65,7 +65,6 @@ def remove_contaminated_spans(
     text: str = "text",
 ) -> DataFrame:
     """All rows, without their hit words and the separators that follow those words."""
-    hits = _hits(docs, benchmark, width, id_column, text).where("size(hit_words) > 0")
     original = F.col("row")[text]
     lead = F.regexp_extract(original, f"^[{_SEPARATORS}]*", 0)
     pieces = F.regexp_extract_all(original, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
@@ -76,13 +75,23 @@ def remove_contaminated_spans(
     )
     rest = F.concat(lead, F.array_join(F.flatten(between_hits), ""))
     return (
-        keyed_rows(docs, id_column, text)
-        .join(hits.select("key", "hit_words"), "key", "left")
+        _with_hit_words(docs, benchmark, width, id_column, text)
         .withColumn("pieces", F.when(F.col("hit_words").isNotNull(), pieces))
         .select(F.inline(F.array(F.col("row").withField(text, F.coalesce(rest, original)))))
     )
 
 
+def _with_hit_words(
+    docs: DataFrame, benchmark: DataFrame, width: int, id_column: str, text: str
+) -> DataFrame:
+    """Each ``row`` with its ``hit_words``, null if there are none. Clean rows are not shuffled."""
+    hits = _hits(docs, benchmark, width, id_column, text).where("size(hit_words) > 0")
+    hits = checkpoint(hits.select("key", "hit_words"))
+    rows, affected = keyed_rows(docs, id_column, text), may_match(hits.select("key"))
+    joined = rows.where(affected).join(hits, "key", "left")
+    return joined.unionByName(rows.where(~affected), allowMissingColumns=True)
+
+
 def _words(text: str) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)

@@ -26,6 +26,7 @@ from stockmart.llm.tasks import (
     sql_type,
     utf8,
 )
+from stockmart.operators.key_filter import may_match
 from stockmart.operators.skew import splittable_join
 from stockmart.sources.files import hadoop_path
 from stockmart.sources.shared import checkpoint, shared_folder
@@ -96,9 +97,10 @@ def _with_spans(
         search = _Search(staging, min_bytes, max_group, _mounted_folder(docs.sparkSession))
         found = search.repeated_spans(texts, anchor_length=max(1, min_bytes // 2))
         spans = checkpoint(_merged(found))
+    rows, affected = keyed_rows(docs, id_column, text), may_match(spans.select("key"))
     return (
-        keyed_rows(docs, id_column, text)
-        .join(spans.hint("shuffle_hash"), "key", "left")
+        splittable_join(rows.where(affected), spans, ["key"], "left")
+        .unionByName(rows.where(~affected), allowMissingColumns=True)
         .withColumn("data", utf8(f"row.{text}"))
         .withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     )
@@ -197,7 +199,8 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
         F.collect_list(wanted).alias("wanted")
     )
     return (
-        texts.join(by_text.hint("shuffle_hash"), "key")
+        texts.where(may_match(by_text.select("key")))
+        .join(by_text, "key")
         .dropDuplicates(["key"])
         .select("data", F.inline("wanted"))
         .selectExpr("anchor", "digest", "rivals", "substring(data, start + 1, size) AS data")
