@@ -32,6 +32,7 @@ from stockmart.llm.tasks import (
     utf8,
 )
 from stockmart.operators.graph import connected_components
+from stockmart.operators.key_filter import may_match
 from stockmart.operators.skew import splittable_join
 from stockmart.sources.shared import checkpoint
 
@@ -77,9 +78,12 @@ def drop_near_duplicates(
     """
     with LeanStaging(docs.sparkSession) as staging:
         classes = _Join(docs, similarity, words, id_column, text, TILE_SHINGLES, staging).classes()
-        firsts = checkpoint(classes.where("key = first").select("key"))
-    kept = keyed_rows(docs, id_column, text).join(firsts, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+        surplus = checkpoint(
+            classes.groupBy("key", "first").count().where("key != first OR count > 1")
+        )
+    rows, affected = keyed_rows(docs, id_column, text), may_match(surplus.select("key"))
+    kept = rows.where(affected).join(surplus.where("key != first"), "key", "left_anti")
+    return rows.where(~affected).unionByName(kept.dropDuplicates(["key"])).select("row.*")
 
 
 def similar_pairs(
@@ -202,7 +206,9 @@ class _Join:
                 shingles = shingle_set(data, words)
                 yield node, len(shingles), shingles
 
-        wanted = texts.join(self._stage(nodes).hint("shuffle_hash"), "key").dropDuplicates(["key"])
+        nodes = self._stage(nodes)
+        wanted = texts.where(may_match(nodes.select("key"))).join(nodes, "key")
+        wanted = wanted.dropDuplicates(["key"])
         schema = "node bigint, size bigint, shingles array<bigint>"
         return map_partitions(wanted.select("node", "data"), shingle, schema)
 
