@@ -17,21 +17,26 @@ from stockmart.sources.files import hadoop_path
 from stockmart.sources.shared import Staging, fresh_folder
 
 BATCH_BYTES = 4 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 _supplied_contexts = weakref.WeakSet()
 
 
 class LeanStaging(Staging):
-    """Staging that lets Spark release a step's shuffle files as soon as its result is stored."""
+    """Staging whose steps send Python small batches, and release their shuffle files at once."""
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
+        session = rows.sparkSession.conf
+        before = {name: session.get(name) for name in _LEAN_SETTINGS}
         try:
+            for name, value in _LEAN_SETTINGS.items():
+                session.set(name, value)
             return super().stage(rows)
         finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+            for name, value in before.items():
+                session.set(name, value)
 
 
 def utf8(text: str) -> Column:

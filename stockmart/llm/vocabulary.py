@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 690_000
 
 # Unicode's White_Space characters. No word reaches from another character into one of them.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUNS = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+# Nor does one reach from a Latin letter into ASCII punctuation. Cutting there keeps runs few.
+_LATIN_WORD = r" ?[A-Za-zÀ-ÖØ-öø-ž]++(?![^\x00-\x7f])"
+_RUNS = re.compile(rf"\n?{_LATIN_WORD}|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -46,7 +48,7 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
 
 
 class _Memo(dict):
-    """A function's results by argument. It starts afresh when full, so its memory is bounded."""
+    """A function's results by argument. When full, it forgets the latest and so rarest ones."""
 
     def __init__(self, function: Callable):
         super().__init__()
@@ -54,7 +56,8 @@ class _Memo(dict):
 
     def __missing__(self, argument: str):
         if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(REMEMBERED_WORDS // 4):
+                self.popitem()
         result = self._function(argument)
         if len(argument) <= 64:
             self[argument] = result
@@ -79,7 +82,7 @@ class WordMapper[T]:
         longest_first = sorted(special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._words = _Memo(of_word)
+        self._of_word = of_word
         self._runs = _Memo(self._of_run)
 
     def __call__(self, text: str) -> T:
@@ -93,4 +96,4 @@ class WordMapper[T]:
         return self._combine(map(self._runs.__getitem__, _RUNS.findall(text)))
 
     def _of_run(self, run: str) -> T:
-        return self._combine([self._words[word] for word, _ in self._split(run)])
+        return self._combine([self._of_word(word) for word, _ in self._split(run)])
