@@ -78,11 +78,11 @@ def remove_repeats(
         ),
     )
     kept = _without(data, F.filter(whole_characters, lambda span: span["start"] < span["end"]))
-    untouched = F.size("spans") == 0
+    untouched, first = F.size("spans") == 0, F.get("spans", 0)
     cleaned = F.when(untouched, F.col("row")).otherwise(F.col("row").withField(text, kept))
     return (
         _with_spans(docs, min_bytes, id_column, text, MAX_GROUP_SEGMENTS)
-        .where(untouched | (F.expr("spans[0].end - spans[0].start") < F.length(data)))
+        .where(untouched | (first["end"] - first["start"] < F.length(data)))
         .select(F.inline(F.array(cleaned)))
     )
 
