@@ -10,8 +10,9 @@ from stockmart.sources.warehouse import Warehouse
 
 
 def set_up(warehouse: Warehouse) -> str:
-    """Declare the fact, register its upstream and publish its view, whose name is returned."""
+    """Declare the fact, register its upstream and publish it. Returns the name of its view."""
     register(warehouse.dependencies, FACT_NAME, [FEED_NAME])
+    warehouse.publish_range_function()
     return warehouse.publish_view()
 
 

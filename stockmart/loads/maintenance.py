@@ -73,6 +73,7 @@ def remove_duplicates(warehouse: Warehouse) -> DataFrame:
     """Keep the most recent row of each stock key, and return it for the keys that had several.
 
     The other rows go to a quarantine table before they leave the fact, so a failure loses none.
+    A rerun does not add those that the quarantine already has.
     """
     fact = warehouse.fact
     repeated_keys = fact.read().groupBy(*STOCK_KEY).count().where(F.col("count") > 1)
@@ -89,7 +90,8 @@ def remove_duplicates(warehouse: Warehouse) -> DataFrame:
         removed = rivals.join(survivors.select("row_number"), "row_number", "left_anti")
         days = fact.partitions_of(removed)
         if days:
-            removed_duplicates(warehouse).append(removed)
+            quarantine = removed_duplicates(warehouse)
+            quarantine.append(removed.select(FACT.names).exceptAll(quarantine.read()))
             unique = splittable_join(fact.read_partitions(days), survivors, STOCK_KEY, "left_anti")
             staying = survivors.where(fact.belongs_in(days)).select(FACT.names)
             fact.rewrite(unique.unionByName(staying), vacate=days)

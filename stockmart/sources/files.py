@@ -1,11 +1,18 @@
 """The few file-system calls that the DataFrame API lacks, for any storage Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    # Asking for the whole name at once spares a search of the class path for each of its parts.
+    return getattr(spark._jvm, name)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The path and its file system, as Hadoop objects."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
@@ -29,3 +36,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     target, system = hadoop_path(spark, path)
     system.createNewFile(target)
+
+
+def matching(spark: SparkSession, prefix: str, pattern: str) -> list[str]:
+    """What follows a literal prefix in the paths that continue it with a glob pattern."""
+    target, system = hadoop_path(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", prefix) + pattern)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(target))
+    # Joined in the JVM, because fetching each path would be a call of its own.
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return f",{listed}".split(f",{qualified(spark, prefix)}")[1:]

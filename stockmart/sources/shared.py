@@ -53,9 +53,10 @@ class Staging:
         folder, system = hadoop_path(self._spark, self._folder)
         system.delete(folder, True)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and return them as read back."""
+    def stage(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Write the rows, in a folder for each value of ``by``, and return them as read back."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         # Dictionaries cost time to build, and make a copy look far smaller than its broadcast.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, partitionBy=by)
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        return stored.select(rows.columns) if by else stored

@@ -1,11 +1,15 @@
 """Parquet tables in the Spark catalog.
 
 Tables are external, so a session without a metastore finds them again from their folders.
-Each table expects one writer at a time.
+The folders are the truth: every read first brings the catalog in line with them, so applications
+may take turns at writing. Each table expects one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Sequence
+import uuid
+import zlib
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +26,11 @@ from stockmart.sources.shared import Staging
 
 # Left in the folder of a dropped partition. Spark skips files that start with an underscore.
 RETIRED_MARKER = "_RETIRED"
+# Left in a folder that replaces a table's whole content, once everything in it is written.
+COMPLETE_MARKER = "_COMPLETE"
+# A file of this size is worth keeping apart, and so is a partition's largest unless it is tiny.
+FULL_FILE_BYTES = 32 << 20
+TINY_FILE_BYTES = 64 << 10
 
 _EPOCH = date(1970, 1, 1)
 _NULL_MESSAGE = "null in required column"
@@ -43,68 +52,151 @@ def enforce_not_null(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 class Table:
-    """A table with a declared schema. Creating the object declares it if the catalog lacks it."""
+    """A table with a declared schema. Creating the object declares it if the catalog lacks it.
+
+    Its rows lie in ``path``: at first the folder given, and after each replacement of its whole
+    content a new one beside that, named ``<folder>.<number>-<random>``.
+    """
 
     def __init__(
         self, spark: SparkSession, name: str, path: str, schema: StructType, partition_ddl: str = ""
     ):
         self.spark = spark
         self.name = name
-        self.path = path
         self.schema = schema
-        self._description = f"Kept by stockmart in {path}"
-        if not spark.catalog.tableExists(name):
-            self._declare(partition_ddl)
-        elif spark.catalog.getTable(name).description != self._description:
-            # Overwriting some partitions of a table that was declared otherwise would empty it.
-            raise ValueError(f"{name} exists, but is not the table in {path}")
+        self._home = path
+        self._partition_ddl = partition_ddl
+        self.refresh()
+
+    @property
+    def path(self) -> str:
+        return self._home + self._generation()[1]
 
     def read(self) -> DataFrame:
         """All rows, without the column that the table is stored by."""
         return self._read_where(F.lit(True))
 
-    def _read_where(self, condition: Column) -> DataFrame:
-        return self.spark.table(self.name).where(condition).selectExpr(self.schema.names)
+    def refresh(self) -> None:
+        """Bring the catalog in line with the folders, whoever has written to them."""
+        path = self.path
+        live, retired = self._partition_folders(path)
+        description = f"Kept by stockmart in {path}"
+        if self._catalog_description() != description:
+            draft = f"{self.name}_{uuid.uuid4().hex}"
+            self._declare(draft, path, description)
+            self._add_partitions(draft, live)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+            self._update_live_view()
+        elif (listed := self._listed()) != live:
+            self._add_partitions(self.name, live - listed)
+            if dropped := ", ".join(map(_partition_clause, listed - live)):
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {dropped}")
+            self._update_live_view()
+        self.spark.catalog.refreshTable(self.name)
+
+    def live_view(self) -> str:
+        """The name of a view for SQL to build on, which is kept up to date from now on.
+
+        It leaves retired partitions out even if a table repair puts them back into the catalog.
+        """
+        _, retired = self._partition_folders(self.path)
+        values = ", ".join(sql_text(name.split("=")[1]) for name in sorted(retired))
+        kept = f"{self._partition_ddl.split()[0]} NOT IN ({values})" if retired else "true"
+        view = f"{self.name}_live"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.name} WHERE {kept}")
+        return view
 
-    def _declare(self, partition_ddl: str) -> None:
-        was_stored = files.exists(self.spark, self.path)
-        files.make_folder(self.spark, self.path)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_ddl})"
+    def _update_live_view(self) -> None:
+        if self.spark.catalog.tableExists(f"{self.name}_live"):
+            self.live_view()
+
+    def _scan(self) -> DataFrame:
+        self.refresh()
+        return self.spark.table(self.name)
+
+    def _read_where(self, condition: Column) -> DataFrame:
+        return self._scan().where(condition).selectExpr(self.schema.names)
+
+    def _generation(self) -> tuple[int, str]:
+        """The number and folder suffix of the latest complete replacement."""
+        markers = files.matching(self.spark, self._home, f".[0-9]*-*/{COMPLETE_MARKER}")
+        suffixes = [marker.split("/")[0] for marker in markers]
+        return max(((int(name[1:].split("-")[0]), name) for name in suffixes), default=(0, ""))
+
+    def _partition_folders(self, path: str) -> tuple[set[str], set[str]]:
+        """The names of the live and of the retired partitions."""
+        if not self._partition_ddl:
+            return set(), set()
+        stored, retired = (
+            {found.split("/")[1] for found in files.matching(self.spark, path, pattern)}
+            for pattern in ("/*=*", f"/*=*/{RETIRED_MARKER}")
+        )
+        return stored - retired, retired
+
+    def _listed(self) -> set[str]:
+        """The names of the partitions that the catalog knows."""
+        if not self._partition_ddl:
+            return set()
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _catalog_description(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        description = self.spark.catalog.getTable(self.name).description or ""
+        if not re.match(rf"Kept by stockmart in {re.escape(self._home)}($|\.\d+-)", description):
+            raise ValueError(f"{self.name} exists, but is not the table in {self._home}")
+        return description
+
+    def _declare(self, name: str, path: str, description: str) -> None:
+        files.make_folder(self.spark, path)
+        partitions = self._partition_ddl
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions})"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"{layout if partition_ddl else ''} LOCATION {sql_text(self.path)} "
-            f"COMMENT {sql_text(self._description)}"
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
+            f"{layout if partitions else ''} LOCATION {sql_text(path)} "
+            f"COMMENT {sql_text(description)}"
         )
-        if was_stored and partition_ddl:
-            self._recover_partitions()
 
-    def _recover_partitions(self) -> None:
-        self.spark.catalog.recoverPartitions(self.name)
+    def _add_partitions(self, table: str, names: set[str]) -> None:
+        if added := " ".join(map(_partition_clause, names)):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         required = [field.name for field in self.schema if not field.nullable]
         return enforce_not_null(rows.selectExpr(self.schema.names), required)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        try:
+        live, retired = self._partition_folders(self.path)
+        if live - self._listed():
+            raise LoadRefused(f"{self.name} was written by another application since it was read")
+        # A stream writes through a copy of the session, and each of the two caches the table.
+        rows.sparkSession.catalog.refreshTable(self.name)
+        with self._nulls_refused():
             rows.write.insertInto(self.name, overwrite)
+        self.spark.catalog.refreshTable(self.name)
+        if retired:
+            self._update_live_view()
+
+    @contextmanager
+    def _nulls_refused(self) -> Iterator[None]:
+        try:
+            yield
         except (PySparkException, Py4JJavaError) as error:
             broken_rule = re.search(rf"USER_RAISED_EXCEPTION] ({_NULL_MESSAGE} \w+)", str(error))
             if broken_rule:
                 raise LoadRefused(f"{self.name}: {broken_rule.group(1)}") from error
             raise
-        # A stream writes through a copy of the session, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(self.name)
+
+
+def _partition_clause(name: str) -> str:
+    column, value = name.split("=")
+    return f"PARTITION ({column} = '{value}')"
 
 
 class PlainTable(Table):
     """An append-only table without partitions."""
 
-    def read(self) -> DataFrame:
-        """All rows, including those that other applications have appended since the last read."""
-        self.spark.catalog.refreshTable(self.name)
-        return super().read()
-
     def append(self, rows: DataFrame) -> None:
         self._insert(self._checked(rows), overwrite=False)
 
@@ -112,7 +204,7 @@ class PlainTable(Table):
 class DatedTable(Table):
     """A table stored by the day, month or year of one of its columns.
 
-    Every write is a dynamic partition overwrite: Spark swaps the written partitions in only after
+    A rewrite is a dynamic partition overwrite: Spark swaps the written partitions in only after
     all tasks have succeeded. A failed or refused write therefore changes nothing, and a write may
     read the partitions that it replaces.
     """
@@ -137,9 +229,9 @@ class DatedTable(Table):
         return F.expr(self._partition_sql).alias(self.partition)
 
     def partitions(self) -> set[date]:
-        """The stored partitions, according to the catalog."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(row.partition.split("=")[1]) for row in listed}
+        """The stored partitions."""
+        live, _ = self._partition_folders(self.path)
+        return {date.fromisoformat(name.split("=")[1]) for name in live}
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that the rows belong in: at most one per day of the calendar."""
@@ -147,7 +239,7 @@ class DatedTable(Table):
 
     def partition_sizes(self) -> DataFrame:
         """Each stored partition with its ``count`` of rows."""
-        return self.spark.table(self.name).groupBy(self.partition).count()
+        return self._scan().groupBy(self.partition).count()
 
     def belongs_in(self, partitions: Collection[date]) -> Column:
         """True for rows that would be stored in one of the partitions."""
@@ -171,13 +263,7 @@ class DatedTable(Table):
 
         Partitions in ``vacate`` are dropped if they get no rows. All others stay as they are.
         """
-        placed = (
-            self._checked(rows)
-            .withColumn(self.partition, self.partition_value())
-            .transform(enforce_not_null, [self.partition])
-            # Gathers each small partition into one file and spreads a large one over many tasks.
-            .hint("rebalance", self.partition)
-        )
+        placed = self._gathered(rows)
         if not vacate:
             self._insert(placed, overwrite=True)
             return
@@ -187,9 +273,38 @@ class DatedTable(Table):
         filled = {_EPOCH + timedelta(days=number) for number in written.get["days"]}
         self.drop_partitions(set(vacate) - filled)
 
+    def amend(
+        self,
+        partitions: Collection[date],
+        affected: Column,
+        revise: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite partitions with what ``revise`` makes of their ``affected`` rows.
+
+        It must leave none of them empty. The other rows go from scan to write without a shuffle.
+        Only those in small files are gathered with the revised ones, so small files never pile up.
+        """
+        wanted = self._scan().where(f"{self.partition} IN ({_date_list(partitions)})")
+        file, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+        middling = wanted.where(size.between(TINY_FILE_BYTES, FULL_FILE_BYTES))
+        largest = middling.groupBy(self.partition).agg(F.max_by(file, size)).collect()
+        settled = (size > FULL_FILE_BYTES) | file.isin([row[1] for row in largest])
+
+        revised = revise(wanted.where(affected).selectExpr(self.schema.names))
+        loose = wanted.where(~settled & ~affected).selectExpr(self.schema.names)
+        carried = self._placed(wanted.where(settled & ~affected))
+        self._insert(carried.union(self._gathered(loose.unionByName(revised))), overwrite=True)
+
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self.rewrite(rows, vacate=self.partitions())
+        """Make the rows the table's whole content, all or nothing.
+
+        They go into a new folder, which one marker file then makes current. The old folder stays.
+        """
+        folder = f"{self._home}.{self._generation()[0] + 1}-{uuid.uuid4().hex[:8]}"
+        with self._nulls_refused():
+            self._gathered(rows).write.parquet(folder, partitionBy=self.partition)
+        files.touch(self.spark, f"{folder}/{COMPLETE_MARKER}")
+        self.refresh()
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Store the rows in place of all that agree with a row of ``keys``.
@@ -211,16 +326,15 @@ class DatedTable(Table):
         """Take partitions out of the table. Their folders are marked as retired, not deleted."""
         if not partitions:
             return
-        for value in partitions:
-            files.touch(self.spark, self._marker(value))
-        listed = ", ".join(f"PARTITION ({self.partition} = '{value}')" for value in partitions)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
-
-    def _marker(self, value: date) -> str:
-        return f"{self.path}/{self.partition}={value}/{RETIRED_MARKER}"
-
-    def _recover_partitions(self) -> None:
-        super()._recover_partitions()
-        self.drop_partitions(
-            [value for value in self.partitions() if files.exists(self.spark, self._marker(value))]
-        )
+        path = self.path
+        for value in self.partitions().intersection(partitions):
+            files.touch(self.spark, f"{path}/{self.partition}={value}/{RETIRED_MARKER}")
+        self.refresh()
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        dated = self._checked(rows).withColumn(self.partition, self.partition_value())
+        return enforce_not_null(dated, [self.partition])
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gathers each small partition into one file and spreads a large one over many tasks."""
+        return self._placed(rows).hint("rebalance", self.partition)

@@ -13,6 +13,7 @@ from stockmart.sources.shared import fresh_folder
 from stockmart.sources.tables import DatedTable, PlainTable, Table, sql_text
 
 FACT_VIEW = "v_fact_stock"
+FACT_RANGE = "fact_stock_between"
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
@@ -80,5 +81,32 @@ class Warehouse:
         """
         view = f"{self.database}.{FACT_VIEW}"
         columns = ", ".join(schemas.PUBLISHED_FACT.names)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {self.fact.name}")
+        rows = self.fact.live_view()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
         return view
+
+    def publish_range_function(self) -> str:
+        """Create or replace the view's form for a range of created days, and return its name.
+
+        Unlike a filter on the view, it opens no other day. One of its two days may be null. Spark
+        finds it only by its bare name, with the warehouse's database as the current one.
+        """
+        refusal = "raise_error('a first or a last day is needed')"
+        self.spark.sql(f"""
+            CREATE OR REPLACE FUNCTION {self.database}.{FACT_RANGE}(first_day date, last_day date)
+            RETURNS TABLE RETURN
+            SELECT {", ".join(schemas.PUBLISHED_FACT.names)} FROM {self.fact.live_view()}
+            WHERE {self.fact.partition} <= coalesce(last_day, DATE '9999-12-31')
+                AND {self.fact.partition} >=
+                    coalesce(first_day, if(last_day IS NULL, {refusal}, DATE '0001-01-01'))
+        """)
+        return FACT_RANGE
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a consumer's statement with the warehouse's database as the current one."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)

@@ -111,7 +111,9 @@ def land(folder: Path | str, name: str, rows: Iterable) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), table / f"part-{number}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), table / "_landing")
+    (table / "_landing").rename(table / f"part-{number}.parquet")
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -188,3 +190,19 @@ def _comparable(value):
     if not isinstance(value, float):
         return value
     return "NaN" if math.isnan(value) else float(f"{value:.12g}")
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list holds the rows that each stage run in the block wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())

@@ -46,7 +46,7 @@ def test_set_up_declares_described_columns_an_upstream_and_a_view(spark, warehou
     assert spark.table(view).count() == 1
 
 
-@pytest.mark.parametrize("column", [f.name for f in schemas.FACT if not f.nullable][::4])
+@pytest.mark.parametrize("column", [f.name for f in schemas.FACT if not f.nullable])
 def test_null_in_a_required_column_is_refused(fact, column):
     before = data_files(fact)
     broken = fact.read().withColumn(column, F.when(F.col("stock_sequence_num") != 8, F.col(column)))
