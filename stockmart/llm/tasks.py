@@ -27,13 +27,13 @@ _supplied_contexts = weakref.WeakSet()
 class LeanStaging(Staging):
     """Staging whose steps send Python small batches, and release their shuffle files at once."""
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         session = rows.sparkSession.conf
         before = {name: session.get(name) for name in _LEAN_SETTINGS}
         try:
             for name, value in _LEAN_SETTINGS.items():
                 session.set(name, value)
-            return super().stage(rows)
+            return super().stage(rows, by)
         finally:
             for name, value in before.items():
                 session.set(name, value)
