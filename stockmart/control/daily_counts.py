@@ -1,38 +1,105 @@
 """Row counts per table and day: keeping the fact's current, and watching all of them."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockmart.plans.feed import FeedFile, file_table
+from stockmart.functions.times import date_literal, time_literal
+from stockmart.plans.feed import FeedFile
 from stockmart.schemas import FACT_NAME
+from stockmart.sources.inputs import small_table
 from stockmart.sources.tables import DatedTable
+from stockmart.sources.warehouse import Warehouse
 
 DATASET = "supply"
 TABLE = ["dataset", "table_name"]
+BASELINE_DAYS = 7
+ALERT_FACTOR = 2.0
+ALERT_HOUR = 23
+
+
+def days_of(files: Sequence[FeedFile]) -> set[date]:
+    return {file.file_time.date() for file in files}
+
+
+def rows_per_day(fact: DataFrame, days: Collection[date]) -> Counter[date]:
+    """How many rows were last updated on each of the days. Their range reaches the scan."""
+    updated, end = F.col("source_updated_date"), max(days) + timedelta(days=1)
+    in_range = fact.where((updated >= time_literal(min(days))) & (updated < time_literal(end)))
+    counts = dict(in_range.groupBy(updated.cast("date")).count().collect())
+    return Counter({day: counts.get(day, 0) for day in days})
+
+
+def record(tracker: DatedTable, counts: Mapping[date, int], dataset: str = DATASET) -> None:
+    """Store the fact's counts in place of those recorded for the same days."""
+    rows = [(dataset, FACT_NAME, day, count) for day, count in counts.items()]
+    replaced = (
+        (F.col("dataset") == dataset)
+        & (F.col("table_name") == FACT_NAME)
+        & F.col("count_day").isin(*map(date_literal, counts))
+    )
+    months = tracker.read_partitions({day.replace(day=1) for day in counts})
+    others = months.where(~replaced.eqNullSafe(True))
+    tracker.rewrite(others.union(small_table(tracker.spark, tracker.schema, rows)))
 
 
 def refresh(
     tracker: DatedTable, fact: DataFrame, files: Sequence[FeedFile], dataset: str = DATASET
 ) -> None:
     """For the date of each file, upsert the number of fact rows last updated on it, 0 included."""
-    days = (
-        file_table(tracker.spark, files)
-        .select(
-            F.lit(dataset).alias("dataset"),
-            F.lit(FACT_NAME).alias("table_name"),
-            F.col("source_filedate").cast("date").alias("count_day"),
+    if files:
+        record(tracker, rows_per_day(fact, days_of(files)), dataset)
+
+
+def verdicts(tracker: DataFrame, day: date) -> DataFrame:
+    """Each table's count for one day, against the median of the seven days before."""
+    age, count = F.datediff(date_literal(day), "count_day"), F.col("row_count")
+    return (
+        tracker.where(age >= 0)
+        .groupBy(*TABLE, "count_day")
+        .agg(F.max(count).alias("row_count"))
+        .groupBy(*TABLE)
+        .agg(
+            date_literal(day).alias("count_day"),
+            F.max(F.when(age == 0, count)).alias("row_count"),
+            F.median(F.when(age.between(1, BASELINE_DAYS), count)).alias("baseline"),
         )
-        .distinct()
+        .withColumn("verdict", _alert(ALERT_FACTOR).otherwise("ok"))
     )
-    counts = fact.groupBy(F.col("source_updated_date").cast("date").alias("count_day")).agg(
-        F.count("*").alias("row_count")
+
+
+def check_day(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Today's verdicts on the live tracker.
+
+    In the day's last hour, those other than 'ok' replace the day's rows of ``count_alerts``.
+    """
+    judged = verdicts(warehouse.daily_counts.read(), now.date())
+    if now.hour == ALERT_HOUR:
+        schema = judged.schema.toNullable()
+        stored = warehouse.table(DatedTable, "count_alerts", schema, dated_by="count_day")
+        failed = judged.where(F.col("verdict") != "ok")
+        if failed.isEmpty():
+            stored.drop_partitions([now.date()])
+        else:
+            stored.rewrite(failed)
+    return judged
+
+
+def _alert(factor: float) -> Column:
+    count, baseline = F.col("row_count"), F.col("baseline")
+    return (
+        F.when(count.isNull(), "missing")
+        .when(count < baseline / factor, "drop")
+        .when(count > baseline * factor, "spike")
     )
-    tracker.replace_keys(days, days.join(counts, "count_day", "left").fillna(0, ["row_count"]))
 
 
-def alerts(tracker: DataFrame, baseline_days: int = 7, factor: float = 2.0) -> DataFrame:
+def alerts(
+    tracker: DataFrame, baseline_days: int = BASELINE_DAYS, factor: float = ALERT_FACTOR
+) -> DataFrame:
     """Days whose count is missing, or off by more than ``factor`` from the recent median."""
     by_day = Window.partitionBy(*TABLE).orderBy("count_day")
     recorded = tracker.groupBy(*TABLE, "count_day").agg(F.max("row_count").alias("row_count"))
@@ -44,15 +111,9 @@ def alerts(tracker: DataFrame, baseline_days: int = 7, factor: float = 2.0) -> D
         .withColumn("row_count", F.when(F.col("days_since") == 0, F.col("row_count")))
     )
 
-    count, baseline = F.col("row_count"), F.col("baseline")
-    alert = (
-        F.when(count.isNull(), "missing")
-        .when(count < baseline / factor, "drop")
-        .when(count > baseline * factor, "spike")
-    )
     days_before = by_day.rowsBetween(-baseline_days, -1)
     return (
-        every_day.withColumn("baseline", F.percentile(count, 0.5).over(days_before))
-        .select(*TABLE, "count_day", count, baseline, alert.alias("alert"))
+        every_day.withColumn("baseline", F.percentile("row_count", 0.5).over(days_before))
+        .select(*TABLE, "count_day", "row_count", "baseline", _alert(factor).alias("alert"))
         .where(F.col("alert").isNotNull())
     )

@@ -6,7 +6,8 @@ deduplicated or has one row per key. A file that inserted differing rows for a k
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import date
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame
 from stockmart.control import daily_counts, dependencies, ledger
 from stockmart.errors import LoadRefused
 from stockmart.loads.upsert import plan_upsert
+from stockmart.operators.key_filter import may_match
 from stockmart.plans import fact_rows, feed
 from stockmart.plans.feed import FeedFile
 from stockmart.run import Run
-from stockmart.schemas import FACT_NAME, FILE
+from stockmart.schemas import FACT_NAME, FILE, INSERT_ONLY, ROW_HASH, STOCK_KEY
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.shared import Staging
+from stockmart.sources.tables import DatedTable
 from stockmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -69,9 +72,10 @@ def catch_up(
 ) -> list[Merged]:
     """Work off the backlog. Raises ``CatchUpStopped`` at the first refused file.
 
-    The feed is read and keyed once for the whole backlog. With ``deduplicate``, several files can
-    also share a merge: the result is the same, but each touched day is rewritten only once.
-    ``after_merge`` is called between each merge and its ledger rows.
+    The feed is read and keyed once for the whole backlog, and the fact is searched and counted
+    once. With ``deduplicate``, files of one date can also share a merge: fact and counts end up the
+    same, but each touched day is rewritten only once. ``after_merge`` is called between each merge
+    and its ledger rows.
     """
     if files_per_merge > 1 and not deduplicate:
         raise ValueError("only deduplicated files can share a merge")
@@ -81,21 +85,21 @@ def catch_up(
         return done
 
     with Staging(warehouse.spark) as staging:
-        prepared = staging.stage(fact_rows.from_files(inputs, backlog, run, deduplicate))
+        offered = fact_rows.from_files(inputs, backlog, run, deduplicate)
+        prepared = staging.stage(offered.hint("rebalance", "batch_id"), by="batch_id")
         with_rows = set(feed.list_files(prepared.select(FILE)))
+        fact = _WorkingSet(warehouse.fact, prepared, daily_counts.days_of(backlog), staging)
         for files in _groups(backlog, with_rows, files_per_merge):
             started = run.clock()
-            merged = Merged(files, inserted=0, updated=0)
             try:
-                if files[0] in with_rows:
-                    merged = _merge_files(warehouse, prepared, files, staging)
+                merged = fact.merge(files) if files[0] in with_rows else Merged(files, 0, 0)
             except LoadRefused as refusal:
                 raise CatchUpStopped(files[0], done, refusal) from refusal
             if after_merge:
                 after_merge(merged)
 
             ledger.append_audit(warehouse.ledger, files, started, run.clock())
-            daily_counts.refresh(warehouse.daily_counts, warehouse.fact.read(), files)
+            daily_counts.record(warehouse.daily_counts, fact.counts(daily_counts.days_of(files)))
             logger.info("loaded up to %s: %d inserted, %d updated", files[-1], *merged[1:])
             done.append(merged)
     return done
@@ -104,17 +108,44 @@ def catch_up(
 def _groups(
     backlog: Sequence[FeedFile], with_rows: set[FeedFile], size: int
 ) -> Iterator[Sequence[FeedFile]]:
-    """The backlog in order. A stretch of files without rows needs no merge and stays whole."""
+    """The backlog in order. A stretch of files without rows needs no merge and stays whole.
+
+    A date is counted after its last file, so a group ends with its date. The first file goes alone,
+    because it may be the replay of a merge that was never logged.
+    """
     for has_rows, stretch in groupby(backlog, key=lambda file: file in with_rows):
-        yield from batched(stretch, size if has_rows else len(backlog))
-
-
-def _merge_files(
-    warehouse: Warehouse, prepared: DataFrame, files: Sequence[FeedFile], staging: Staging
-) -> Merged:
-    incoming = feed.in_files(prepared, files)
-    if len(files) > 1:
-        incoming = staging.stage(fact_rows.net_changes(incoming))
-    upsert = plan_upsert(warehouse.fact, incoming, staging)
-    upsert.write()
-    return Merged(files, upsert.inserted, upsert.updated)
+        if not has_rows:
+            yield tuple(stretch)
+            continue
+        for _, alike in groupby(stretch, lambda file: (file.file_time.date(), file == backlog[0])):
+            yield from batched(alike, size)
+
+
+class _WorkingSet:
+    """A few columns of the stored rows that a backlog may touch, carried from merge to merge.
+
+    No other row can change during the run, so those are counted once and never searched.
+    """
+
+    def __init__(
+        self, fact: DatedTable, prepared: DataFrame, days: Collection[date], staging: Staging
+    ):
+        self._fact, self._prepared, self._staging = fact, prepared, staging
+        stored = fact.read().select(*STOCK_KEY, ROW_HASH, *INSERT_ONLY, "source_updated_date")
+        in_backlog = may_match(prepared.select(STOCK_KEY))
+        self._rows = staging.stage(stored.where(in_backlog))
+        self._other_rows = daily_counts.rows_per_day(stored.where(~in_backlog), days)
+
+    def merge(self, files: Sequence[FeedFile]) -> Merged:
+        incoming = feed.in_files(self._prepared, files)
+        if len(files) > 1:
+            incoming = self._staging.stage(fact_rows.net_changes(incoming))
+        upsert = plan_upsert(self._fact, incoming, self._staging, known=self._rows)
+        self._rows = self._staging.stage(upsert.applied_to(self._rows))
+        upsert.write()
+        return Merged(files, upsert.inserted, upsert.updated)
+
+    def counts(self, days: Collection[date]) -> dict[date, int]:
+        """How many of the whole fact's rows were last updated on each of the days."""
+        own = daily_counts.rows_per_day(self._rows, days)
+        return {day: own[day] + self._other_rows[day] for day in days}

@@ -4,11 +4,12 @@ from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockmart.errors import LoadRefused
 from stockmart.operators import merge
+from stockmart.operators.key_filter import may_match
 from stockmart.operators.merge import ACTION, CONFLICT, INSERT, UNCHANGED, UPDATE, MergeSpec
 from stockmart.plans.fact_rows import WHEN_CHANGED
 from stockmart.sources.shared import Staging
@@ -23,6 +24,7 @@ class Upsert:
     spec: MergeSpec
     incoming: DataFrame
     matches: DataFrame
+    may_change: Column
     days: set[date]
     inserted: int
     updated: int
@@ -37,23 +39,35 @@ class Upsert:
             .select(*self.table.schema.names, ACTION)
         )
 
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """What becomes of some columns of stored rows that include all overwritten ones."""
+        incoming = self.incoming.select(stored.columns)
+        return merge.scd1_merge(stored, incoming, self.matches, self.spec)
+
     def write(self) -> None:
         """Rewrite the days that have an insert or an update. All others keep their files."""
         if self.days:
-            stored = self.table.read_partitions(self.days)
-            self.table.rewrite(merge.scd1_merge(stored, self.incoming, self.matches, self.spec))
+            self.table.amend(self.days, self.may_change, self.applied_to)
 
 
 def plan_upsert(
-    table: DatedTable, incoming: DataFrame, staging: Staging, spec: MergeSpec = WHEN_CHANGED
+    table: DatedTable,
+    incoming: DataFrame,
+    staging: Staging,
+    spec: MergeSpec = WHEN_CHANGED,
+    known: DataFrame | None = None,
 ) -> Upsert:
     """Match staged fact rows with the table, in one scan of a few of its columns.
 
-    A stock key can be stored under any day, so all days are searched. Raises ``LoadRefused`` if a
-    stored row would be overwritten while its key comes in more than once.
+    A stock key can be stored under any day, so all days are searched, but only the rows that pass
+    a filter of the incoming keys are shuffled. ``known`` replaces that search if it has every
+    stored row of these keys. Raises ``LoadRefused`` if a stored row would be overwritten while its
+    key comes in more than once.
     """
     incoming = incoming.drop("source_filedate")
-    matches = staging.stage(merge.match_stored(table.read(), incoming, spec))
+    may_change = may_match(incoming.select(*spec.keys))
+    stored = table.read().where(may_change) if known is None else known
+    matches = staging.stage(merge.match_stored(stored, incoming, spec))
 
     day = table.partition_value()
     inserts = merge.merge_inserts(incoming, matches, spec).select(day, F.lit(INSERT))
@@ -65,4 +79,4 @@ def plan_upsert(
 
     if rows[CONFLICT]:
         raise LoadRefused(f"{rows[CONFLICT]} stored rows would be overwritten by several new rows")
-    return Upsert(table, spec, incoming, matches, days, rows[INSERT], rows[UPDATE])
+    return Upsert(table, spec, incoming, matches, may_change, days, rows[INSERT], rows[UPDATE])

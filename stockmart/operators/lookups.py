@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from stockmart.functions.times import microsecond, second_of_day
 from stockmart.operators.runs import collapse_runs
 from stockmart.operators.skew import broadcast_limit, same_hash
+from stockmart.sources.shared import checkpoint
 
 # More slices mean fewer comparisons for each row, but more pieces of each long version.
-_SLICES = "least(count(*) DIV 16, floor(4 * sqrt(count(*))))"
-# Bounds the broadcast of slice grids. Further ids are joined unsliced, with the same result.
+_MAX_SLICES = 1023
+_SLICES = f"least(count(*) DIV 16, floor(4 * sqrt(count(*))), {_MAX_SLICES})"
+# These bound the broadcast of slice grids. Further ids are joined unsliced, with the same result.
 MAX_SLICED_IDS = 100_000
+MAX_CUTS = 4_000_000
 # What a version takes in memory apart from the text of its id.
 _BYTES_PER_VERSION = 40
 _STATE = ["surrogate_key", "valid_versions"]
@@ -29,6 +32,7 @@ def is_usable_version() -> Column:
 class _JoinPlan(NamedTuple):
     broadcast: bool
     grids: DataFrame | None
+    most_cuts: int
 
 
 class VersionedDimension:
@@ -99,7 +103,8 @@ class VersionedDimension:
             return pieces
         return (
             self._with_grid(pieces, "_id")
-            .selectExpr("*", f"{_slice('_from')} AS _first", f"{_slice('_to')} AS _last")
+            .transform(self._with_slice, "_from", "_first")
+            .transform(self._with_slice, "_to", "_last")
             .withColumn("_slice", F.explode(F.sequence("_first", "_last")))
             .selectExpr(
                 "_id",
@@ -113,8 +118,8 @@ class VersionedDimension:
     def _join(self, rows: DataFrame, natural_id: str, time: str, pieces: DataFrame) -> DataFrame:
         is_valid = f"{natural_id} = _id AND {time} BETWEEN _from AND _to"
         if self._plan.grids is not None:
-            rows = self._with_grid(rows, natural_id)
-            is_valid += f" AND {_slice(time)} = _slice"
+            rows = self._with_slice(self._with_grid(rows, natural_id), time, "_row_slice")
+            is_valid += " AND _row_slice = _slice"
         if self._plan.broadcast:
             pieces = F.broadcast(pieces)
         else:
@@ -131,8 +136,6 @@ class VersionedDimension:
             .groupBy(F.col("natural_id").alias("_sliced_id"))
             .agg(
                 F.expr(f"{_SLICES} AS _slices"),
-                F.expr("min(valid_to) AS _origin"),
-                F.expr("greatest(max(valid_from) - min(valid_to), INTERVAL 1 SECOND) AS _span"),
                 F.expr(f"sum(octet_length(natural_id) + {_BYTES_PER_VERSION}) AS _bytes"),
             )
         )
@@ -140,12 +143,37 @@ class VersionedDimension:
         size, most_slices = histories.selectExpr(
             "coalesce(sum(_bytes * (_slices + 2)), 0)", "coalesce(max(_slices), 0)"
         ).first()
-        grids = histories.where("_slices > 1").orderBy(F.desc("_slices"), "_sliced_id")
+        longest = histories.where("_slices > 1").orderBy(F.desc("_slices"), "_sliced_id")
+        sliced = longest.limit(min(MAX_SLICED_IDS, MAX_CUTS // max(most_slices, 1)))
         return _JoinPlan(
             broadcast=size <= broadcast_limit(self.versions.sparkSession),
-            grids=grids.limit(MAX_SLICED_IDS) if most_slices > 1 else None,
+            grids=self._grids(sliced) if most_slices > 1 else None,
+            most_cuts=most_slices,
         )
 
+    def _grids(self, sliced: DataFrame) -> DataFrame:
+        """Each id's ``_cuts``: quantiles of its versions' starts, which no outlier can stretch.
+
+        They are estimates, so they are checkpointed for both sides of a join to see the same ones.
+        """
+        ranks = ", ".join(f"{step / _MAX_SLICES}d" for step in range(_MAX_SLICES))
+        cuts = f"transform(sequence(1, _slices - 1), n -> fine[int(n * {_MAX_SLICES} / _slices)])"
+        return checkpoint(
+            self.versions.where(is_usable_version())
+            .join(F.broadcast(sliced), F.expr("natural_id = _sliced_id"))
+            .groupBy("_sliced_id", "_slices")
+            .agg(F.expr(f"percentile_approx(valid_from, array({ranks})) AS fine"))
+            .selectExpr("_sliced_id", f"array_distinct({cuts}) AS _cuts")
+        )
+
+    def _with_slice(self, rows: DataFrame, time: str, name: str) -> DataFrame:
+        """Add the number of cuts up to the time, by a binary search that is unrolled."""
+        rows = rows.selectExpr("*", f"0 AS {name}")
+        for power in reversed(range(self._plan.most_cuts.bit_length())):
+            passed = f"get(_cuts, {name} + {2**power - 1}) <= {time}"
+            rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {2**power}, 0)"))
+        return rows
+
     def _with_grid(self, rows: DataFrame, natural_id: str) -> DataFrame:
         grids = F.broadcast(self._plan.grids)
         return rows.join(grids, F.expr(f"{natural_id} = _sliced_id"), "left")
@@ -158,11 +186,6 @@ def _combine(pieces: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _slice(time: str) -> str:
-    bucket = f"width_bucket({time} - _origin, INTERVAL 0 SECONDS, _span, _slices)"
-    return f"if(_sliced_id IS NULL, 0, {bucket})"
-
-
 def lookup_dates(rows: DataFrame, calendar: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Add the key of each time's date. ``calendar`` has ``day`` and ``surrogate_key``.
 

@@ -115,7 +115,7 @@ class AnnouncedRows(StreamJob):
 
         arrived = rows.where("NOT announces").drop("announces")
         on_time = splittable_join(arrived, announced, FILE, "left_semi")
-        waited = splittable_join(self.waiting.before(micro_batch), new, FILE, "left_semi")
+        waited = feed.in_files(self.waiting.before(micro_batch), feed.list_files(new))
         self.output.append(on_time.unionByName(waited), micro_batch)
         self.waiting.append(splittable_join(arrived, announced, FILE, "left_anti"), micro_batch)
 

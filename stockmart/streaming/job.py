@@ -66,6 +66,15 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def follow(self, every: str, poll_seconds: float = 1.0) -> None:
+        """Run until stopped. The load window is fixed at the start, so restart at each New Year."""
+        while True:
+            year, query = self.run.today.year, self.start(every)
+            while self.run.today.year == year:
+                if query.awaitTermination(poll_seconds):
+                    return
+            query.stop()
+
     def process_available(self) -> DataFrame:
         """Work off the files that have landed, stop, and return the result."""
         self.start().awaitTermination()

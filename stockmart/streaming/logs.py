@@ -12,6 +12,8 @@ from stockmart.sources.tables import Table
 
 MICRO_BATCH = "micro_batch"
 WITHDRAWN = "withdrawn"
+# How many micro-batches of revisions are read before they are folded into a new state.
+COMPACT_EVERY = 16
 
 
 def _written_before(micro_batch: int) -> Column:
@@ -28,9 +30,16 @@ class BatchLog(Table):
     def append(self, rows: DataFrame, micro_batch: int) -> DataFrame:
         """Store a micro-batch's rows and return them as read back."""
         numbered = self._checked(rows).withColumn(MICRO_BATCH, F.lit(micro_batch))
+        self.refresh()
         self._insert(numbered, overwrite=True)
         return self._read_where(F.col(MICRO_BATCH) == micro_batch)
 
+    def written_before(self, micro_batch: int) -> list[int]:
+        """The earlier micro-batches that have rows here."""
+        live, _ = self._partition_folders(self.path)
+        numbers = (int(name.split("=")[1]) for name in live)
+        return [number for number in numbers if number < micro_batch]
+
     def before(self, micro_batch: int) -> DataFrame:
         """The rows of earlier micro-batches, without any from a failed attempt at this one."""
         return self._read_where(_written_before(micro_batch))
@@ -63,6 +72,7 @@ class RevisionLog(BatchLog):
     """A keyed result that late rows can revise. A micro-batch writes only what it changes.
 
     Consumers read the view ``<name>_current``: the latest row of each key, unless it was withdrawn.
+    The stream stores that state from time to time, and reads only it and the revisions since.
     """
 
     def __init__(
@@ -72,6 +82,7 @@ class RevisionLog(BatchLog):
         self.columns = schema.names
         with_flag = StructType([*schema, StructField(WITHDRAWN, BooleanType())])
         super().__init__(spark, name, path, with_flag)
+        self._states = BatchLog(spark, f"{name}_state", f"{path}_state", with_flag)
         spark.sql(f"CREATE VIEW IF NOT EXISTS {name}_current AS {self._standing_in(name)}")
 
     def current(self) -> DataFrame:
@@ -79,7 +90,7 @@ class RevisionLog(BatchLog):
 
     def standing_for(self, groups: DataFrame, micro_batch: int) -> DataFrame:
         """The rows that were current before the micro-batch and agree with a row of ``groups``."""
-        earlier = self.spark.table(self.name).where(_written_before(micro_batch))
+        earlier = self._entries_before(micro_batch)
         entries = splittable_join(earlier, groups.distinct(), groups.columns, "left_semi")
         return self.spark.sql(self._standing_in("{entries}"), entries=entries)
 
@@ -94,6 +105,19 @@ class RevisionLog(BatchLog):
         )
         self.append(changes.select("row.*", WITHDRAWN), micro_batch)
 
+    def _entries_before(self, micro_batch: int) -> DataFrame:
+        """The latest state and the later revisions, which become a new state if they are many."""
+        state = max(self._states.written_before(micro_batch), default=-1)
+        number = F.col(MICRO_BATCH)
+        entries = self._scan().where((number > state) & _written_before(micro_batch))
+        if state >= 0:
+            entries = entries.union(self._states._scan().where(number == state))
+        if sum(written > state for written in self.written_before(micro_batch)) < COMPACT_EVERY:
+            return entries
+        standing = self.spark.sql(self._standing_in("{entries}"), entries=entries)
+        folded = self._states.append(standing.withColumn(WITHDRAWN, F.lit(False)), micro_batch - 1)
+        return folded.withColumn(MICRO_BATCH, F.lit(micro_batch - 1))
+
     def _standing_in(self, entries: str) -> str:
         newest_first = f"PARTITION BY {', '.join(self.keys)} ORDER BY {MICRO_BATCH} DESC"
         return f"""
