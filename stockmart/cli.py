@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 from importlib import import_module
@@ -19,14 +19,18 @@ from stockmart.errors import LoadRefused
 from stockmart.loads import deploy, maintenance
 from stockmart.loads.backfill import backfill
 from stockmart.loads.catch_up import catch_up
+from stockmart.loads.dimension_repair import repair_dimensions
+from stockmart.loads.feed_store import FeedStore
 from stockmart.loads.history import load_history
 from stockmart.loads.incremental import load_file
 from stockmart.loads.rebuild import rebuild
+from stockmart.loads.retract import retract
 from stockmart.plans.dimensions import Dimensions
 from stockmart.plans.feed import FeedFile
 from stockmart.run import Run, utc_now
 from stockmart.schemas import FACT_NAME
 from stockmart.session import build_session
+from stockmart.snapshot import TAKEN_AT, Snapshot
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.warehouse import Warehouse
 from stockmart.streaming.fact_upsert import FactUpsert
@@ -70,6 +74,7 @@ class Commands:
 
     spark: SparkSession
     options: argparse.Namespace
+    launched: datetime = field(default_factory=utc_now)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -83,6 +88,11 @@ class Commands:
     def run(self) -> Run:
         return Run(self.options.actor, self.now)
 
+    @property
+    def started(self) -> datetime:
+        """The time that a run belongs to, even if it ends after midnight."""
+        return self.options.now or self.launched
+
     def now(self) -> datetime:
         return self.options.now or utc_now()
 
@@ -106,15 +116,41 @@ class Commands:
         logger.info("%d inserted, %d updated", *counts)
 
     def catch_up(self) -> None:
-        """Load and log all pending feed files. Meant to run every hour."""
-        catch_up(
-            self.warehouse,
-            self.inputs,
-            self.run,
-            deduplicate=self.options.deduplicate,
-            files_per_merge=self.options.files_per_merge,
-            include_skipped=self.options.include_skipped,
-        )
+        """Load and log all pending feed files, then check the counts. Meant to run every hour."""
+        try:
+            catch_up(
+                self.warehouse,
+                self.inputs,
+                self.run,
+                deduplicate=self.options.deduplicate,
+                files_per_merge=self.options.files_per_merge,
+                include_skipped=self.options.include_skipped,
+            )
+        except LoadRefused:
+            self.check_counts()
+            raise
+        self.check_counts()
+
+    def check_counts(self) -> None:
+        """Judge every table's count for today. In the day's last hour, store the alerts."""
+        failed = daily_counts.check_day(self.warehouse, self.started).where("verdict != 'ok'")
+        logger.info("%d tables have a missing or unusual count", failed.count())
+
+    def retract(self) -> None:
+        """Take bad batches back out of the fact."""
+        rows = retract(self.warehouse, self.inputs, self.options.batch_ids, self.run)
+        logger.info("rows by action: %s", dict(rows.groupBy("action").count().collect()))
+
+    def repair_dimensions(self) -> None:
+        """Store centre and item versions without overlaps, gaps or unknown ids."""
+        rows = repair_dimensions(self.warehouse, self.inputs, self.now().date())
+        logger.info("rows by action: %s", dict(rows.groupBy("action").count().collect()))
+
+    def compact_feed(self) -> None:
+        """Combine the small files of the stored feed's finished days."""
+        pending = ledger.files_in_state(self.warehouse.ledger.read(), ledger.PENDING)
+        days = FeedStore(self.spark, self.options.folder).compact(pending)
+        logger.info("%d days rewritten", len(days))
 
     def backfill(self) -> None:
         """Load and log skipped feed files without overwriting newer stock."""
@@ -148,11 +184,17 @@ class Commands:
         """Run a streaming job from where it last stopped."""
         kind = STREAMS[self.options.job]
         job = kind(self.warehouse, self.inputs, self.run, self.options.files_per_trigger)
-        job.start(self.options.every).awaitTermination()
+        if self.options.every:
+            job.follow(self.options.every)
+        else:
+            job.process_available()
 
     def query(self) -> None:
-        """Run a named query on a snapshot, and show or store its result."""
-        result = named_queries()[self.options.name](self.spark, self.options.inputs)
+        """Run a named query on an export or a live warehouse, and show or store its result."""
+        live = self.warehouse if self.options.warehouse else None
+        clock = self.now() if live else self.options.now or TAKEN_AT
+        tables = Snapshot(self.spark, self.options.inputs, clock, live)
+        result = named_queries()[self.options.name](self.spark, tables)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -188,6 +230,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.restate_keys, target, source)
     add(Commands.remove_duplicates, target)
     add(Commands.refresh_counts, target)
+    add(Commands.check_counts, target, clock)
+    add(Commands.repair_dimensions, target, source, clock)
 
     command = add(Commands.load_file, *load, dedup)
     command.add_argument("batch_id", type=int)
@@ -205,7 +249,15 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running, with an interval such as '1 minute'")
     command.add_argument("--files-per-trigger", type=int)
 
-    command = add(Commands.query, source)
+    command = add(Commands.retract, *load)
+    command.add_argument("batch_ids", type=int, nargs="+")
+
+    command = add(Commands.compact_feed, target)
+    command.add_argument("folder", help="the feed, stored by file day")
+
+    command = add(Commands.query, source, clock)
+    command.add_argument("--warehouse", help="read the fact and the control tables from here")
+    command.add_argument("--database", help="its catalog database; by default named by the folder")
     command.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     command.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser

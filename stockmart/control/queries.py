@@ -4,60 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockmart.control import backlog, daily_counts, dependencies, ledger
 from stockmart.schemas import FACT_NAME, FEED_NAME
-from stockmart.snapshot import Snapshot
+from stockmart.snapshot import Snapshot, Source
 from stockmart.sources.warehouse import Warehouse
 
 
-def register_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_dependency(spark: SparkSession, source: Source) -> DataFrame:
     """Register the fact's upstream, then list every entry of every table's upstream list."""
     table = Warehouse.fresh(spark).dependencies
-    table.append(Snapshot(spark, data_dir).dependencies)
+    table.append(Snapshot.of(spark, source).dependencies)
     dependencies.register(table, FACT_NAME, [FEED_NAME])
     return dependencies.resolve(table.read())
 
 
-def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Everything that each table depends on, directly or through others."""
-    return dependencies.closure(Snapshot(spark, data_dir).dependencies)
+    return dependencies.closure(Snapshot.of(spark, source).dependencies)
 
 
-def dependency_load_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_load_levels(spark: SparkSession, source: Source) -> DataFrame:
     """The wave in which each table can be reloaded, and the tables that depend on themselves."""
-    return dependencies.load_levels(Snapshot(spark, data_dir).dependencies)
+    return dependencies.load_levels(Snapshot.of(spark, source).dependencies)
 
 
-def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_marks(spark: SparkSession, source: Source) -> DataFrame:
     """How far each table has loaded, where a cold start would begin, and how far it lags."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return backlog.lag_per_table(data.ledger, data.dependencies)
 
 
-def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Every table's backlog in load order."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return backlog.pending(data.ledger, data.dependencies)
 
 
-def skipped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Deliveries that a table will never load because its mark has passed them."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return backlog.skipped(data.ledger, data.dependencies)
 
 
-def load_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_duration_report(spark: SparkSession, source: Source) -> DataFrame:
     """Run times per process and day, and the runs that took longer than their hour."""
-    return backlog.run_times(Snapshot(spark, data_dir).ledger)
+    return backlog.run_times(Snapshot.of(spark, source).ledger)
 
 
-def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The daily tracker after the fact's rows were counted anew for every loaded day."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     tracker = Warehouse.fresh(spark).daily_counts
     tracker.replace(data.daily_counts)
     daily_counts.refresh(tracker, data.fact, ledger.files_of(data.ledger, FACT_NAME))
     return tracker.read()
 
 
-def daily_count_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_count_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Days on which a table's recorded row count is missing, collapses or spikes."""
-    return daily_counts.alerts(Snapshot(spark, data_dir).daily_counts)
+    return daily_counts.alerts(Snapshot.of(spark, source).daily_counts)

@@ -7,12 +7,13 @@ centre's pattern is drawn towards that of the whole network.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockmart.functions.numbers import total
 from stockmart.functions.times import date_literal, time_literal
 from stockmart.schemas import CENTER, RECORD
+from stockmart.sources.shared import checkpoint
 
 DAYS_PER_WEEK = 7
 # Weight of a week relative to the one after it.
@@ -32,18 +33,19 @@ def daily_picks(accepted: DataFrame, before: date) -> DataFrame:
     )
 
 
-def week_ahead(accepted: DataFrame, first_day: date, history_weeks: int = 3) -> DataFrame:
-    """Forecast and actual picks for seven days from ``first_day``, learnt from earlier days."""
+def week_ahead(accepted: DataFrame, first_day: date) -> DataFrame:
+    """Forecast and actual picks for seven days from ``first_day``, learnt from all earlier days."""
     offset = F.datediff("day", date_literal(first_day))
     weeks_back = F.floor((-offset - 1) / DAYS_PER_WEEK)
     weighted_picks = F.col("picks") * F.pow(F.lit(WEEKLY_DECAY), weeks_back)
-    in_history = weeks_back.between(0, history_weeks - 1)
+    in_history = offset < 0
     ahead = F.col("ahead")
     same_weekday = F.pmod(offset, DAYS_PER_WEEK) == ahead
 
+    picks = checkpoint(daily_picks(accepted, before=first_day + timedelta(days=DAYS_PER_WEEK)))
+    weeks = picks.where(in_history).groupBy(weeks_back.alias("back")).agg(F.sum("picks").alias("n"))
     days = (
-        daily_picks(accepted, before=first_day + timedelta(days=DAYS_PER_WEEK))
-        .withColumn("ahead", F.explode(F.lit(list(range(DAYS_PER_WEEK)))))
+        picks.withColumn("ahead", F.explode(F.lit(list(range(DAYS_PER_WEEK)))))
         .groupBy(CENTER, "ahead")
         .agg(
             total(weighted_picks, in_history & same_weekday).alias("on_day"),
@@ -59,10 +61,22 @@ def week_ahead(accepted: DataFrame, first_day: date, history_weeks: int = 3) ->
     share = (F.col("on_day") + PATTERN_PRIOR_PICKS * network_share) / (
         F.col("in_week") + PATTERN_PRIOR_PICKS
     )
-    level = F.col("in_week") / sum(WEEKLY_DECAY**week for week in range(history_weeks))
+    level = F.try_divide("in_week", _covered_weight(weeks))
     return days.select(
         CENTER,
         F.date_add(date_literal(first_day), ahead).alias("pick_day"),
         "actual_picks",
         F.coalesce(level * share, F.lit(0.0)).alias("forecast_picks"),
     )
+
+
+def _covered_weight(weeks: DataFrame) -> Column:
+    """The sum of the weeks' weights, each as far as the feed covers it.
+
+    Of the time before the feed began, only each record's last pick is known. A week counts in full
+    if the network has a typical week's picks in it, and otherwise in proportion.
+    """
+    weight, picks = F.pow(F.lit(WEEKLY_DECAY), "back"), F.col("n")
+    typical = weeks.select(F.try_divide(F.sum(weight * picks * picks), F.sum(weight * picks)))
+    covered = weeks.withColumn("covered", F.least(picks / typical.scalar(), F.lit(1.0)))
+    return covered.select(F.sum(weight * F.col("covered"))).scalar()

@@ -21,20 +21,30 @@ _QUARTILE_DEVIATIONS = 0.6745
 
 
 def usual_levels(accepted: DataFrame) -> DataFrame:
-    """Per item, the ``level`` and ``spread`` of the logarithms of its positive quantities."""
+    """Per item, the ``level`` and ``spread`` of the logarithms of its ``stock`` and ``receipt``.
+
+    A row that states no receipt is taken to hold what it received.
+    """
+    amounts = {"stock": F.col("qty"), "receipt": F.coalesce("origqty", "qty")}
     stocked = accepted.where(F.col("qty") > 0)
-    quartiles = F.percentile_approx(F.log("qty"), [0.5, 0.75], 200)
-    overall = stocked.select(quartiles).scalar()
+    quartiles = F.struct(
+        *[
+            F.percentile_approx(F.log(amount), [0.5, 0.75], 200).alias(name)
+            for name, amount in amounts.items()
+        ]
+    )
 
-    def estimate(index: int) -> Column:
-        return shrink(F.col("own")[index], F.col("reports"), F.col("overall")[index], PRIOR_REPORTS)
+    def usual(name: str) -> Column:
+        own, overall = F.col("own")[name], F.col("overall")[name]
+        level, upper = (shrink(own[n], F.col("reports"), overall[n], PRIOR_REPORTS) for n in (0, 1))
+        spread = F.greatest((upper - level) / _QUARTILE_DEVIATIONS, F.lit(MIN_SPREAD))
+        return F.struct(level.alias("level"), spread.alias("spread")).alias(name)
 
-    spread = F.greatest((estimate(1) - estimate(0)) / _QUARTILE_DEVIATIONS, F.lit(MIN_SPREAD))
     return (
         stocked.groupBy("item_id")
         .agg(quartiles.alias("own"), F.count("*").alias("reports"))
-        .withColumn("overall", overall)
-        .select("item_id", estimate(0).alias("level"), spread.alias("spread"))
+        .withColumn("overall", stocked.select(quartiles).scalar())
+        .select("item_id", *map(usual, amounts))
     )
 
 
@@ -44,27 +54,27 @@ def flag_quantities(
     """The implausible rows, with the item's ``usual_qty``, a ``score`` and a ``reason``.
 
     The score is the distance from the usual level in spreads. The reason is 'negative';
-    'above_usual' for a score beyond ``max_score`` that no receipt of that size explains; or
+    'above_usual' for a score beyond ``max_score`` that no receipt of a usual size explains; or
     'above_receipt' for more than ``max_growth`` times the units received, as a slipped digit gives.
     """
     qty, received = F.col("qty"), F.col("origqty")
-    score = (F.log(qty) - F.col("level")) / F.col("spread")
+    score = (F.log(qty) - F.col("stock.level")) / F.col("stock.spread")
+    receipt_score = (F.log(received) - F.col("receipt.level")) / F.col("receipt.spread")
+    explained = ((qty <= received) & (receipt_score <= max_score)).eqNullSafe(True)
     reason = (
         F.when(qty < 0, "negative")
-        .when((score > max_score) & (received.isNull() | (qty > received)), "above_usual")
+        .when((score > max_score) & ~explained, "above_usual")
         .when((received > 0) & (qty > received * max_growth), "above_receipt")
     )
-    # Most rows hold no more than was received, and need not meet the model at all.
-    suspects = accepted.where((qty < 0) | (qty > received) | (qty.isNotNull() & received.isNull()))
     return (
-        splittable_join(suspects, levels, ["item_id"], "left")
+        splittable_join(accepted, levels, ["item_id"], "left")
         .select(
             *STOCK_KEY,
             *FILE,
             "updatetime",
             "qty",
             "origqty",
-            F.exp("level").alias("usual_qty"),
+            F.exp("stock.level").alias("usual_qty"),
             score.alias("score"),
             reason.alias("reason"),
         )

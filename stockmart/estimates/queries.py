@@ -13,43 +13,43 @@ from stockmart.estimates.sampling import stratified_keys
 from stockmart.functions.times import time_literal
 from stockmart.plans import feed
 from stockmart.schemas import FILE, STOCK_KEY
-from stockmart.snapshot import Snapshot
+from stockmart.snapshot import Snapshot, Source
 from stockmart.sources.warehouse import Warehouse
 
 
-def approx_distinct_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct records and items per day, week and overall, from stored daily summaries."""
-    summaries = sketches.daily_summaries(Snapshot(spark, data_dir).accepted)
+    summaries = sketches.daily_summaries(Snapshot.of(spark, source).accepted)
     return sketches.distinct_per_period(Warehouse.fresh(spark).save("daily_summaries", summaries))
 
 
-def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_quantity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of reported quantities per centre and status."""
-    return sketches.quantity_quantiles(Snapshot(spark, data_dir).accepted)
+    return sketches.quantity_quantiles(Snapshot.of(spark, source).accepted)
 
 
-def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_hitter_items(spark: SparkSession, source: Source) -> DataFrame:
     """The items with more than 0.2% of the accepted feed rows."""
-    return sketches.heavy_hitters(Snapshot(spark, data_dir).accepted)
+    return sketches.heavy_hitters(Snapshot.of(spark, source).accepted)
 
 
-def cycle_count_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_count_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable 2% sample of the stock keys of each centre and status, to be counted by hand."""
-    return stratified_keys(Snapshot(spark, data_dir).fact)
+    return stratified_keys(Snapshot.of(spark, source).fact)
 
 
 def forecast_daily_picks(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 24)
+    spark: SparkSession, source: Source, first_day: date = date(2024, 1, 24)
 ) -> DataFrame:
     """Each centre's forecast and actual picks for the week from ``first_day``."""
-    return week_ahead(Snapshot(spark, data_dir).accepted, first_day)
+    return week_ahead(Snapshot.of(spark, source).accepted, first_day)
 
 
 def predict_quality_reject(
-    spark: SparkSession, data_dir: str, train_before: date = date(2024, 1, 25)
+    spark: SparkSession, source: Source, train_before: date = date(2024, 1, 25)
 ) -> DataFrame:
     """Each later feed row's chance of failing the upstream check, learnt from earlier files."""
-    rows = Snapshot(spark, data_dir).feed
+    rows = Snapshot.of(spark, source).feed
     is_earlier = F.col("source_filedate") < time_literal(train_before)
     model = reject_model.RejectModel.fit(rows.where(is_earlier))
     return feed.keyed(rows.where(~is_earlier)).select(
@@ -58,19 +58,19 @@ def predict_quality_reject(
 
 
 def impute_case_weight(
-    spark: SparkSession, data_dir: str, train_before: date = date(2024, 1, 15)
+    spark: SparkSession, source: Source, train_before: date = date(2024, 1, 15)
 ) -> DataFrame:
     """An estimated weight for every case of known size, learnt from the earlier rows."""
     is_earlier = F.col("source_created_date") < time_literal(train_before)
-    return predict_weights(Snapshot(spark, data_dir).fact, may_train=is_earlier)
+    return predict_weights(Snapshot.of(spark, source).fact, may_train=is_earlier)
 
 
-def segment_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_items(spark: SparkSession, source: Source) -> DataFrame:
     """Items in four segments, by how widely they are stocked and how much is held and picked."""
-    return cluster_items(Snapshot(spark, data_dir).fact)
+    return cluster_items(Snapshot.of(spark, source).fact)
 
 
-def detect_quantity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_quantity_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Accepted feed rows whose quantity is implausible, judged by each item's usual levels."""
-    rows = Snapshot(spark, data_dir).accepted
+    rows = Snapshot.of(spark, source).accepted
     return quantity_anomalies.flag_quantities(rows, quantity_anomalies.usual_levels(rows))

@@ -39,17 +39,34 @@ def distinct_per_period(summaries: DataFrame) -> DataFrame:
 
 
 def quantity_quantiles(accepted: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Approximate percentiles of the reported quantities per centre and status."""
+    """Approximate percentiles of the reported quantities per centre and status.
+
+    Each is a quantity that occurs. The sketch holds doubles, so an estimate too large for them to
+    be exact is mapped back to the group's least quantity that rounds to it.
+    """
+    group, rounded = [CENTER, "stock_status"], F.col("qty").cast("double")
     ranks = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("qty", ranks, QUANTILE_ACCURACY)
-    return (
+    estimates = (
         accepted.where(F.col("qty").isNotNull())
-        .groupBy(CENTER, "stock_status")
+        .groupBy(*group)
         .agg(
             F.count("*").alias("row_count"),
-            *[quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
+            F.percentile_approx(rounded, ranks, QUANTILE_ACCURACY).alias("estimates"),
         )
+        .select(*group, "row_count", F.posexplode("estimates").alias("index", "estimate"))
+    )
+    huge = (
+        accepted.where(~F.col("qty").between(1 - 2**53, 2**53 - 1))
+        .groupBy(*group, rounded.alias("estimate"))
+        .agg(F.min("qty").alias("exact"))
     )
+    quantile = F.coalesce("exact", F.col("estimate").try_cast("bigint"))
+    columns = [
+        F.max(F.when(F.col("index") == index, quantile)).alias(f"p{percent}")
+        for index, percent in enumerate(percents)
+    ]
+    resolved = estimates.join(huge, [*group, "estimate"], "left")
+    return resolved.groupBy(*group, "row_count").agg(*columns)
 
 
 def heavy_hitters(accepted: DataFrame, share: float = 0.002) -> DataFrame:

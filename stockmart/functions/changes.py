@@ -15,10 +15,21 @@ def row_hash(columns: Sequence[str], separator: str = "") -> Column:
     Stored hashes have no separator, so neighbours such as (1, 23) and (12, 3) collide.
     Pass one for a new table that need not agree with them.
     """
-    texts = F.array([F.expr(f"CAST({name} AS string)") for name in columns])
+    texts = F.array([_text(name) for name in columns])
     return F.unhex(F.sha2(F.array_join(texts, separator, NULL_TOKEN), 256))
 
 
+def _text(name: str) -> Column:
+    # Before Java 19, some doubles that need an exponent are printed with more digits than identify
+    # them. The JSON library that Spark ships has the shortest form, in the same notation.
+    text = f"CAST({name} AS string)"
+    printer = "'com.fasterxml.jackson.core.io.NumberOutput', 'toString'"
+    return F.expr(
+        f"if(typeof({name}) = 'double' AND contains({text}, 'E'), "
+        f"reflect({printer}, CAST({text} AS double), true), {text})"
+    )
+
+
 def changed_columns(old: str, new: str, names: Sequence[str]) -> Column:
     """Comma-separated names of the fields in which two structs differ; null equals only null."""
     differing = [f"CASE WHEN NOT {old}.{name} <=> {new}.{name} THEN '{name}' END" for name in names]

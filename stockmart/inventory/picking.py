@@ -1,6 +1,6 @@
 """What is picked and when, and how to keep the pick locations supplied."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockmart.functions.keys import NOT_APPLICABLE
@@ -79,9 +79,8 @@ def replenishment_moves(fact: DataFrame) -> DataFrame:
         .agg((total("allocation_qty") - total("stock_qty")).alias("shortfall"))
         .where(F.col("shortfall") > 0)
     )
-    unlocked = F.col("lock_code").isNull() | (F.col("lock_code") == "")
     sources = (
-        fact.where((F.col("stock_status") == "Reserve") & (F.col("stock_qty") > 0) & unlocked)
+        fact.where(_is_free_reserve())
         .groupBy(*RECORD)
         .agg(
             F.sum("stock_qty").alias("reserve_qty"),
@@ -98,3 +97,49 @@ def replenishment_moves(fact: DataFrame) -> DataFrame:
     return drawn.where(uncovered > 0).select(
         *RECORD, "shortfall", "reserve_qty", F.least("reserve_qty", uncovered).alias("move_qty")
     )
+
+
+def transfers(fact: DataFrame) -> DataFrame:
+    """The reserve to send where a centre's own cannot cover its shortfall, largest amounts first.
+
+    An item's needs and its surpluses are each laid end to end. Between two neighbouring ends of
+    either kind, one giver serves one receiver, so no centre is ever compared with all the others.
+    """
+    active = F.col("stock_status") == "Active"
+    shortfall = F.greatest(total("allocation_qty", active) - total("stock_qty", active), F.lit(0))
+    gives, units = F.col("balance") > 0, F.abs("balance")
+    in_turn = Window.partitionBy("item_id", gives).orderBy(units.desc(), CENTER)
+    party = F.struct(F.col(CENTER).alias("center"), units.alias("qty"))
+    ends = (
+        fact.where((F.col(CENTER) != NOT_APPLICABLE) & (F.col("item_id") != NOT_APPLICABLE))
+        .groupBy("item_id", CENTER)
+        .agg((total("stock_qty", _is_free_reserve()) - shortfall).alias("balance"))
+        .where("balance != 0")
+        .withColumn("end", F.sum(units).over(in_turn))
+        .groupBy("item_id", "end")
+        .agg(
+            F.max(F.when(gives, party)).alias("giver"), F.max(F.when(~gives, party)).alias("taker")
+        )
+    )
+    from_the_end = Window.partitionBy("item_id").orderBy(F.desc("end"))
+    return (
+        ends.select(
+            "item_id",
+            *[F.last(side, True).over(from_the_end).alias(side) for side in ("giver", "taker")],
+            (F.col("end") - F.lead("end", default=0).over(from_the_end)).alias("transfer_qty"),
+        )
+        .dropna()
+        .selectExpr(
+            "item_id",
+            "giver.center AS from_center_id",
+            "taker.center AS to_center_id",
+            "giver.qty AS surplus_qty",
+            "taker.qty AS need_qty",
+            "transfer_qty",
+        )
+    )
+
+
+def _is_free_reserve() -> Column:
+    unlocked = F.col("lock_code").isNull() | (F.col("lock_code") == "")
+    return (F.col("stock_status") == "Reserve") & (F.col("stock_qty") > 0) & unlocked

@@ -3,67 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockmart.inventory import holdings, picking, risks
-from stockmart.snapshot import Snapshot
+from stockmart.snapshot import Snapshot, Source
 
 
-def stock_by_center_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_by_center_status(spark: SparkSession, source: Source) -> DataFrame:
     """The stock that each centre holds in each status, with centre and grand totals."""
-    return holdings.totals_by_status(Snapshot(spark, data_dir).fact)
+    return holdings.totals_by_status(Snapshot.of(spark, source).fact)
 
 
-def merchandise_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchandise_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Stock totals for every combination of merchandise group, type and status."""
-    return holdings.merchandise_totals(Snapshot(spark, data_dir).fact)
+    return holdings.merchandise_totals(Snapshot.of(spark, source).fact)
 
 
-def item_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_availability(spark: SparkSession, source: Source) -> DataFrame:
     """Current units per centre and item by status, and how many are free to promise."""
-    return holdings.availability(Snapshot(spark, data_dir).fact)
+    return holdings.availability(Snapshot.of(spark, source).fact)
 
 
-def top_items_per_center(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items_per_center(spark: SparkSession, source: Source) -> DataFrame:
     """The ten items with the most stock in each centre."""
-    return holdings.top_items(Snapshot(spark, data_dir).fact)
+    return holdings.top_items(Snapshot.of(spark, source).fact)
 
 
-def location_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_load(spark: SparkSession, source: Source) -> DataFrame:
     """Units, items, weight and volume in each location or container."""
-    return holdings.load_per_location(Snapshot(spark, data_dir).fact)
+    return holdings.load_per_location(Snapshot.of(spark, source).fact)
 
 
-def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_aging(spark: SparkSession, source: Source) -> DataFrame:
     """How long each centre's stock has gone without activity."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return risks.age_bands(data.fact, data.today)
 
 
-def expiring_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def expiring_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Stock that has expired or will within 30 days."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return risks.expiring(data.fact, data.today)
 
 
-def locked_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def locked_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Problem and locked stock per centre and lock code."""
-    return risks.locked(Snapshot(spark, data_dir).fact)
+    return risks.locked(Snapshot.of(spark, source).fact)
 
 
-def recall_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Shipments that a recall must treat together, because their stock shared containers."""
-    return risks.shipments_in_contact(Snapshot(spark, data_dir).fact)
+    return risks.shipments_in_contact(Snapshot.of(spark, source).fact)
 
 
-def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def abc_classification(spark: SparkSession, source: Source) -> DataFrame:
     """All items ranked by units picked, and classed as fast, medium or slow movers."""
-    return picking.abc_classes(Snapshot(spark, data_dir).fact)
+    return picking.abc_classes(Snapshot.of(spark, source).fact)
 
 
-def picks_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def picks_by_weekday_hour(spark: SparkSession, source: Source) -> DataFrame:
     """When stock was last picked, by centre, weekday and hour."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return picking.last_pick_times(data.fact, data.dimensions)
 
 
-def replenish_from_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenish_from_reserve(spark: SparkSession, source: Source) -> DataFrame:
     """The moves from reserve that cover each shortfall of active stock."""
-    return picking.replenishment_moves(Snapshot(spark, data_dir).fact)
+    return picking.replenishment_moves(Snapshot.of(spark, source).fact)
+
+
+def transfer_between_centers(spark: SparkSession, source: Source) -> DataFrame:
+    """The transfers of surplus reserve that cover what a centre's own reserve cannot."""
+    return picking.transfers(Snapshot.of(spark, source).fact)

@@ -160,3 +160,22 @@ SELECT {RECORD}, shortfall, reserve_qty,
 FROM sources JOIN shortfalls USING (distribution_center_id, item_id)
 QUALIFY move_qty > 0
 """
+
+TRANSFER_BETWEEN_CENTERS = """
+WITH balances AS (
+    SELECT item_id, distribution_center_id AS center,
+        coalesce(sum(stock_qty) FILTER (
+            stock_status = 'Reserve' AND stock_qty > 0 AND coalesce(lock_code, '') = ''), 0)
+        - greatest(0, sum(coalesce(allocation_qty, 0) - coalesce(stock_qty, 0))
+            FILTER (stock_status = 'Active')) AS balance
+    FROM fact_stock WHERE 'Not Applicable' NOT IN (item_id, distribution_center_id) GROUP BY 1, 2
+), spans AS (
+    SELECT *, abs(balance)::BIGINT AS qty, sum(abs(balance)) OVER (
+        PARTITION BY item_id, sign(balance) ORDER BY abs(balance) DESC, center) AS upto
+    FROM balances
+)
+SELECT item_id, s.center AS from_center_id, n.center AS to_center_id, s.qty AS surplus_qty,
+    n.qty AS need_qty,
+    (least(s.upto, n.upto) - greatest(s.upto - s.qty, n.upto - n.qty))::BIGINT AS transfer_qty
+FROM spans s JOIN spans n USING (item_id) WHERE s.balance > 0 AND n.balance < 0 AND transfer_qty > 0
+"""

@@ -3,23 +3,28 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockmart.control import daily_counts, ledger
 from stockmart.errors import LoadRefused
 from stockmart.functions.numbers import total
-from stockmart.loads import deploy, history, maintenance
+from stockmart.functions.times import date_literal
+from stockmart.loads import deploy, dimension_repair, history, maintenance
 from stockmart.loads.backfill import backfill
 from stockmart.loads.catch_up import Merged, catch_up
+from stockmart.loads.feed_store import FeedStore
 from stockmart.loads.incremental import load_file
 from stockmart.loads.rebuild import rebuild
+from stockmart.loads.retract import retract
 from stockmart.loads.run_report import catch_up_with_report
 from stockmart.plans.fact_rows import for_export
-from stockmart.schemas import ROW_HASH
-from stockmart.snapshot import Snapshot
-from stockmart.sources.shared import checkpoint
+from stockmart.schemas import FACT_NAME, ROW_HASH
+from stockmart.snapshot import Snapshot, Source
+from stockmart.sources.shared import checkpoint, fresh_folder
 from stockmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,9 +37,9 @@ class PlannedStop(Exception):
     """Ends a run on purpose, to exercise the restart."""
 
 
-def setup_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def setup_fact_table(spark: SparkSession, source: Source) -> DataFrame:
     """Deploy the fact table, move the exported rows in, and sum up what each day holds."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = Warehouse.fresh(spark)
     deploy.set_up(warehouse)
     deploy.move_in(warehouse, data.fact, dependencies=data.dependencies)
@@ -49,53 +54,53 @@ def setup_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_history(spark: SparkSession, source: Source) -> DataFrame:
     """The fact after it was replaced from the legacy extract, or as it was if that is refused."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = data.restore_fact()
     with _refusal_logged():
         history.load_history(warehouse, data, data.run)
     return for_export(warehouse.fact.read())
 
 
-def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_incremental(spark: SparkSession, source: Source) -> DataFrame:
     """The fact after the first pending feed file was merged into it."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = data.restore_fact()
     _load_first_pending(warehouse, data)
     return for_export(warehouse.fact.read())
 
 
-def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_view(spark: SparkSession, source: Source) -> DataFrame:
     """What consumers see through a view that was published before the next file was loaded."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = data.restore_fact()
     view = warehouse.publish_view()
     _load_first_pending(warehouse, data)
     return for_export(spark.table(view))
 
 
-def catch_up_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """The fact after the hourly job has run, up to the first refused file if there is one."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = data.restore()
     with _refusal_logged():
         catch_up(warehouse, data, data.run)
     return for_export(warehouse.fact.read())
 
 
-def catch_up_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_run_report(spark: SparkSession, source: Source) -> DataFrame:
     """What the hourly job inserted and updated for each pending file, and where it stopped."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = Warehouse.fresh(spark)
     deploy.set_up(warehouse)
     deploy.move_in(warehouse, data.fact, data.ledger)
     return catch_up_with_report(warehouse, data, data.run)
 
 
-def catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_restart(spark: SparkSession, source: Source) -> DataFrame:
     """Restart drill: the fact after a run that stopped before its first ledger row, and a rerun."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = Warehouse.fresh(spark)
     deploy.set_up(warehouse)
     deploy.move_in(warehouse, data.fact, data.ledger, daily_counts=data.daily_counts)
@@ -111,17 +116,17 @@ def catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_export(reopened.fact.read())
 
 
-def rebuild_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_fact(spark: SparkSession, source: Source) -> DataFrame:
     """The fact built from nothing: the history, then every announced feed file."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = Warehouse.fresh(spark)
     rebuild(warehouse, data, data.run)
     return for_export(warehouse.fact.read())
 
 
-def backfill_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_skipped_files(spark: SparkSession, source: Source) -> DataFrame:
     """The rows inserted or overwritten by loading the files that the hourly job passed over."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     warehouse = Warehouse.fresh(spark)
     deploy.move_in(warehouse, data.fact, data.ledger)
     return for_export(backfill(warehouse, data, data.run))
@@ -129,18 +134,18 @@ def backfill_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_partition_range(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     first: date | None = date(2024, 1, 8),
     last: date | None = date(2024, 1, 14),
 ) -> DataFrame:
     """The stored fact rows that were created within a range of days."""
-    fact = Snapshot(spark, data_dir).restore_fact().fact
+    fact = Snapshot.of(spark, source).restore_fact().fact
     return for_export(fact.read_range(first, last).drop(ROW_HASH))
 
 
-def expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def expire_partitions(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored day's rows before and after retention was applied."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     fact = data.restore_fact().fact
 
     def rows_per_day(name: str) -> DataFrame:
@@ -155,15 +160,76 @@ def expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def restate_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The stored rows that were re-keyed after late or corrected centre and item versions."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return maintenance.restate_keys(data.restore_fact().fact, data.dimensions)
 
 
-def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The row that was kept for each stock key with several, and how many were removed."""
-    return for_export(maintenance.remove_duplicates(Snapshot(spark, data_dir).restore_fact()))
+    return for_export(maintenance.remove_duplicates(Snapshot.of(spark, source).restore_fact()))
+
+
+def serve_sql_consumers(spark: SparkSession, source: Source) -> DataFrame:
+    """Three requests in plain SQL, through a function published before a load and an expiry."""
+    data = Snapshot.of(spark, source)
+    warehouse = data.restore_fact()
+    between = warehouse.publish_range_function()
+    _load_first_pending(warehouse, data)
+    maintenance.expire_days(warehouse.fact, data.today)
+    return warehouse.sql(f"""
+        SELECT request, date(source_created_date) AS source_created_day, distribution_center_id,
+            count(*) AS row_count, coalesce(sum(stock_qty), 0) AS stock_qty,
+            max(batch_id) AS last_batch_id
+        FROM (
+            SELECT 'old' AS request, * FROM {between}(NULL, DATE '2016-12-31')
+            UNION ALL SELECT 'week', * FROM {between}(DATE '2024-01-25', DATE '2024-01-31')
+            UNION ALL SELECT 'new', * FROM {between}(DATE '2024-01-31', NULL)
+        )
+        GROUP BY ALL
+    """)
+
+
+def end_of_day_check(
+    spark: SparkSession, source: Source, now: datetime = datetime(2024, 1, 31, 23, 10)
+) -> DataFrame:
+    """Every table's count for the day and its verdict, after the day's last hourly run."""
+    data = replace(Snapshot.of(spark, source), taken_at=now)
+    warehouse = data.restore()
+    with _refusal_logged():
+        catch_up(warehouse, data, data.run)
+    return daily_counts.check_day(warehouse, now)
+
+
+def retract_batches(
+    spark: SparkSession, source: Source, bad_day: date = date(2024, 1, 2)
+) -> DataFrame:
+    """What became of the rows last written by one day's batches, when those were taken back."""
+    data = Snapshot.of(spark, source)
+    warehouse = Warehouse.fresh(spark)
+    deploy.move_in(warehouse, data.fact, data.ledger)
+    loaded = ledger.files_of(data.ledger, FACT_NAME)
+    batch_ids = {file.batch_id for file in loaded if file.file_time.date() == bad_day}
+    return for_export(retract(warehouse, data, batch_ids, data.run, since=bad_day))
+
+
+def repair_dimensions(spark: SparkSession, source: Source) -> DataFrame:
+    """The centre and item versions after overlaps, gaps and unknown ids were mended."""
+    data = Snapshot.of(spark, source)
+    return dimension_repair.repair_dimensions(Warehouse.fresh(spark), data, data.today)
+
+
+def compact_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """Each day of the stored feed, after the files of those that are fully loaded were combined."""
+    data = Snapshot.of(spark, source)
+    store, pending = FeedStore(spark, fresh_folder(spark, "feed")), data.pending_files()
+    store.land(data.feed)
+    store.compact(pending)
+    day = F.col("file_day")
+    finished = day.isNotNull() & ~day.isin([*map(date_literal, daily_counts.days_of(pending))])
+    summary = store.summary()
+    return summary.select(day, finished.alias("finished"), *summary.columns[1:])
 
 
 def _load_first_pending(warehouse: Warehouse, data: Snapshot) -> None:

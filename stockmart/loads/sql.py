@@ -120,3 +120,76 @@ SELECT * {TIMES_AS_TEXT} FROM (
         ORDER BY {descending("updated_datetime", "pz_updated_date", *schemas.PUBLISHED_FACT.names)})
 )
 """
+
+SERVE_SQL_CONSUMERS = f"""
+SELECT request, source_created_date::DATE AS source_created_day, distribution_center_id,
+    count(*) AS row_count, coalesce(sum(stock_qty), 0)::BIGINT AS stock_qty,
+    max(batch_id) AS last_batch_id
+FROM ({LOAD_INCREMENTAL}) JOIN (
+    VALUES ('old', DATE '2016-02-02', DATE '2016-12-31'),
+        ('week', DATE '2024-01-25', DATE '2024-01-31'),
+        ('new', DATE '2024-01-31', DATE '9999-12-31')
+) requests(request, low, high) ON source_created_date::DATE BETWEEN low AND high
+GROUP BY ALL
+"""
+
+RETRACT_BATCHES = f"""
+WITH {VERSIONS}, {FILES}, {STORED}, bad_batches AS (
+    SELECT batch_id FROM logged WHERE source_filedate::DATE = DATE '2024-01-02'
+), bad AS (
+    FROM stored SEMI JOIN bad_batches USING (batch_id)
+), newest AS (
+    SELECT {FEED_AS_FACT} FROM versions SEMI JOIN logged USING (batch_id, source_filedate)
+    WHERE batch_id NOT IN (FROM bad_batches)
+    QUALIFY 1 = row_number() OVER (PARTITION BY {KEY} ORDER BY {descending(*schemas.FILE)})
+), incoming AS ({fact_rows("FROM newest", greatest_keys=True)})
+SELECT * {TIMES_AS_TEXT} FROM (
+    SELECT {overwritten("true")}, 'restored' AS action FROM bad old JOIN incoming new USING ({KEY})
+    UNION ALL
+    SELECT {FACT_COLUMNS}, if(pz_created_date >= '2024-01-02', 'deleted', 'unrecoverable')
+    FROM bad ANTI JOIN incoming USING ({KEY})
+)
+"""
+
+REPAIR_DIMENSIONS = f"""
+WITH {ACCEPTED}, given(dimension, old_key, natural_id, old_from, old_to) AS (
+    SELECT 'dim_site', * FROM dim_site UNION ALL SELECT 'dim_item', * FROM dim_item
+), kept AS (
+    FROM given WHERE natural_id IS NOT NULL AND old_from <= coalesce(old_to, old_from)
+    QUALIFY old_key = max(old_key) OVER (PARTITION BY dimension, natural_id, old_from)
+), mended AS (
+    SELECT *, if(row_number() OVER w = 1, least(old_from, TIMESTAMP '2017-01-01'), old_from)
+            AS valid_from,
+        coalesce(lead(old_from) OVER w - INTERVAL 1 MICROSECOND, old_to, TIMESTAMP '2199-12-31')
+            AS valid_to
+    FROM kept WINDOW w AS (PARTITION BY dimension, natural_id ORDER BY old_from)
+), missing(dimension, natural_id) AS (
+    (SELECT 'dim_site', distribution_center_id FROM accepted
+     UNION SELECT 'dim_item', item_id FROM accepted)
+    EXCEPT SELECT dimension, natural_id FROM kept
+)
+SELECT dimension, natural_id, valid_from, valid_to, old_key, old_key AS surrogate_key,
+    if(valid_from = old_from AND valid_to = old_to, 'unchanged', 'adjusted') AS action
+FROM mended
+UNION ALL
+SELECT *, TIMESTAMP '2017-01-01', TIMESTAMP '2199-12-31', NULL,
+    (SELECT greatest(max(old_key), 0) FROM given WHERE dimension = missing.dimension)
+        + row_number() OVER (PARTITION BY dimension ORDER BY natural_id), 'added'
+FROM missing
+"""
+
+COMPACT_FEED = f"""
+WITH {FILES}, days AS (
+    SELECT if(batch_id IS NULL, NULL, source_filedate::DATE) AS file_day,
+        count(DISTINCT (batch_id, source_filedate)) AS files, count(*) AS row_count,
+        coalesce(sum(qty), 0)::BIGINT AS qty
+    FROM raw_stock GROUP BY 1
+), judged AS (
+    SELECT *, if(file_day IS NULL, 1, files) AS deliveries, file_day IS NOT NULL
+        AND file_day NOT IN (SELECT source_filedate::DATE FROM pending) AS finished
+    FROM days
+)
+SELECT file_day, finished, deliveries, row_count, qty,
+    if(finished, least(deliveries, ceil(row_count / 1e6)::BIGINT), deliveries) AS data_files
+FROM judged
+"""

@@ -1,53 +1,54 @@
 """Named queries that show the steps of the loads on a snapshot. None of them changes a table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockmart.operators import merge
+from stockmart.operators.key_filter import may_match
 from stockmart.plans import fact_rows, feed, legacy
 from stockmart.plans.dimensions import TIME_ROLES
 from stockmart.plans.fact_rows import WHEN_CHANGED, for_export
 from stockmart.schemas import FACT, FILE, ROW_HASH, STOCK_KEY
-from stockmart.snapshot import Snapshot
+from stockmart.snapshot import Snapshot, Source
 from stockmart.sources.shared import checkpoint
 
 
-def filter_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, source: Source) -> DataFrame:
     """The feed rows whose upstream verdict lets them in."""
-    return feed.filter_quality(Snapshot(spark, data_dir).feed)
+    return feed.filter_quality(Snapshot.of(spark, source).feed)
 
 
-def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_lookback(spark: SparkSession, source: Source) -> DataFrame:
     """The feed rows that were updated in this year or the seven before."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return feed.filter_lookback(data.feed, data.today)
 
 
-def filter_legacy_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_legacy_lookback(spark: SparkSession, source: Source) -> DataFrame:
     """The legacy rows with a readable update date in this year or the seven before."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return legacy.filter_lookback(data.legacy, data.today)
 
 
-def join_status_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_status_priority(spark: SparkSession, source: Source) -> DataFrame:
     """The legacy rows whose status is listed, each with that status's priority."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return legacy.join_status_priority(data.legacy, data.statuses).drop("status")
 
 
-def conform_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_raw(spark: SparkSession, source: Source) -> DataFrame:
     """The accepted feed, cleaned and under the fact's column names."""
-    return for_export(feed.conform(Snapshot(spark, data_dir).accepted))
+    return for_export(feed.conform(Snapshot.of(spark, source).accepted))
 
 
-def conform_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_legacy(spark: SparkSession, source: Source) -> DataFrame:
     """The whole legacy extract as typed fact columns, with its malformed rows marked."""
-    conformed = legacy.conform(legacy.keyed(Snapshot(spark, data_dir).legacy))
+    conformed = legacy.conform(legacy.keyed(Snapshot.of(spark, source).legacy))
     return for_export(conformed, "updated_datetime")
 
 
-def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """All eight surrogate keys of every accepted feed row."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return data.dimensions.lookup_all_keys(feed.conform(data.accepted)).selectExpr(
         *STOCK_KEY,
         "updated_datetime AS updatetime",
@@ -57,64 +58,69 @@ def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_hash(spark: SparkSession, source: Source) -> DataFrame:
     """The change hash of every fact row."""
-    hashed = fact_rows.add_row_hash(Snapshot(spark, data_dir).fact)
+    hashed = fact_rows.add_row_hash(Snapshot.of(spark, source).fact)
     return for_export(hashed).select(*STOCK_KEY, ROW_HASH)
 
 
-def dedup_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_latest_file(spark: SparkSession, source: Source) -> DataFrame:
     """The most recently delivered feed row of each stock key."""
-    return feed.latest_delivered(Snapshot(spark, data_dir).accepted)
+    return feed.latest_delivered(Snapshot.of(spark, source).accepted)
 
 
-def dedup_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_by_priority(spark: SparkSession, source: Source) -> DataFrame:
     """The legacy row that wins each stock key by status priority and date, and out of how many."""
-    return legacy.winners_by_priority(_keyable_candidates(Snapshot(spark, data_dir)))
+    return legacy.winners_by_priority(_keyable_candidates(Snapshot.of(spark, source)))
 
 
-def dedup_latest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_latest_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The most recently ingested legacy row of each stock key."""
-    return legacy.latest_ingested(_keyable_candidates(Snapshot(spark, data_dir)))
+    return legacy.latest_ingested(_keyable_candidates(Snapshot.of(spark, source)))
 
 
-def prepare_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_batch(spark: SparkSession, source: Source) -> DataFrame:
     """The fact rows that the pending files will offer to the merge, each with its file time."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     incoming = fact_rows.from_files(data, data.pending_files(), data.run)
     return for_export(incoming.select(*FACT.names, "source_filedate"))
 
 
-def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Dry run: what each pending file on its own would do to each of its stock keys."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     incoming = fact_rows.from_files(data, data.pending_files(), data.run)
-    return merge.classify_changes(fact_rows.add_row_hash(data.fact), incoming, FILE, WHEN_CHANGED)
+    stored = fact_rows.add_row_hash(data.fact_of_pending_keys())
+    return merge.classify_changes(stored, incoming, FILE, WHEN_CHANGED)
 
 
-def merge_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_inserts(spark: SparkSession, source: Source) -> DataFrame:
     """Dry run: the rows that the deduplicated backlog would add to the fact."""
-    _, incoming, matches = _backlog_merge(Snapshot(spark, data_dir))
+    _, incoming, matches = _backlog_merge(Snapshot.of(spark, source))
     return for_export(merge.merge_inserts(incoming, matches, WHEN_CHANGED).select(FACT.names))
 
 
-def merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_updates(spark: SparkSession, source: Source) -> DataFrame:
     """Dry run: the stored rows that the deduplicated backlog would overwrite, as they would be."""
-    _, incoming, matches = _backlog_merge(Snapshot(spark, data_dir))
+    _, incoming, matches = _backlog_merge(Snapshot.of(spark, source))
     return for_export(merge.merge_updates(incoming, matches, WHEN_CHANGED).select(FACT.names))
 
 
-def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Dry run: the whole fact as the deduplicated backlog would leave it."""
-    merged = merge.scd1_merge(*_backlog_merge(Snapshot(spark, data_dir)), WHEN_CHANGED)
-    return for_export(merged.select(FACT.names))
+    data = Snapshot.of(spark, source)
+    affected, incoming, matches = _backlog_merge(data)
+    stored, others = (fact_rows.add_row_hash(data.fact.where(c)) for c in (affected, ~affected))
+    merged = merge.scd1_merge(stored, incoming, matches, WHEN_CHANGED)
+    return for_export(merged.unionByName(others).select(FACT.names))
 
 
-def _backlog_merge(data: Snapshot) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _backlog_merge(data: Snapshot) -> tuple[Column, DataFrame, DataFrame]:
     versions = fact_rows.from_files(data, data.pending_files(), data.run, deduplicate=True)
-    stored = fact_rows.add_row_hash(data.fact)
     incoming = checkpoint(fact_rows.net_changes(versions))
-    return stored, incoming, checkpoint(merge.match_stored(stored, incoming, WHEN_CHANGED))
+    affected = may_match(incoming.select(STOCK_KEY))
+    stored = fact_rows.add_row_hash(data.fact.where(affected))
+    return affected, incoming, checkpoint(merge.match_stored(stored, incoming, WHEN_CHANGED))
 
 
 def _keyable_candidates(data: Snapshot) -> DataFrame:

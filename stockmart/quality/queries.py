@@ -5,86 +5,87 @@ from pyspark.sql import functions as F
 
 from stockmart.plans import fact_rows, feed, legacy
 from stockmart.quality import dimension_checks, fact_checks, feed_checks, legacy_checks, reconcile
-from stockmart.snapshot import Snapshot
+from stockmart.snapshot import Snapshot, Source
 from stockmart.sources.warehouse import Warehouse
 
 
-def quarantine_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_feed_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """Store the feed rows that the loads drop, each with its reason, and return them."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return Warehouse.fresh(spark).save("feed_quarantine", feed.rejected(data.feed, data.today))
 
 
-def repeated_keys_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_keys_in_file(spark: SparkSession, source: Source) -> DataFrame:
     """Stock keys sent more than once in a file, which double fact rows or stop the merge."""
-    return feed_checks.repeated_keys(Snapshot(spark, data_dir).accepted)
+    return feed_checks.repeated_keys(Snapshot.of(spark, source).accepted)
 
 
-def key_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_spelling_report(spark: SparkSession, source: Source) -> DataFrame:
     """Raw centres, items and statuses that cleaning rewrites, cuts or folds together."""
-    return feed_checks.key_spellings(Snapshot(spark, data_dir).feed)
+    return feed_checks.key_spellings(Snapshot.of(spark, source).feed)
 
 
-def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every feed column per delivery day, to spot fields that go empty or change shape."""
     file_day = F.col("source_filedate").cast("date").alias("file_day")
-    return feed_checks.column_profile(Snapshot(spark, data_dir).feed, file_day)
+    return feed_checks.column_profile(Snapshot.of(spark, source).feed, file_day)
 
 
-def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """How late each centre's stock updates reach the feed."""
-    return feed_checks.lateness(Snapshot(spark, data_dir).accepted)
+    return feed_checks.lateness(Snapshot.of(spark, source).accepted)
 
 
-def legacy_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_preflight(spark: SparkSession, source: Source) -> DataFrame:
     """Every legacy row accounted for: dropped, superseded, loadable or fatal to the load."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return legacy_checks.preflight(data.legacy, data.statuses, data.today)
 
 
-def reconcile_legacy_with_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_legacy_with_fact(spark: SparkSession, source: Source) -> DataFrame:
     """Migration sign-off: how much of each centre's legacy stock is present and equal."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     candidates = legacy.candidates(data.legacy, data.statuses, data.today)
     return legacy_checks.compare_with_fact(candidates, data.fact)
 
 
-def dimension_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_interval_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Centre and item versions whose validity overlaps, leaves a gap or can never match."""
-    return dimension_checks.interval_faults(Snapshot(spark, data_dir).dimensions)
+    return dimension_checks.interval_faults(Snapshot.of(spark, source).dimensions)
 
 
-def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_miss_report(spark: SparkSession, source: Source) -> DataFrame:
     """Centres and items of the feed that fail the point-in-time lookup, and why."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return dimension_checks.lookup_misses(data.accepted, data.dimensions)
 
 
-def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each centre's breaches of unique keys, documented values and foreign keys."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return fact_checks.integrity(data.fact, data.dimensions)
 
 
-def superseded_status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def superseded_status_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Fact rows that a change of status left behind."""
-    return fact_checks.superseded_rows(Snapshot(spark, data_dir).fact)
+    return fact_checks.superseded_rows(Snapshot.of(spark, source).fact)
 
 
-def hash_blind_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_blind_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Pending changes that the merge will miss, because its hash has no separator."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     incoming = fact_rows.from_files(data, data.pending_files(), data.run, deduplicate=True)
-    return fact_checks.changes_with_equal_hash(incoming, fact_rows.add_row_hash(data.fact))
+    stored = fact_rows.add_row_hash(data.fact_of_pending_keys())
+    return fact_checks.changes_with_equal_hash(incoming, stored)
 
 
-def reconcile_feed_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_feed_with_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each file's rows, and whether it is loaded, pending, skipped or was never announced."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return reconcile.feed_with_ledger(data.feed, data.ledger, data.today)
 
 
-def reconcile_fact_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_fact_with_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Stock keys on which the fact disagrees with the files that the ledger logs as loaded."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     return reconcile.fact_with_feed(data.fact, data.accepted, data.ledger)

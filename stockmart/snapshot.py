@@ -1,28 +1,59 @@
 """What the named queries run on: a read-only export of all tables, taken on a known day."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockmart.control.ledger import PENDING, files_in_state
 from stockmart.loads.deploy import move_in
+from stockmart.operators.key_filter import may_match
 from stockmart.plans.dimensions import Dimensions
-from stockmart.plans.feed import FeedFile, accepted
+from stockmart.plans.feed import FeedFile, accepted, in_files
 from stockmart.run import Run
+from stockmart.schemas import ROW_HASH, STOCK_KEY
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.warehouse import Warehouse
 
 TAKEN_AT = datetime(2024, 2, 1)
 
+_STORED_AS = {
+    "fact_stock": "fact",
+    "process_tracker": "ledger",
+    "process_dependencies": "dependencies",
+    "daily_tracker": "daily_counts",
+}
 
+type Source = str | Snapshot
+
+
+@dataclass(frozen=True)
 class Snapshot(Inputs):
     """An input folder with a stopped clock, so that a query gives the same rows whenever it runs.
 
-    A query that changes tables works on copies in a fresh warehouse.
+    With a ``live`` warehouse, the fact and the control tables are read from there instead. A query
+    that changes tables always works on copies in a fresh warehouse.
     """
 
-    run = Run("loader", lambda: TAKEN_AT)
-    today = TAKEN_AT.date()
+    taken_at: datetime = TAKEN_AT
+    live: Warehouse | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "Snapshot":
+        return source if isinstance(source, Snapshot) else cls(spark, source)
+
+    @property
+    def run(self) -> Run:
+        return Run("loader", lambda: self.taken_at)
+
+    @property
+    def today(self) -> date:
+        return self.taken_at.date()
+
+    def read(self, name: str) -> DataFrame:
+        if self.live is not None and name in _STORED_AS:
+            return getattr(self.live, _STORED_AS[name]).read().drop(ROW_HASH)
+        return super().read(name)
 
     @property
     def feed(self) -> DataFrame:
@@ -64,6 +95,11 @@ class Snapshot(Inputs):
         """The announced files above the fact's mark, in load order."""
         return files_in_state(self.ledger, PENDING)
 
+    def fact_of_pending_keys(self) -> DataFrame:
+        """The fact rows whose stock key is in a pending file, and a few others."""
+        pending = in_files(self.accepted, self.pending_files())
+        return self.fact.where(may_match(pending.select(STOCK_KEY)))
+
     def restore_fact(self) -> Warehouse:
         """A fresh warehouse that holds the exported fact."""
         warehouse = Warehouse.fresh(self.spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockmart.plans.fact_rows import for_export
-from stockmart.snapshot import Snapshot
+from stockmart.snapshot import Snapshot, Source
 from stockmart.sources.warehouse import Warehouse
 from stockmart.streaming.fact_upsert import FactUpsert
 from stockmart.streaming.intake import AnnouncedRows, DropResends, EnrichFeed
@@ -13,46 +13,46 @@ from stockmart.streaming.pick_sessions import PickSessions
 from stockmart.streaming.stockouts import StockoutAlerts
 
 
-def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The fact that results from streaming the whole feed into an empty one."""
-    return for_export(_run(FactUpsert, spark, data_dir))
+    return for_export(_run(FactUpsert, spark, source))
 
 
-def stream_enrich_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Accepted rows with their centre and item keys; rejected rows go to a quarantine table."""
-    return _run(EnrichFeed, spark, data_dir)
+    return _run(EnrichFeed, spark, source)
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, source: Source) -> DataFrame:
     """Each distinct stock state once, however often the feed sends it."""
-    return _run(DropResends, spark, data_dir)
+    return _run(DropResends, spark, source)
 
 
-def stream_announced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_announced_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The accepted rows whose file the ledger has announced."""
-    return _run(AnnouncedRows, spark, data_dir)
+    return _run(AnnouncedRows, spark, source)
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Stock updates per centre and hour of activity, late rows included."""
-    return _run(HourlyActivity, spark, data_dir)
+    return _run(HourlyActivity, spark, source)
 
 
-def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Each source system's share of rejected rows over a sliding three hours."""
-    return _run(RejectRate, spark, data_dir)
+    return _run(RejectRate, spark, source)
 
 
-def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stockout_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """An alert for each time that active stock ran out or was refilled."""
-    return _run(StockoutAlerts, spark, data_dir)
+    return _run(StockoutAlerts, spark, source)
 
 
-def stream_pick_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pick_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """The picks at each location, grouped into bursts of activity."""
-    return _run(PickSessions, spark, data_dir)
+    return _run(PickSessions, spark, source)
 
 
-def _run(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Snapshot(spark, data_dir)
+def _run(job: type[StreamJob], spark: SparkSession, source: Source) -> DataFrame:
+    data = Snapshot.of(spark, source)
     return job(Warehouse.fresh(spark), data, data.run).process_available()

@@ -9,7 +9,11 @@ from stockmart.functions.numbers import total
 from stockmart.functions.times import date_literal, microsecond, time_literal
 from stockmart.operators.runs import collapse_runs
 from stockmart.plans.feed import readings, up_to_quantity
-from stockmart.schemas import CENTER, RECORD
+from stockmart.schemas import CENTER, ON_HAND_STATUSES, RECORD
+
+# The most units that one record can believably hold, and the most for each unit received.
+MAX_UNITS = 10_000_000
+MAX_GROWTH = 5
 
 
 def validity_periods(accepted: DataFrame) -> DataFrame:
@@ -29,7 +33,22 @@ def validity_periods(accepted: DataFrame) -> DataFrame:
 
 def movements(accepted: DataFrame) -> DataFrame:
     """Units in and out per centre, item and day, from the steps between known quantities."""
-    known = readings(up_to_quantity(accepted)).where(F.col("qty").isNotNull())
+    return _steps(readings(up_to_quantity(accepted)).where(F.col("qty").isNotNull()))
+
+
+def on_hand_movements(accepted: DataFrame) -> DataFrame:
+    """As ``movements``, between the believable readings of stock that is on hand.
+
+    The correction of a corrupt quantity moves nothing, so those that are negative, absurd or
+    several times their receipt are passed over.
+    """
+    ceiling = F.when(F.col("origqty").between(1, MAX_UNITS), F.col("origqty") * MAX_GROWTH)
+    believable = F.col("qty").between(0, F.least(ceiling, F.lit(MAX_UNITS)))
+    known = readings(accepted.select(*up_to_quantity(accepted).columns, "origqty"))
+    return _steps(known.where(believable & F.col("stock_status").isin(ON_HAND_STATUSES)))
+
+
+def _steps(known: DataFrame) -> DataFrame:
     step = F.col("next.state.qty") - F.col("state.qty")
     return (
         collapse_runs(known, RECORD, "updatetime", ["qty"])

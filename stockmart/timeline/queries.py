@@ -5,52 +5,53 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stockmart.inventory.holdings import availability
-from stockmart.snapshot import Snapshot
+from stockmart.snapshot import Snapshot, Source
 from stockmart.sources.warehouse import Warehouse
 from stockmart.timeline import deliveries, levels, statuses
 
 
-def feed_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """Store and return which fields of each stock key changed in which file."""
-    changes = deliveries.change_log(Snapshot(spark, data_dir).accepted)
+    changes = deliveries.change_log(Snapshot.of(spark, source).accepted)
     return Warehouse.fresh(spark).save("feed_change_log", changes)
 
 
-def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_overwrites(spark: SparkSession, source: Source) -> DataFrame:
     """Late feed rows that overwrite newer stock, as the merge does not check recency."""
-    return deliveries.stale_versions(Snapshot(spark, data_dir).accepted)
+    return deliveries.stale_versions(Snapshot.of(spark, source).accepted)
 
 
-def stock_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_version_history(spark: SparkSession, source: Source) -> DataFrame:
     """Store and return each record's states with their validity, for point-in-time questions."""
-    history = levels.validity_periods(Snapshot(spark, data_dir).accepted)
+    history = levels.validity_periods(Snapshot.of(spark, source).accepted)
     return Warehouse.fresh(spark).save("stock_version_history", history)
 
 
-def daily_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stock_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Store by day, and return, the closing stock of each day of the last full month."""
-    data = Snapshot(spark, data_dir)
+    data = Snapshot.of(spark, source)
     last = data.today.replace(day=1) - timedelta(days=1)
     closing = levels.closing_stock(data.accepted, last.replace(day=1), last)
     return Warehouse.fresh(spark).save("daily_stock_snapshot", closing, dated_by="snapshot_day")
 
 
-def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_movements(spark: SparkSession, source: Source) -> DataFrame:
     """Daily units in and out per centre and item."""
-    return levels.movements(Snapshot(spark, data_dir).accepted)
+    return levels.movements(Snapshot.of(spark, source).accepted)
 
 
-def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
     """How long each centre's available stock of an item lasts, at the last four weeks' outflow."""
-    data = Snapshot(spark, data_dir)
-    return levels.cover(availability(data.fact), levels.movements(data.accepted), data.today)
+    data = Snapshot.of(spark, source)
+    moves = levels.on_hand_movements(data.accepted)
+    return levels.cover(availability(data.fact), moves, data.today)
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How stock moves between statuses in each centre, and how long it stays before moving."""
-    return statuses.transitions(Snapshot(spark, data_dir).accepted)
+    return statuses.transitions(Snapshot.of(spark, source).accepted)
 
 
-def inbound_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbound_lead_time(spark: SparkSession, source: Source) -> DataFrame:
     """How long each centre takes to put inbound stock away, and how much is still open."""
-    return statuses.lead_time_percentiles(Snapshot(spark, data_dir).accepted)
+    return statuses.lead_time_percentiles(Snapshot.of(spark, source).accepted)

@@ -69,8 +69,13 @@ FROM steps WHERE step != 0 GROUP BY 1, 2, 3
 """
 
 DAYS_OF_COVER = f"""
-WITH recent AS (
-    FROM ({STOCK_MOVEMENTS}) WHERE movement_day BETWEEN DATE '2024-01-04' AND DATE '2024-01-31'
+WITH {READINGS}, recent AS (
+    SELECT distribution_center_id, item_id, lag(qty) OVER in_order - qty AS units_out
+    FROM readings
+    WHERE stock_status IN ('Active', 'Reserve') AND qty BETWEEN 0 AND 10000000
+        AND (coalesce(origqty, 0) <= 0 OR qty <= 5 * origqty::HUGEINT)
+    {_IN_TIME_ORDER}
+    QUALIFY units_out > 0 AND updatetime::DATE BETWEEN DATE '2024-01-04' AND DATE '2024-01-31'
 )
 SELECT distribution_center_id, item_id, available_qty,
     coalesce(sum(units_out), 0) / 28 AS daily_outflow,

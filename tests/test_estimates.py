@@ -219,10 +219,12 @@ def test_planted_anomalies_are_flagged_by_their_own_items_standard(spark, snapsh
         feed_row(idx=4, sku="seen once", qty=3_200_000_000, origqty=32),
         feed_row(idx=5, sku="rings", qty=5000, origqty=5000),
         feed_row(idx=6, sku="soap", qty=None),
+        feed_row(idx=7, sku="rings", qty=3_200_000_000, origqty=3_200_000_000),
+        *[feed_row(idx=8, sku="by the pallet", qty=qty, origqty=900) for qty in [4] * 200 + [900]],
     ]
     flagged = queries.detect_quantity_anomalies(spark, snapshot_of(raw_stock=rows).folder)
     reasons = dict(tuples(flagged, "stock_sequence_num", "reason").keys())
-    assert reasons.keys() == {1, 2, 3, 4}
+    assert reasons.keys() == {1, 2, 3, 4, 5, 7}
     assert [reasons[number] for number in (1, 2, 3)] == ["above_usual", "negative", "above_receipt"]
 
 
@@ -231,3 +233,16 @@ def test_anomalies_are_rare_and_include_the_gross_ones(spark, large_dir):
     gross = "qty < 0 OR (origqty > 0 AND qty >= 100 * origqty)"
     assert set(exact(large_dir, f"SELECT {KEY}, qty FROM accepted WHERE {gross}")) <= set(flagged)
     assert flagged.total() < 0.01 * exact(large_dir, "SELECT count(*) FROM accepted")[0][0]
+
+
+def test_quantiles_beyond_the_precision_of_doubles_are_quantities_that_occur(spark, snapshot_of):
+    lone = {"Active": 9007199254740993, "Reserve": 2**63 - 1}
+    data = snapshot_of(raw_stock=[feed_row(status=status, qty=qty) for status, qty in lone.items()])
+    found = queries.approx_quantity_quantiles(spark, data)
+    assert set(tuples(found, "stock_status", "p50", "p99")) == {(s, q, q) for s, q in lone.items()}
+
+
+def test_forecast_learns_from_picks_of_any_age(snapshot_of):
+    rows = [feed_row(idx=idx, lastpicktime=at("2023-12-15 09:00")) for idx in range(6)]
+    week = week_ahead(snapshot_of(raw_stock=rows).accepted, date(2024, 1, 24))
+    assert [row[3] for row in sorted(tuples(week))] == pytest.approx([0, 0, 6, 0, 0, 0, 0])

@@ -40,4 +40,4 @@ def test_query_returns_the_rows_of_its_statement(comparisons, name):
 
 def test_only_estimates_and_the_strict_catch_up_lack_a_statement():
     exact = {name for name, query in named_queries().items() if "estimates" not in query.__module__}
-    assert exact - set(STATED) == {"catch_up_backlog", "catch_up_run_report"}
+    assert exact - set(STATED) == {"catch_up_backlog", "catch_up_run_report", "end_of_day_check"}
