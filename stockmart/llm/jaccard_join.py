@@ -147,7 +147,7 @@ class _Join:
                 yield min(nodes[a], nodes[b]), max(nodes[a], nodes[b]), overlap / union
 
         tasks = self._tile_pairs(self._members.withColumn("settled", F.lit(False)))
-        found = self._traverse(tasks, links, "a bigint, b bigint, jaccard double").distinct()
+        found = _traverse(tasks, self._sets, links, "a bigint, b bigint, jaccard double").distinct()
         ids = self._nodes.select("node", "key.id")
         between_sets = found.join(ids.toDF("a", "one"), "a").join(ids.toDF("b", "other"), "b")
         firsts = self._nodes.selectExpr("digest", "key AS first")
@@ -164,10 +164,10 @@ class _Join:
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """Each row's set as its size, a digest and the shingles in one fixed range of hashes.
 
-        The range is a quarter wider than the share of a set that a partner may lack.
+        The range is half as wide again as the share of a set that a partner may lack.
         """
         words = self._words
-        bound = int(min((1 - self._threshold) * 5 / 4, 1) * (2**64 - 1)) - 2**63
+        bound = int(min((1 - self._threshold) * 3 / 2, 1) * (2**64 - 1)) - 2**63
 
         def profile(rows):
             for key, data in rows:
@@ -269,7 +269,7 @@ class _Join:
         alone = self._members.select(
             "block", F.explode(own).alias("task"), "node", (~is_pivot).alias("follows")
         )
-        within = self._stage(self._traverse(alone, star, schema))
+        within = self._stage(_traverse(alone, self._sets, star, schema))
 
         divided = self._members.where(tiles > 1)
         if divided.isEmpty():
@@ -277,7 +277,8 @@ class _Join:
         reached = within.toDF("block", "node", "pivot").withColumn("reached", F.lit(True))
         marked = divided.join(reached, ["block", "node", "pivot"], "left")
         marked = marked.withColumn("settled", is_pivot | F.col("reached").isNotNull())
-        across = self._traverse(self._tile_pairs(self._stage(marked)), star, schema)
+        paired = self._stage(self._tile_pairs(self._stage(marked)))
+        across = _traverse(paired, self._sets.where(may_match(paired.select("node"))), star, schema)
         return within.union(across).drop("block")
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
@@ -299,21 +300,24 @@ class _Join:
             .select("block", task.alias("task"), "node", (~settled).alias("follows"))
         )
 
-    def _traverse(
-        self,
-        tasks: DataFrame,
-        visit: Callable[[int, tuple[int, ...], SignatureTree], Iterable[tuple]],
-        schema: str,
-    ) -> DataFrame:
-        """Visit a signature tree of each task's nodes, in which those that ``follow`` come last."""
-
-        def traverse(rows):
-            for (block, _), group in groupby(rows, itemgetter(0, 1)):
-                *_, nodes, sets = zip(*sorted(group))
-                yield from visit(block, nodes, SignatureTree([np.array(s) for s in sets]))
-
-        loaded = tasks.join(self._sets, "node")["block", "task", "follows", "node", "shingles"]
-        return map_partitions(in_sorted_groups(loaded, "block", "task"), traverse, schema)
+
+def _traverse(
+    tasks: DataFrame,
+    sets: DataFrame,
+    visit: Callable[[int, tuple[int, ...], SignatureTree], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Visit a signature tree of each task's nodes, in which those that ``follow`` come last."""
+
+    def traverse(rows):
+        for (block, _), group in groupby(rows, itemgetter(0, 1)):
+            *_, nodes, shingles = zip(*sorted(group))
+            yield from visit(block, nodes, SignatureTree([np.array(own) for own in shingles]))
+
+    # A hash join spares sorting the wide rows of the sets.
+    loaded = tasks.hint("shuffle_hash").join(sets, "node")
+    loaded = loaded.select("block", "task", "follows", "node", "shingles")
+    return map_partitions(in_sorted_groups(loaded, "block", "task"), traverse, schema)
 
 
 def _covers(shingles: Column, share: Fraction) -> Column:
