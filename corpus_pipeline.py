@@ -16,6 +16,9 @@ from stockmart.llm.substring_dedup import remove_repeats
 from stockmart.llm.toxicity import drop_toxic
 from stockmart.sources.shared import fresh_folder
 
+# Fifty words of four letters, so that a repeated paragraph is cut but a stock sentence is not.
+PASSAGE_BYTES = 250
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled ones finds toxic."""
@@ -29,7 +32,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur twice, and drop the documents that had nothing else."""
-    kept = remove_repeats(docs)
+    kept = remove_repeats(docs, PASSAGE_BYTES)
     if "n_chars" not in kept.columns:
         return kept
     return kept.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
