@@ -7,7 +7,6 @@ its place in it by its rank among the pieces of its length (after Krell et al.,
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from heapq import heappop, heappush
-from struct import pack as pack_bytes
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockmart.llm.tasks import LeanStaging, map_partitions, shuffle_partitions, sql_type, utf8
-from stockmart.llm.vocabulary import WordMapper, broadcast_vocabulary
+from stockmart.llm.vocabulary import broadcast_vocabulary
+from stockmart.llm.word_mapper import WordMapper
 from stockmart.operators.running import running_totals
 from stockmart.sources.shared import checkpoint
 
@@ -41,9 +41,8 @@ def cut_into_pieces(
     vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
 
     def cut(rows):
-        encode = _encoder(vocabulary.value)
-        for doc_id, data in rows:
-            ids = encode(data.decode(errors="replace")) + _id_bytes([end_id])
+        for doc_id, _, tokens in _encoder(vocabulary.value)(rows):
+            ids = tokens.astype("<u4").tobytes() + end_id.to_bytes(ID_BYTES, "little")
             total = len(ids) // ID_BYTES
             for start in range(0, total, capacity):
                 piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
@@ -54,17 +53,13 @@ def cut_into_pieces(
     return map_partitions(docs.select(id_column, utf8(text)), cut, schema)
 
 
-def _id_bytes(ids: list[int]) -> bytes:
-    return pack_bytes(f"<{len(ids)}I", *ids)
-
-
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordMapper[bytes]:
+def _encoder(definition: str) -> WordMapper:
     tokenizer = Tokenizer.from_str(definition)
     tokenize = tokenizer.model.tokenize
     added = tokenizer.get_added_tokens_decoder()
-    special = {token.content: _id_bytes([number]) for number, token in added.items()}
-    return WordMapper(lambda word: _id_bytes([t.id for t in tokenize(word)]), special, b"".join)
+    special = {token.content: number for number, token in added.items()}
+    return WordMapper(lambda word: [token.id for token in tokenize(word)], special)
 
 
 class Placement(NamedTuple):
@@ -148,7 +143,7 @@ def assemble_sequences(
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    padded = F.rpad(ids, capacity * ID_BYTES, F.lit(_id_bytes([pad_id])))
+    padded = F.rpad(ids, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     return sequences.select(
         "sequence_id",
         F.when(F.bit_count("n") == 1, ids).otherwise(padded).alias("ids"),

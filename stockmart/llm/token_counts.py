@@ -9,7 +9,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from stockmart.llm.tasks import map_partitions, sql_type, utf8
-from stockmart.llm.vocabulary import WordMapper, broadcast_vocabulary
+from stockmart.llm.vocabulary import broadcast_vocabulary
+from stockmart.llm.word_mapper import WordMapper
 
 
 def count_tokens(
@@ -27,23 +28,22 @@ def count_tokens(
     vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
 
     def count(rows):
-        tokens_in = _counter(vocabulary.value)
-        for doc_id, data in rows:
-            yield doc_id, len(data), tokens_in(data.decode(errors="replace"))
+        for doc_id, data, tokens_per_word in _counter(vocabulary.value)(rows):
+            yield doc_id, len(data), int(tokens_per_word.sum())
 
     schema = f"doc_id {sql_type(docs, id_column)}, n_bytes bigint, n_tokens bigint"
     return map_partitions(docs.select(id_column, utf8(text)), count, schema)
 
 
 @lru_cache(maxsize=1)
-def _counter(definition: str) -> WordMapper[int]:
+def _counter(definition: str) -> WordMapper:
     settings = json.loads(definition)
     ranks = {
         tuple(merge.split(" ") if isinstance(merge, str) else merge): rank
         for rank, merge in enumerate(settings["model"]["merges"])
     }
     special = {token["content"]: 1 for token in settings["added_tokens"]}
-    return WordMapper(lambda word: len(word) - count_merges(word, ranks), special, sum)
+    return WordMapper(lambda word: [len(word) - count_merges(word, ranks)], special)
 
 
 def count_merges(word: str, ranks: Mapping[tuple[str, str], int]) -> int:

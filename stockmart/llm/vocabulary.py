@@ -1,23 +1,13 @@
-"""Byte-level BPE vocabularies, and the cutting of texts into the words that merges stay within."""
+"""Byte-level BPE vocabularies."""
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 690_000
-
-# Unicode's White_Space characters. No word reaches from another character into one of them.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Nor does one reach from a Latin letter into ASCII punctuation. Cutting there keeps runs few.
-_LATIN_WORD = r" ?[A-Za-zÀ-ÖØ-öø-ž]++(?![^\x00-\x7f])"
-_RUNS = re.compile(rf"\n?{_LATIN_WORD}|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -45,55 +35,3 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
         and not any(model.get(option) for option in model_options)
         and not any(token[option] for token in settings["added_tokens"] for option in token_options)
     )
-
-
-class _Memo(dict):
-    """A function's results by argument. When full, it forgets the latest and so rarest ones."""
-
-    def __init__(self, function: Callable):
-        super().__init__()
-        self._function = function
-
-    def __missing__(self, argument: str):
-        if len(self) >= REMEMBERED_WORDS:
-            for _ in range(REMEMBERED_WORDS // 4):
-                self.popitem()
-        result = self._function(argument)
-        if len(argument) <= 64:
-            self[argument] = result
-        return result
-
-
-class WordMapper[T]:
-    """Applies a function to the words of texts, and remembers its results for the next time.
-
-    ``of_word`` takes a word in the vocabulary's byte alphabet, ``special`` holds the results for
-    the special strings, and ``combine`` makes one result of consecutive ones.
-    """
-
-    def __init__(
-        self,
-        of_word: Callable[[str], T],
-        special: dict[str, T],
-        combine: Callable[[Iterable[T]], T],
-    ):
-        self._special = special
-        self._combine = combine
-        longest_first = sorted(special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._of_word = of_word
-        self._runs = _Memo(self._of_run)
-
-    def __call__(self, text: str) -> T:
-        parts = self._special_pattern.split(text)
-        return self._combine(
-            self._special[part] if index % 2 else self._of_plain_text(part)
-            for index, part in enumerate(parts)
-        )
-
-    def _of_plain_text(self, text: str) -> T:
-        return self._combine(map(self._runs.__getitem__, _RUNS.findall(text)))
-
-    def _of_run(self, run: str) -> T:
-        return self._combine([self._of_word(word) for word, _ in self._split(run)])
