@@ -24,7 +24,7 @@ class Upsert:
     spec: MergeSpec
     incoming: DataFrame
     matches: DataFrame
-    may_change: Column
+    may_change: Column | None
     days: set[date]
     inserted: int
     updated: int
@@ -46,7 +46,11 @@ class Upsert:
 
     def write(self) -> None:
         """Rewrite the days that have an insert or an update. All others keep their files."""
-        if self.days:
+        if not self.days:
+            return
+        if self.may_change is None:
+            self.table.rewrite(self.applied_to(self.table.read_partitions(self.days)))
+        else:
             self.table.amend(self.days, self.may_change, self.applied_to)
 
 
@@ -65,8 +69,11 @@ def plan_upsert(
     key comes in more than once.
     """
     incoming = incoming.drop("source_filedate")
-    may_change = may_match(incoming.select(*spec.keys))
-    stored = table.read().where(may_change) if known is None else known
+    # Filtering a table that is small enough to broadcast costs more than shuffling all of it.
+    may_change = None if table.is_small() else may_match(incoming.select(*spec.keys))
+    stored = table.read() if known is None else known
+    if may_change is not None:
+        stored = stored.where(may_change)
     matches = staging.stage(merge.match_stored(stored, incoming, spec))
 
     day = table.partition_value()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from stockmart.errors import LoadRefused
 from stockmart.functions.times import date_literal
-from stockmart.operators.skew import splittable_join
+from stockmart.operators.skew import broadcast_limit, splittable_join
 from stockmart.sources import files
 from stockmart.sources.shared import Staging
 
@@ -237,6 +237,11 @@ class DatedTable(Table):
         """The partitions that the rows belong in: at most one per day of the calendar."""
         return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
 
+    def is_small(self) -> bool:
+        """Whether all its files together are within the session's broadcast limit."""
+        plan = self._scan().where(F.col(self.partition).isNotNull())._jdf.queryExecution()
+        return int(str(plan.optimizedPlan().stats().sizeInBytes())) <= broadcast_limit(self.spark)
+
     def partition_sizes(self) -> DataFrame:
         """Each stored partition with its ``count`` of rows."""
         return self._scan().groupBy(self.partition).count()

@@ -12,7 +12,18 @@ from stockmart.plans.feed import FeedFile
 from stockmart.sources import files
 from stockmart.sources.tables import DatedTable, Table
 from stockmart.streaming.fact_upsert import FactUpsert
-from tests.support import RUN, at, fact_row, feed_row, file_time, land, legacy_row, reopened, tuples
+from tests.support import (
+    RUN,
+    at,
+    fact_row,
+    feed_row,
+    file_time,
+    land,
+    legacy_row,
+    reopened,
+    settings,
+    tuples,
+)
 
 NEW_DAY = at("2024-01-25 08:00")
 
@@ -29,13 +40,15 @@ def fail(*_, **__):
     raise ConnectionError("injected")
 
 
-def test_two_applications_that_load_in_turn_keep_each_others_rows(snapshot_of):
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+def test_two_applications_that_load_in_turn_keep_each_others_rows(spark, snapshot_of, limit):
     sent = [(2, 20), (3, 30), (3, 31), (4, 40)]
     rows = [feed_row(n, idx=idx, qty=qty, updatetime=NEW_DAY) for n, (idx, qty) in enumerate(sent)]
     data = snapshot_of(fact_stock=[fact_row()], raw_stock=rows)
     one = data.restore_fact()
     other = reopened(one)
-    changes = [load(warehouse, data, n) for n, warehouse in enumerate([other, one, other, one])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        changes = [load(loader, data, n) for n, loader in enumerate([other, one, other, one])]
     assert changes == [(1, 0), (1, 0), (0, 1), (1, 0)]
     assert stock(one) == stock(other) == [(1, 5), (2, 20), (3, 31), (4, 40)]
 
