@@ -95,8 +95,8 @@ def _with_spans(
     texts = docs.select(row_key(id_column, text).alias("key"), utf8(text).alias("data"))
     with LeanStaging(docs.sparkSession) as staging:
         search = _Search(staging, min_bytes, max_group, _mounted_folder(docs.sparkSession))
-        found = search.repeated_spans(texts, anchor_length=max(1, min_bytes // 2))
-        spans = checkpoint(_merged(found))
+        anchor_lengths = sorted({max(1, min_bytes // 2), min_bytes - min_bytes // 16, min_bytes})
+        spans = checkpoint(_merged(search.repeated_spans(texts, *anchor_lengths)))
     rows, affected = keyed_rows(docs, id_column, text), may_match(spans.select("key"))
     return (
         splittable_join(rows.where(affected), spans, ["key"], "left")
@@ -120,29 +120,32 @@ class _Search:
         self._max_group = max_group
         self._folder = folder
 
-    def repeated_spans(self, texts: DataFrame, anchor_length: int) -> DataFrame:
+    def repeated_spans(self, texts: DataFrame, anchor_length: int, *longer: int) -> DataFrame:
         """Rows of ``key``, ``start`` and ``end`` that together cover the repeated windows.
 
-        An anchor with too many different segments for one collection is split by searching those
-        segments as texts of their own, with longer anchors. At worst the anchor becomes the whole
+        An anchor with too many segments for one collection is split by searching its different
+        segments as texts of their own, with the ``longer`` anchors. The last of those is the whole
         window, and its segments are then all equal.
         """
         segments = self._with_shared_anchor(self._stage(self._cut(texts, anchor_length)))
-        variants = self._variants(segments)
-        compared = self._stage(_with_bytes(variants.where("rivals > 1 OR periodic"), texts))
+        copied = segments.where("NOT contested").selectExpr("key", "start", "start + size AS end")
+        contested = segments.where("contested")
+        if contested.isEmpty():
+            return copied
+        variants = self._stage(_variants(contested))
+        compared = _with_bytes(variants, texts)
 
-        crowded = (F.col("rivals") > self._max_group) & F.lit(anchor_length < self._window)
         found = variants.where("copies > 1").selectExpr("digest", "0L AS start", "size AS end")
-        found = found.union(self._compare(compared.where(~crowded)))
-        if not compared.where(crowded).isEmpty():
-            longer = self._window - (self._window - anchor_length) // 8
-            crowd = compared.where(crowded).selectExpr("digest AS key", "data")
-            found = found.union(self._stage(self.repeated_spans(crowd, longer)))
-
-        places = segments.selectExpr("digest", "key", "start AS origin")
-        return splittable_join(places, found, ["digest"], "inner").selectExpr(
-            "key", "origin + start AS start", "origin + end AS end"
-        )
+        if longer and not variants.where("crowded").isEmpty():
+            compared = self._stage(compared)
+            crowd = compared.where("crowded").selectExpr("digest AS key", "data")
+            found = found.union(self.repeated_spans(crowd, *longer))
+            compared = compared.where("NOT crowded")
+        found = found.union(self._compare(compared))
+
+        places = contested.selectExpr("digest", "key", "start AS origin")
+        placed = splittable_join(places, found, ["digest"], "inner")
+        return copied.union(placed.selectExpr("key", "origin + start", "origin + end"))
 
     def _cut(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         window = self._window
@@ -160,24 +163,21 @@ class _Search:
         return lists.select("key", F.inline(F.arrays_zip(*Segments._fields)))
 
     def _with_shared_anchor(self, segments: DataFrame) -> DataFrame:
+        """The segments that can hold a repeat, and whether their anchor is ``crowded``.
+
+        Unless it is ``contested``, they are all copies of one segment and need no comparison.
+        """
+        content = F.xxhash64("digest")
         shared = (
             segments.groupBy("anchor")
-            .agg(((F.count("*") > 1) | F.bool_or("periodic")).alias("shared"))
-            .where("shared")
-            .select("anchor")
-        )
-        return self._stage(splittable_join(segments, shared, ["anchor"], "left_semi"))
-
-    def _variants(self, segments: DataFrame) -> DataFrame:
-        """Each distinct segment with its ``copies``, one ``place`` and its anchor's ``rivals``."""
-        variants = segments.groupBy("anchor", "digest", "size").agg(
-            F.count("*").alias("copies"),
-            F.bool_or("periodic").alias("periodic"),
-            F.min(F.struct("key", "start")).alias("place"),
+            .agg(
+                F.count("*").alias("holders"),
+                ((F.min(content) != F.max(content)) | F.bool_or("periodic")).alias("contested"),
+            )
+            .where("holders > 1 OR contested")
+            .select("anchor", "contested", (F.col("holders") > self._max_group).alias("crowded"))
         )
-        variants = self._stage(variants)
-        rivals = variants.groupBy("anchor").agg(F.count("*").alias("rivals"))
-        return self._stage(splittable_join(variants, rivals, ["anchor"], "inner"))
+        return self._stage(splittable_join(segments, shared, ["anchor"], "inner"))
 
     def _compare(self, variants: DataFrame) -> DataFrame:
         window, folder = self._window, self._folder
@@ -193,17 +193,24 @@ class _Search:
         return map_partitions(dealt, compare, "digest binary, start bigint, end bigint")
 
 
-def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = F.struct("anchor", "digest", "rivals", "place.start", "size")
-    by_text = variants.groupBy(F.col("place.key").alias("key")).agg(
-        F.collect_list(wanted).alias("wanted")
+def _variants(segments: DataFrame) -> DataFrame:
+    """Each distinct segment with its ``copies``, and the ``key`` and ``start`` of one of them."""
+    return (
+        segments.groupBy("anchor", "digest", "size", "crowded")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("place"))
+        .select("anchor", "digest", "size", "crowded", "copies", "place.*")
     )
+
+
+def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = F.struct("anchor", "digest", "crowded", "start", "size")
+    by_text = variants.groupBy("key").agg(F.collect_list(wanted).alias("wanted"))
     return (
-        texts.where(may_match(by_text.select("key")))
+        texts.where(may_match(variants.select("key")))
         .join(by_text, "key")
         .dropDuplicates(["key"])
         .select("data", F.inline("wanted"))
-        .selectExpr("anchor", "digest", "rivals", "substring(data, start + 1, size) AS data")
+        .selectExpr("anchor", "digest", "crowded", "substring(data, start + 1, size) AS data")
     )
 
 
