@@ -4,7 +4,8 @@ A window's anchor is the least hash of its substrings of ``anchor_length`` bytes
 the window alone. A segment is a run of consecutive windows with one anchor.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ def cut_segments(data: bytes, window: int, anchor_length: int) -> Iterator[Segme
     choices = window - anchor_length + 1
     for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         block = data[offset : offset + _WINDOWS_AT_ONCE + window - 1]
-        hashes = _slide(_BYTE_HASHES.take(np.frombuffer(block, np.uint8)), anchor_length, _chain)
+        hashes = _substring_hashes(block, anchor_length)
         anchors = _slide(hashes, choices, lambda left, right, _: np.minimum(left, right))
 
         changes = anchors[1:] != anchors[:-1]
@@ -48,6 +49,30 @@ def cut_segments(data: bytes, window: int, anchor_length: int) -> Iterator[Segme
         yield Segments(chosen, starts + offset, ends - starts, periodic, digests)
 
 
+def abbreviate(
+    segments: Sequence[bytes], window: int, anchor_length: int, marker: bytes
+) -> tuple[Sequence[bytes], int]:
+    """Put ``marker`` in place of the middle that all windows of one anchor's segments share.
+
+    Returns the segments and the length of their windows. Equal windows have the anchor at the same
+    place, so they stay equal, and no others become so if the marker's first byte occurs nowhere
+    else. Segments stay as they are unless each has its first anchor inside all its windows.
+    """
+    first = int(_substring_hashes(segments[0][:window], anchor_length).argmin())
+    anchor = segments[0][first : first + anchor_length]
+    placed = [(data, data.find(anchor)) for data in segments]
+    if not all(len(data) - window <= at <= window - anchor_length for data, at in placed):
+        return segments, window
+    before = len(commonprefix([data[len(data) - window : at][::-1] for data, at in placed]))
+    after = len(commonprefix([data[at:window] for data, at in placed]))
+    shortened = [data[: at - before] + marker + data[at + after :] for data, at in placed]
+    return shortened, window - before - after + len(marker)
+
+
+def _substring_hashes(data: bytes, length: int) -> np.ndarray:
+    return _slide(_BYTE_HASHES.take(np.frombuffer(data, np.uint8)), length, _chain)
+
+
 def _chain(left: np.ndarray, right: np.ndarray, distance: int) -> np.ndarray:
     chained = left * np.uint64(pow(_MULTIPLIER, distance, 1 << 64))
     chained += right

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.anchors import Segments, cut_segments
+from stockmart.llm.anchors import Segments, abbreviate, cut_segments
 from stockmart.llm.collection_bwt import longest_repeats
 from stockmart.llm.tasks import (
     LeanStaging,
@@ -34,6 +34,8 @@ from stockmart.sources.shared import checkpoint, shared_folder
 MIN_BYTES = 400
 MAX_GROUP_SEGMENTS = 1024
 _COLLECTION_SEGMENTS = 384
+# A byte that valid UTF-8 never has.
+_ESCAPE = b"\xc0"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -141,7 +143,7 @@ class _Search:
             crowd = compared.where("crowded").selectExpr("digest AS key", "data")
             found = found.union(self.repeated_spans(crowd, *longer))
             compared = compared.where("NOT crowded")
-        found = found.union(self._compare(compared))
+        found = found.union(self._compare(compared, anchor_length))
 
         places = contested.selectExpr("digest", "key", "start AS origin")
         placed = splittable_join(places, found, ["digest"], "inner")
@@ -179,14 +181,15 @@ class _Search:
         )
         return self._stage(splittable_join(segments, shared, ["anchor"], "inner"))
 
-    def _compare(self, variants: DataFrame) -> DataFrame:
+    def _compare(self, variants: DataFrame, anchor_length: int) -> DataFrame:
         window, folder = self._window, self._folder
 
         def compare(rows):
             groups = (list(group) for _, group in groupby(rows, itemgetter(0)))
             for collection in chunked(groups, len, _COLLECTION_SEGMENTS):
-                _, digests, strings = zip(*(row for group in collection for row in group))
-                for index, start, end in _repeated_runs(strings, window, folder):
+                digests = [digest for group in collection for _, digest, _ in group]
+                strings = [[data for _, _, data in group] for group in collection]
+                for index, start, end in repeated_runs(strings, window, anchor_length, folder):
                     yield digests[index], start, end
 
         dealt = in_sorted_groups(variants.select("anchor", "digest", "data"), "anchor")
@@ -214,11 +217,24 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_runs(
-    strings: Sequence[bytes], window: int, folder: str | None
+def repeated_runs(
+    groups: Sequence[Sequence[bytes]], window: int, anchor_length: int, folder: str | None = None
 ) -> Iterator[tuple[int, int, int]]:
-    """The string, first byte and end of each run of windows that the collection holds twice."""
-    repeated = (longest_repeats(strings, folder) >= window).astype(np.int8)
+    """The segment, first byte and end of each run of windows that a collection holds twice.
+
+    Segments come grouped by anchor and are numbered across groups. The transform costs the square
+    of their length, so each group's common middle enters it as a marker of its own.
+    """
+    can_mark = not any(_ESCAPE in data for group in groups for data in group)
+    strings, widths = [], []
+    for number, group in enumerate(groups):
+        width = window
+        if can_mark:
+            marker = _ESCAPE + chr(number).encode()
+            group, width = abbreviate(group, window, anchor_length, marker)
+        strings += group
+        widths += [[width]] * len(group)
+    repeated = (longest_repeats(strings, folder) >= widths).astype(np.int8)
     string, edge = np.nonzero(np.diff(repeated, axis=1, prepend=0, append=0))
     return zip(string[::2].tolist(), edge[::2].tolist(), (edge[1::2] + window - 1).tolist())
 

@@ -2,15 +2,16 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockmart.llm import queries
+from stockmart.llm.anchors import cut_segments
 from stockmart.llm.collection_bwt import longest_repeats
-from stockmart.llm.substring_dedup import find_repeats, remove_repeats
+from stockmart.llm.substring_dedup import find_repeats, remove_repeats, repeated_runs
 from tests.llm.samples import bag, documents, odd_documents, prose
 
 
@@ -43,6 +44,29 @@ def test_passes_through_files_leave_nothing_behind(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("alphabet", [b"ab", b"abcdefgh", b"\x00\x01a", b"\x00\xc0a"])
+@pytest.mark.parametrize("window, anchor_length", [(12, 6), (9, 2), (8, 7), (4, 4)])
+def test_abbreviated_segments_repeat_where_the_whole_ones_do(alphabet, window, anchor_length):
+    chance = random.Random(1)
+    for _ in range(20):
+        source, groups = chance.choices(alphabet, k=60), defaultdict(set)
+        for _ in range(5):
+            source[chance.randrange(60)] = chance.choice(alphabet)
+            for cut in cut_segments(bytes(source), window, anchor_length):
+                for anchor, start, size in zip(cut.anchor, cut.start, cut.size):
+                    groups[anchor].add(bytes(source[start : start + size]))
+        collection = [sorted(group) for group in groups.values()]
+        windows = {
+            (index, at): data[at : at + window]
+            for index, data in enumerate(data for group in collection for data in group)
+            for at in range(len(data) - window + 1)
+        }
+        seen = Counter(windows.values())
+        runs = repeated_runs(collection, window, anchor_length)
+        found = {(index, at) for index, start, end in runs for at in range(start, end - window + 1)}
+        assert found == {place for place, content in windows.items() if seen[content] > 1}
+
+
 @pytest.mark.parametrize("window, max_group", [(400, 1024), (40, 3)])
 def test_spans_equal_brute_force_even_when_anchors_are_crowded(spark, window, max_group):
     chance, source = random.Random(1), prose(0, window)
