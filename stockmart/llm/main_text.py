@@ -32,22 +32,30 @@ def fit_labeller(
 ) -> BiLSTM:
     """Learn from a sample of pages that are labelled by their own markup, and random layouts.
 
-    The sample is at most ``sample_pages`` pages of at most ``SAMPLE_PAGE_BYTES``, chosen by hash.
-    Without any, the layouts alone are learnt.
+    The sample is at most ``sample_pages`` different pages of at most ``SAMPLE_PAGE_BYTES``, chosen
+    by hash. Without any, the layouts alone are learnt.
     """
-    sample = (
-        pages.select(utf8(html).alias("data"))
-        .where(F.length("data").between(1, SAMPLE_PAGE_BYTES))
-        .orderBy(F.xxhash64("data"))
-        .limit(sample_pages)
-        .collect()
-    )
-    parsed = [text_blocks(row.data.decode(errors="replace")) for row in sample]
+    parsed = [text_blocks(page) for page in sample_html(pages, sample_pages, html)]
     texts, chance = [block.text for blocks in parsed for block in blocks], random.Random(seed)
     layouts = [random_layout(texts, chance) for _ in range(_LAYOUTS)]
     return train_labeller([*map(self_labelled, parsed), *layouts], seed)
 
 
+def sample_html(pages: DataFrame, size: int, html: str = "html") -> list[str]:
+    """The ``size`` different pages with the least hashes, of those neither empty nor too large.
+
+    The hashes are chosen first, so only those pages are collected, however many tasks there are.
+    """
+    hashed = (
+        pages.select(utf8(html).alias("data"))
+        .where(F.length("data").between(1, SAMPLE_PAGE_BYTES))
+        .select(F.xxhash64("data").alias("hash"), "data")
+    )
+    least = hashed.select("hash").distinct().orderBy("hash").limit(size).collect()
+    chosen = hashed.where(F.col("hash").isin([row.hash for row in least])).distinct().collect()
+    return [row.data.decode(errors="replace") for row in sorted(chosen)]
+
+
 def train_labeller(examples: Sequence[Example], seed: int = 0) -> BiLSTM:
     """Learn from pages given as their blocks, each with whether it is main text."""
     sequences = []

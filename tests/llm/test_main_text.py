@@ -9,7 +9,7 @@ import pytest
 from stockmart.llm import queries
 from stockmart.llm.bilstm import BiLSTM, train
 from stockmart.llm.html_blocks import text_blocks
-from stockmart.llm.main_text import extract_main_text, fit_labeller
+from stockmart.llm.main_text import SAMPLE_PAGE_BYTES, extract_main_text, fit_labeller, sample_html
 from tests.llm.samples import bag, prose, table
 
 PAGES = "page_id bigint, url string, html string"
@@ -71,6 +71,15 @@ def test_context_reaches_a_step_from_both_sides():
         assert ((model.logits(features, [12]) > 0) == labels).all()
 
 
+def test_copies_do_not_crowd_other_pages_out_of_the_sample(spark):
+    different = [f"<p>page {number}" for number in range(8)]
+    everything = [*different * 50, None, "", "x" * (SAMPLE_PAGE_BYTES + 1)]
+    pages = table(spark, [(1, "u", page) for page in everything], PAGES)
+    whole = sample_html(pages, 20)
+    assert sorted(whole) == different
+    assert sample_html(pages.repartition(3), 5) == whole[:5]
+
+
 @pytest.mark.parametrize("with_sample", [True, False])
 def test_unseen_layouts_and_odd_rows(spark, corpus_dir, with_sample):
     sample = queries.read_table(spark, corpus_dir, "pages")
