@@ -145,6 +145,9 @@ class _Search:
             compared = compared.where("NOT crowded")
         found = found.union(self._compare(compared, anchor_length))
 
+        # A segment is shorter than two windows, so its spans overlap and each copy gets one row.
+        extent = F.min("start").alias("start"), F.max("end").alias("end")
+        found = found.groupBy("digest").agg(*extent)
         places = contested.selectExpr("digest", "key", "start AS origin")
         placed = splittable_join(places, found, ["digest"], "inner")
         return copied.union(placed.selectExpr("key", "origin + start", "origin + end"))
