@@ -1,6 +1,6 @@
 """Row counts per table and day: keeping the fact's current, and watching all of them."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
@@ -27,10 +27,24 @@ def days_of(files: Sequence[FeedFile]) -> set[date]:
 
 def rows_per_day(fact: DataFrame, days: Collection[date]) -> Counter[date]:
     """How many rows were last updated on each of the days. Their range reaches the scan."""
+    counts = dict(_count_updates(fact, days).collect())
+    return Counter({day: counts.get(day, 0) for day in days})
+
+
+def rows_per_partition(
+    table: DatedTable, rows: DataFrame, days: Collection[date]
+) -> defaultdict[date, Counter[date]]:
+    """``rows_per_day`` for each partition of the table, so that one can be recounted alone."""
+    counts = defaultdict(Counter)
+    for partition, day, count in _count_updates(rows, days, table.partition_value()).collect():
+        counts[partition][day] = count
+    return counts
+
+
+def _count_updates(fact: DataFrame, days: Collection[date], *per: Column) -> DataFrame:
     updated, end = F.col("source_updated_date"), max(days) + timedelta(days=1)
     in_range = fact.where((updated >= time_literal(min(days))) & (updated < time_literal(end)))
-    counts = dict(in_range.groupBy(updated.cast("date")).count().collect())
-    return Counter({day: counts.get(day, 0) for day in days})
+    return in_range.groupBy(*per, updated.cast("date")).count()
 
 
 def record(tracker: DatedTable, counts: Mapping[date, int], dataset: str = DATASET) -> None:

@@ -88,11 +88,13 @@ def catch_up(
         offered = fact_rows.from_files(inputs, backlog, run, deduplicate)
         prepared = staging.stage(offered.hint("rebalance", "batch_id"), by="batch_id")
         with_rows = set(feed.list_files(prepared.select(FILE)))
-        fact = _WorkingSet(warehouse.fact, prepared, daily_counts.days_of(backlog), staging)
+        days = daily_counts.days_of(backlog)
+        fact = _WorkingSet(warehouse.fact, prepared.select(STOCK_KEY), days, staging)
         for files in _groups(backlog, with_rows, files_per_merge):
             started = run.clock()
             try:
-                merged = fact.merge(files) if files[0] in with_rows else Merged(files, 0, 0)
+                has_rows = files[0] in with_rows
+                merged = fact.merge(prepared, files) if has_rows else Merged(files, 0, 0)
             except LoadRefused as refusal:
                 raise CatchUpStopped(files[0], done, refusal) from refusal
             if after_merge:
@@ -122,30 +124,39 @@ def _groups(
 
 
 class _WorkingSet:
-    """A few columns of the stored rows that a backlog may touch, carried from merge to merge.
+    """A few columns of the stored rows that a backlog may touch, and the fact's daily counts.
 
-    No other row can change during the run, so those are counted once and never searched.
+    Both are taken from the whole fact once. After that, only rewritten days are read again, which
+    costs far less than repeating each merge on a copy.
     """
 
-    def __init__(
-        self, fact: DatedTable, prepared: DataFrame, days: Collection[date], staging: Staging
-    ):
-        self._fact, self._prepared, self._staging = fact, prepared, staging
-        stored = fact.read().select(*STOCK_KEY, ROW_HASH, *INSERT_ONLY, "source_updated_date")
-        in_backlog = may_match(prepared.select(STOCK_KEY))
-        self._rows = staging.stage(stored.where(in_backlog))
-        self._other_rows = daily_counts.rows_per_day(stored.where(~in_backlog), days)
-
-    def merge(self, files: Sequence[FeedFile]) -> Merged:
-        incoming = feed.in_files(self._prepared, files)
+    def __init__(self, fact: DatedTable, keys: DataFrame, days: Collection[date], staging: Staging):
+        self._fact, self._days, self._staging = fact, days, staging
+        stored = fact.read()
+        searched = stored.select(*STOCK_KEY, ROW_HASH, *INSERT_ONLY)
+        self._at_start = self._rows = staging.stage(searched.where(may_match(keys)))
+        self._counts = daily_counts.rows_per_partition(fact, stored, days)
+        self._rewritten: set[date] = set()
+
+    def merge(self, prepared: DataFrame, files: Sequence[FeedFile]) -> Merged:
+        incoming = feed.in_files(prepared, files)
         if len(files) > 1:
             incoming = self._staging.stage(fact_rows.net_changes(incoming))
         upsert = plan_upsert(self._fact, incoming, self._staging, known=self._rows)
-        self._rows = self._staging.stage(upsert.applied_to(self._rows))
         upsert.write()
+        if upsert.days:
+            self._read_again(upsert.days)
         return Merged(files, upsert.inserted, upsert.updated)
 
     def counts(self, days: Collection[date]) -> dict[date, int]:
         """How many of the whole fact's rows were last updated on each of the days."""
-        own = daily_counts.rows_per_day(self._rows, days)
-        return {day: own[day] + self._other_rows[day] for day in days}
+        return {day: sum(counts[day] for counts in self._counts.values()) for day in days}
+
+    def _read_again(self, partitions: set[date]) -> None:
+        fact, written = self._fact, self._fact.read_partitions(partitions)
+        counts = daily_counts.rows_per_partition(fact, written, self._days)
+        self._counts.update({partition: counts[partition] for partition in partitions})
+        self._rewritten |= partitions
+        untouched = self._at_start.where(~fact.belongs_in(self._rewritten))
+        rewritten = fact.read_partitions(self._rewritten).select(untouched.columns)
+        self._rows = untouched.union(rewritten)

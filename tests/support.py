@@ -205,4 +205,6 @@ def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+        # In a long session Spark forgets skipped stages first. They wrote nothing.
+        if tracker.getStageInfo(stage) is not None:
+            counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
