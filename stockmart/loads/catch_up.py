@@ -8,6 +8,7 @@ deduplicated or has one row per key. A file that inserted differing rows for a k
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
+from functools import cache
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from stockmart.operators.key_filter import may_match
 from stockmart.plans import fact_rows, feed
 from stockmart.plans.feed import FeedFile
 from stockmart.run import Run
-from stockmart.schemas import FACT_NAME, FILE, INSERT_ONLY, ROW_HASH, STOCK_KEY
+from stockmart.schemas import FACT_NAME, FEED_NAME, FILE, INSERT_ONLY, ROW_HASH, STOCK_KEY
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.shared import Staging
 from stockmart.sources.tables import DatedTable
@@ -72,8 +73,8 @@ def catch_up(
 ) -> list[Merged]:
     """Work off the backlog. Raises ``CatchUpStopped`` at the first refused file.
 
-    The feed is read and keyed once for the whole backlog, and the fact is searched and counted
-    once. With ``deduplicate``, files of one date can also share a merge: fact and counts end up the
+    Each feed row is keyed once, and days that no merge rewrites are searched and counted once.
+    With ``deduplicate``, files of one date can also share a merge: fact and counts end up the
     same, but each touched day is rewritten only once. ``after_merge`` is called between each merge
     and its ledger rows.
     """
@@ -84,17 +85,27 @@ def catch_up(
     if not backlog:
         return done
 
+    now = run.clock()
+    at_start = Run(run.actor, lambda: now)
     with Staging(warehouse.spark) as staging:
-        offered = fact_rows.from_files(inputs, backlog, run, deduplicate)
-        prepared = staging.stage(offered.hint("rebalance", "batch_id"), by="batch_id")
-        with_rows = set(feed.list_files(prepared.select(FILE)))
+
+        @cache
+        def prepared(first: bool) -> DataFrame:
+            """The first file is keyed apart from the rest, as it may have stopped the last run."""
+            files = backlog[:1] if first else backlog[1:]
+            rows = fact_rows.from_files(inputs, files, at_start, deduplicate)
+            return staging.stage(rows.sortWithinPartitions("batch_id"))
+
+        offered = feed.in_files(feed.accepted(inputs.read(FEED_NAME), at_start.today), backlog)
+        with_rows = set(feed.list_files(offered.select(FILE)))
         days = daily_counts.days_of(backlog)
-        fact = _WorkingSet(warehouse.fact, prepared.select(STOCK_KEY), days, staging)
+        fact = _WorkingSet(warehouse.fact, offered.select(STOCK_KEY), days, staging)
         for files in _groups(backlog, with_rows, files_per_merge):
             started = run.clock()
+            merged = Merged(files, 0, 0)
             try:
-                has_rows = files[0] in with_rows
-                merged = fact.merge(prepared, files) if has_rows else Merged(files, 0, 0)
+                if files[0] in with_rows:
+                    merged = fact.merge(prepared(files[0] == backlog[0]), files)
             except LoadRefused as refusal:
                 raise CatchUpStopped(files[0], done, refusal) from refusal
             if after_merge:
