@@ -7,16 +7,17 @@ deduplicated or has one row per key. A file that inserted differing rows for a k
 
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockmart.control import daily_counts, dependencies, ledger
 from stockmart.errors import LoadRefused
-from stockmart.loads.upsert import plan_upsert
+from stockmart.loads.upsert import Upsert, plan_upsert
 from stockmart.operators.key_filter import may_match
 from stockmart.plans import fact_rows, feed
 from stockmart.plans.feed import FeedFile
@@ -69,6 +70,7 @@ def catch_up(
     deduplicate: bool = False,
     files_per_merge: int = 1,
     include_skipped: bool = False,
+    single_write: bool = False,
     after_merge: Callable[[Merged], None] | None = None,
 ) -> list[Merged]:
     """Work off the backlog. Raises ``CatchUpStopped`` at the first refused file.
@@ -77,6 +79,9 @@ def catch_up(
     With ``deduplicate``, files of one date can also share a merge: fact and counts end up the
     same, but each touched day is rewritten only once. ``after_merge`` is called between each merge
     and its ledger rows.
+
+    ``single_write`` merges file by file into a copy of the rows concerned, then writes the fact
+    once and logs the merges. The tables end up the same, but a run that dies has to redo them all.
     """
     if files_per_merge > 1 and not deduplicate:
         raise ValueError("only deduplicated files can share a merge")
@@ -99,22 +104,39 @@ def catch_up(
         offered = feed.in_files(feed.accepted(inputs.read(FEED_NAME), at_start.today), backlog)
         with_rows = set(feed.list_files(offered.select(FILE)))
         days = daily_counts.days_of(backlog)
-        fact = _WorkingSet(warehouse.fact, offered.select(STOCK_KEY), days, staging)
+        kind = _WorkingCopy if single_write else _WorkingSet
+        fact = kind(warehouse.fact, offered.select(STOCK_KEY), days, staging)
+        unlogged: list[tuple[Merged, datetime, dict[date, int]]] = []
+
+        def settle() -> None:
+            fact.flush()
+            for merged, started, counts in unlogged:
+                if after_merge:
+                    after_merge(merged)
+                files, *changes = merged
+                ledger.append_audit(warehouse.ledger, files, started, run.clock())
+                daily_counts.record(warehouse.daily_counts, counts)
+                logger.info("loaded up to %s: %d inserted, %d updated", files[-1], *changes)
+                done.append(merged)
+            unlogged.clear()
+
         for files in _groups(backlog, with_rows, files_per_merge):
             started = run.clock()
             merged = Merged(files, 0, 0)
             try:
                 if files[0] in with_rows:
-                    merged = fact.merge(prepared(files[0] == backlog[0]), files)
+                    incoming = feed.in_files(prepared(files[0] == backlog[0]), files)
+                    if len(files) > 1:
+                        incoming = staging.stage(fact_rows.net_changes(incoming))
+                    upsert = fact.merge(incoming)
+                    merged = Merged(files, upsert.inserted, upsert.updated)
             except LoadRefused as refusal:
+                settle()
                 raise CatchUpStopped(files[0], done, refusal) from refusal
-            if after_merge:
-                after_merge(merged)
-
-            ledger.append_audit(warehouse.ledger, files, started, run.clock())
-            daily_counts.record(warehouse.daily_counts, fact.counts(daily_counts.days_of(files)))
-            logger.info("loaded up to %s: %d inserted, %d updated", files[-1], *merged[1:])
-            done.append(merged)
+            unlogged.append((merged, started, fact.counts(daily_counts.days_of(files))))
+            if not single_write:
+                settle()
+        settle()
     return done
 
 
@@ -149,20 +171,20 @@ class _WorkingSet:
         self._counts = daily_counts.rows_per_partition(fact, stored, days)
         self._rewritten: set[date] = set()
 
-    def merge(self, prepared: DataFrame, files: Sequence[FeedFile]) -> Merged:
-        incoming = feed.in_files(prepared, files)
-        if len(files) > 1:
-            incoming = self._staging.stage(fact_rows.net_changes(incoming))
+    def merge(self, incoming: DataFrame) -> Upsert:
         upsert = plan_upsert(self._fact, incoming, self._staging, known=self._rows)
         upsert.write()
         if upsert.days:
             self._read_again(upsert.days)
-        return Merged(files, upsert.inserted, upsert.updated)
+        return upsert
 
     def counts(self, days: Collection[date]) -> dict[date, int]:
         """How many of the whole fact's rows were last updated on each of the days."""
         return {day: sum(counts[day] for counts in self._counts.values()) for day in days}
 
+    def flush(self) -> None:
+        """Nothing is left to write, as each merge was written at once."""
+
     def _read_again(self, partitions: set[date]) -> None:
         fact, written = self._fact, self._fact.read_partitions(partitions)
         counts = daily_counts.rows_per_partition(fact, written, self._days)
@@ -171,3 +193,39 @@ class _WorkingSet:
         untouched = self._at_start.where(~fact.belongs_in(self._rewritten))
         rewritten = fact.read_partitions(self._rewritten).select(untouched.columns)
         self._rows = untouched.union(rewritten)
+
+
+class _WorkingCopy:
+    """The whole stored rows that a backlog may touch, merged apart from the fact until flushed.
+
+    No other row can change during the run, so those are counted once and never searched.
+    """
+
+    def __init__(self, fact: DatedTable, keys: DataFrame, days: Collection[date], staging: Staging):
+        self._fact, self._staging, self._in_backlog = fact, staging, may_match(keys)
+        stored = fact.read()
+        self._rows = staging.stage(stored.where(self._in_backlog))
+        self._other_rows = daily_counts.rows_per_day(stored.where(~self._in_backlog), days)
+        self._changed: set[date] = set()
+
+    def merge(self, incoming: DataFrame) -> Upsert:
+        upsert = plan_upsert(self._fact, incoming, self._staging, known=self._rows)
+        if upsert.days:
+            affected = F.lit(True) if upsert.may_change is None else upsert.may_change
+            revised = upsert.applied_to(self._rows.where(affected))
+            rows = self._rows.where(~affected).unionByName(revised)
+            self._rows = self._fact.stage(rows, self._staging)
+            self._changed |= upsert.days
+        return upsert
+
+    def counts(self, days: Collection[date]) -> dict[date, int]:
+        """How many of the whole fact's rows were last updated on each of the days."""
+        own = daily_counts.rows_per_day(self._rows, days)
+        return {day: own[day] + self._other_rows[day] for day in days}
+
+    def flush(self) -> None:
+        """Rewrite the days that the merges have changed."""
+        if self._changed:
+            revised = self._rows.where(self._fact.belongs_in(self._changed))
+            self._fact.amend(self._changed, self._in_backlog, lambda _: revised)
+            self._changed = set()

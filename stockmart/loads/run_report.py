@@ -20,12 +20,12 @@ def catch_up_with_report(warehouse: Warehouse, inputs: Inputs, run: Run) -> Data
     """Run the catch-up and return one row per backlog file instead of raising at a refusal.
 
     A file's ``outcome`` is 'loaded', 'refused' or 'not_reached'. ``fact_rows`` is the size of the
-    table after it.
+    table after it. The files are merged one by one, but their days are rewritten only once.
     """
     backlog = find_backlog(warehouse)
     fact_rows = warehouse.fact.read().count()
     try:
-        done = catch_up(warehouse, inputs, run)
+        done = catch_up(warehouse, inputs, run, single_write=True)
     except CatchUpStopped as stop:
         done = stop.done
 
