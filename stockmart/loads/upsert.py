@@ -74,6 +74,9 @@ def plan_upsert(
     stored = table.read() if known is None else known
     if may_change is not None:
         stored = stored.where(may_change)
+    elif not table.partitions():
+        # Knowing that nothing is stored, Spark does not shuffle the incoming keys to match them.
+        stored = stored.limit(0)
     matches = staging.stage(merge.match_stored(stored, incoming, spec))
 
     day = table.partition_value()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stockmart.loads.upsert import plan_upsert
 from stockmart.operators.skew import splittable_join
-from stockmart.plans import fact_rows, feed
+from stockmart.plans import fact_rows
 from stockmart.plans.dimensions import Dimensions
 from stockmart.schemas import STOCK_KEY
 from stockmart.sources.shared import Staging
@@ -26,17 +26,16 @@ class FactUpsert(StreamJob):
 
     def write(self, rows: DataFrame, micro_batch: int) -> None:
         log = self.warehouse.table(VersionLog, "fact_upsert_versions", rows.schema)
-        versions = log.append(feed.versions(rows), micro_batch)
+        arrived = log.append(rows, micro_batch)
         with Staging(self.warehouse.spark) as staging:
-            applied_early = log.overtaking(versions, micro_batch)
+            applied_early = log.overtaking(arrived, micro_batch)
             if applied_early is not None:
                 applied_early = staging.stage(applied_early)
                 self._take_back(applied_early)
-                versions = feed.versions(versions.unionByName(applied_early))
+                arrived = arrived.unionByName(applied_early)
 
-            dimensions = Dimensions.read(self.inputs).unambiguous()
-            facts = fact_rows.from_feed(versions, dimensions, self.run)
-            incoming = staging.stage(fact_rows.net_changes(facts))
+            dimensions = Dimensions.read(self.inputs)
+            incoming = staging.stage(fact_rows.net_changes_of_feed(arrived, dimensions, self.run))
             plan_upsert(self.warehouse.fact, incoming, staging).write()
 
     def result(self) -> DataFrame:

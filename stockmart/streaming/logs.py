@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from stockmart.operators.dedup import keep_greatest
 from stockmart.operators.skew import splittable_join
 from stockmart.schemas import FILE, STOCK_KEY
 from stockmart.sources.tables import Table
@@ -46,7 +47,7 @@ class BatchLog(Table):
 
 
 class VersionLog(BatchLog):
-    """The feed's versions as they arrived, kept to put late files back into their order."""
+    """The feed's accepted rows as they arrived, kept to put late files back into their order."""
 
     def overtaking(self, arrived: DataFrame, micro_batch: int) -> DataFrame | None:
         """All earlier versions of the keys for which ``arrived`` is not purely a continuation.
@@ -65,7 +66,12 @@ class VersionLog(BatchLog):
             .where(F.struct(*FILE) >= F.col("first_new"))
             .select(STOCK_KEY)
         )
-        return None if late_keys.isEmpty() else earlier.join(late_keys, STOCK_KEY, "left_semi")
+        if late_keys.isEmpty():
+            return None
+        logged = self._scan().where(_written_before(micro_batch))
+        late = logged.join(late_keys, STOCK_KEY, "left_semi")
+        applied = keep_greatest(late, [*STOCK_KEY, *FILE, MICRO_BATCH], ["ingest_date"])
+        return applied.drop(MICRO_BATCH)
 
 
 class RevisionLog(BatchLog):
