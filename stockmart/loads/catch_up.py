@@ -25,7 +25,7 @@ from stockmart.run import Run
 from stockmart.schemas import FACT_NAME, FEED_NAME, FILE, INSERT_ONLY, ROW_HASH, STOCK_KEY
 from stockmart.sources.inputs import Inputs
 from stockmart.sources.shared import Staging
-from stockmart.sources.tables import DatedTable
+from stockmart.sources.tables import PLACE, DatedTable
 from stockmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -165,8 +165,8 @@ class _WorkingSet:
 
     def __init__(self, fact: DatedTable, keys: DataFrame, days: Collection[date], staging: Staging):
         self._fact, self._days, self._staging = fact, days, staging
-        stored = fact.read()
-        searched = stored.select(*STOCK_KEY, ROW_HASH, *INSERT_ONLY)
+        stored = fact.read_with_places()
+        searched = stored.select(*STOCK_KEY, ROW_HASH, *INSERT_ONLY, *PLACE)
         self._at_start = self._rows = staging.stage(searched.where(may_match(keys)))
         self._counts = daily_counts.rows_per_partition(fact, stored, days)
         self._rewritten: set[date] = set()
@@ -191,7 +191,7 @@ class _WorkingSet:
         self._counts.update({partition: counts[partition] for partition in partitions})
         self._rewritten |= partitions
         untouched = self._at_start.where(~fact.belongs_in(self._rewritten))
-        rewritten = fact.read_partitions(self._rewritten).select(untouched.columns)
+        rewritten = fact.read_with_places(self._rewritten).select(untouched.columns)
         self._rows = untouched.union(rewritten)
 
 

@@ -13,7 +13,7 @@ from stockmart.operators.key_filter import may_match
 from stockmart.operators.merge import ACTION, CONFLICT, INSERT, UNCHANGED, UPDATE, MergeSpec
 from stockmart.plans.fact_rows import WHEN_CHANGED
 from stockmart.sources.shared import Staging
-from stockmart.sources.tables import DatedTable
+from stockmart.sources.tables import PLACE, DatedTable
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,22 @@ class Upsert:
             return
         if self.may_change is None:
             self.table.rewrite(self.applied_to(self.table.read_partitions(self.days)))
-        else:
+        elif not self._try_write_by_place():
             self.table.amend(self.days, self.may_change, self.applied_to)
 
+    def _try_write_by_place(self) -> bool:
+        """Drop the overwritten rows where the match found them, without searching for them anew."""
+        if not _place_columns(self.matches):
+            return False
+        incoming = self.incoming.select(self.table.schema.names)
+        new = merge.updates_and_inserts(incoming, self.matches, self.spec)
+        overwritten = self.matches.where(F.col(ACTION) == UPDATE)
+        return self.table.try_substitute(self.days, overwritten, new)
+
+
+def _place_columns(rows: DataFrame) -> list[str]:
+    return [name for name in PLACE if name in rows.columns]
+
 
 def plan_upsert(
     table: DatedTable,
@@ -71,13 +84,13 @@ def plan_upsert(
     incoming = incoming.drop("source_filedate")
     # Filtering a table that is small enough to broadcast costs more than shuffling all of it.
     may_change = None if table.is_small() else may_match(incoming.select(*spec.keys))
-    stored = table.read() if known is None else known
+    stored = table.read_with_places() if known is None else known
     if may_change is not None:
         stored = stored.where(may_change)
     elif not table.partitions():
         # Knowing that nothing is stored, Spark does not shuffle the incoming keys to match them.
         stored = stored.limit(0)
-    matches = staging.stage(merge.match_stored(stored, incoming, spec))
+    matches = staging.stage(merge.match_stored(stored, incoming, spec, _place_columns(stored)))
 
     day = table.partition_value()
     inserts = merge.merge_inserts(incoming, matches, spec).select(day, F.lit(INSERT))
